@@ -8,6 +8,7 @@ so that any executor can read what another wrote.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -43,9 +44,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder; fails when none is set."""
+    """A path under the shared checkpoint folder.
+
+    On a cluster the folder must be set.  A local session without one gets a
+    fresh temporary folder, which is shared by construction there.
+    """
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        base = tempfile.mkdtemp(prefix="forumtone-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = checkpoint_dir(spark) or base
     return os.path.join(base, *parts) if "://" not in base else "/".join([base.rstrip("/"), *parts])
