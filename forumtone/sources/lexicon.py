@@ -40,7 +40,7 @@ def read_word_list_files(spark: SparkSession, positive_path: str, negative_path:
     does not make an extra empty entry.
     """
     def one(path: str, name: str) -> DataFrame:
-        text = spark.read.option("wholetext", "true").text(path)
+        text = spark.read.text(path, wholetext=True)
         body = F.regexp_replace(F.col("value"), r"(\r?\n)$", "")
         lines = F.split(body, r"\r?\n")
         return text.select(F.posexplode(lines).alias("pos", "entry")).select(
