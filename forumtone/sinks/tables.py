@@ -32,7 +32,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": CSV_NULL,
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
