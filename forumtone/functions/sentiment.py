@@ -39,16 +39,37 @@ MIRRORED_LABEL = {
 }
 
 
-def count_in(tokens: Column, words: Iterable[str]) -> Column:
-    """Number of elements of ``tokens`` found in ``words``, repeats counted.
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def in_list_sql(words: Iterable[str]) -> str:
+    """``(w1, w2, ...)`` for an ``IN`` test; sorted so plans are repeatable."""
+    return "(" + ", ".join(sql_string(w) for w in sorted(set(words))) + ")"
+
+
+def count_in(tokens: str, words: Iterable[str] | str) -> Column:
+    """Number of elements of array column ``tokens`` found in ``words``, repeats counted.
 
     The word set becomes an ``InSet`` hash lookup inside the lambda, so the
-    count needs no shuffle, no state and no join.  An empty set counts 0.
+    count needs no shuffle, no state and no join.  The expression is built
+    from SQL text in one call, which keeps plan construction fast for lists
+    of thousands of words.  ``words`` may be given pre-rendered by
+    ``in_list_sql``.  An empty set counts 0.
     """
-    words = sorted(set(words))
-    if not words:
-        return F.when(tokens.isNotNull(), F.lit(0))
-    return F.size(F.filter(tokens, lambda t: t.isin(words))).cast("int")
+    listed = words if isinstance(words, str) else in_list_sql(words)
+    if listed == "()":
+        return F.when(F.col(tokens).isNotNull(), F.lit(0))
+    return F.expr(f"CAST(size(filter(`{tokens}`, w -> w IN {listed})) AS INT)")
+
+
+def is_in(column: str, words: Iterable[str] | str) -> Column:
+    """1 when the string column ``column`` equals one of ``words``, else 0."""
+    listed = words if isinstance(words, str) else in_list_sql(words)
+    if listed == "()":
+        return F.lit(0)
+    return F.expr(f"CAST(`{column}` IN {listed} AS INT)")
 
 
 def token_count(tokens: Column) -> Column:

@@ -32,8 +32,8 @@ def polarity_counts(df: DataFrame, lexicon: Lexicon, tokens: str = "tokens",
     """Add ``pos_score`` and ``neg_score``: list matches per text, repeats counted."""
     if lexicon.inline:
         return df.withColumns({
-            "pos_score": N.count_in(F.col(tokens), lexicon.positive),
-            "neg_score": N.count_in(F.col(tokens), lexicon.negative),
+            "pos_score": N.count_in(tokens, lexicon.positive_sql),
+            "neg_score": N.count_in(tokens, lexicon.negative_sql),
         })
     if row_id is None:
         raise ValueError("a lexicon above the inline limit needs a row_id column to regroup counts")
@@ -85,8 +85,8 @@ def lexicon_match(df: DataFrame, lexicon: Lexicon, tokens: str = "tokens",
     exploded = exploded.withColumn("position", F.col("position").cast("int"))
     if lexicon.inline:
         return exploded.withColumns({
-            "pos": F.col("token").isin(sorted(lexicon.positive)).cast("int") if lexicon.positive else F.lit(0),
-            "neg": F.col("token").isin(sorted(lexicon.negative)).cast("int") if lexicon.negative else F.lit(0),
+            "pos": N.is_in("token", lexicon.positive_sql),
+            "neg": N.is_in("token", lexicon.negative_sql),
         })
     words = lexicon.table.select(
         F.col("word").alias("token"), F.col("pos").cast("int").alias("__pos"), F.col("neg").cast("int").alias("__neg")

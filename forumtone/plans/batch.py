@@ -18,6 +18,7 @@ from forumtone import schemas as S
 from forumtone.functions import text as X
 from forumtone.functions.timestamps import DAILY_PATTERN
 from forumtone.operators import records as R
+from forumtone.operators.partitioning import spread_small_input
 from forumtone.operators.enrich import BROADCAST_ROWS, enrich_comments, enrich_posts
 from forumtone.operators.scoring import score_text
 from forumtone.sinks.tables import read_stored, write_partitioned
@@ -36,8 +37,12 @@ class RejectedInputError(ValueError):
 # ----------------------------------------------------------------- records
 
 def dump_records(lines: DataFrame, key: str) -> DataFrame:
-    """Data lines as (origin, value) records named ``<file_name>:<line_no>``."""
-    rows = dump_rows(lines, key)
+    """Data lines as (origin, value) records named ``<file_name>:<line_no>``.
+
+    An input in fewer partitions than the cluster has cores is spread first,
+    so that parsing and scoring use every core.
+    """
+    rows = dump_rows(spread_small_input(lines), key)
     return rows.select(origin_of(F.col("file_name"), F.col("line_no")).alias("origin"), "value")
 
 

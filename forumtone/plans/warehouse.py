@@ -174,6 +174,10 @@ class Warehouse:
         return StreamOutputs(_join(base, "table"), _join(base, "checkpoint"),
                              _join(base, "rejects"), _join(base, "rejects_checkpoint"))
 
+    def stream_partitions(self) -> int:
+        """Tasks per micro-batch of the message-log streams: the default parallelism."""
+        return self.spark.sparkContext.defaultParallelism
+
     def _caught_up(self, name: str) -> bool:
         return (self.root, name) in _CAUGHT_UP
 
@@ -183,7 +187,7 @@ class Warehouse:
         if self._caught_up("posts_stream"):
             return outputs
         queries = start_posts_stream(self.message_stream(), self.users(), self.lexicon(), outputs,
-                                     available_now=True)
+                                     available_now=True, partitions=self.stream_partitions())
         run_until_caught_up(list(queries))
         _CAUGHT_UP.add((self.root, "posts_stream"))
         return outputs
@@ -194,7 +198,7 @@ class Warehouse:
         if self._caught_up("comments_stream"):
             return outputs
         queries = start_comments_stream(self.message_stream(), self.users(), self.lexicon(), outputs,
-                                        available_now=True)
+                                        available_now=True, partitions=self.stream_partitions())
         run_until_caught_up(list(queries))
         _CAUGHT_UP.add((self.root, "comments_stream"))
         return outputs

@@ -12,11 +12,14 @@ bound, scoring falls back to a join against the lexicon table.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumtone.functions.sentiment import in_list_sql
+
 POSITIVE = "positive"
 NEGATIVE = "negative"
 
@@ -70,7 +73,7 @@ def swap_lists(word_lists: DataFrame) -> DataFrame:
     return word_lists.withColumn("list_name", swapped)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Lexicon:
     """Word lists ready for scoring.
 
@@ -88,6 +91,14 @@ class Lexicon:
     def inline(self) -> bool:
         return self.positive is not None
 
+    @functools.cached_property
+    def positive_sql(self) -> str:
+        return in_list_sql(self.positive or ())
+
+    @functools.cached_property
+    def negative_sql(self) -> str:
+        return in_list_sql(self.negative or ())
+
     def swapped(self) -> "Lexicon":
         table = self.table.select(
             "word", F.col("neg").alias("pos"), F.col("pos").alias("neg")

@@ -24,6 +24,7 @@ from forumtone import schemas as S
 from forumtone.functions.timestamps import DAILY_PATTERN
 from forumtone.operators import records as R
 from forumtone.operators.enrich import BROADCAST_ROWS
+from forumtone.operators.partitioning import spread_small_input
 from forumtone.plans.batch import (
     build_comments, build_posts, parse_comment_records, parse_post_records, message_records,
 )
@@ -68,11 +69,20 @@ def _users_rows(users: DataFrame) -> int:
     return users.count()
 
 
+def _spread(decoded: DataFrame, partitions: int | None) -> DataFrame:
+    return spread_small_input(decoded, partitions) if partitions else decoded
+
+
 def post_rows_from_messages(records: DataFrame, users: DataFrame, lexicon: Lexicon,
                             broadcast_rows: int = BROADCAST_ROWS, users_rows: int | None = None,
-                            topic: str | None = POSTS_TOPIC) -> tuple[DataFrame, DataFrame]:
-    """(posts, rejects) for message records of the posts topic; the key is ignored."""
-    decoded = decode_messages(records, [topic] if topic else None)
+                            topic: str | None = POSTS_TOPIC,
+                            partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(posts, rejects) for message records of the posts topic; the key is ignored.
+
+    ``partitions`` spreads each micro-batch over that many tasks, for sources
+    with fewer partitions than cores.
+    """
+    decoded = _spread(decode_messages(records, [topic] if topic else None), partitions)
     parsed = parse_post_records(message_records(decoded))
     rows_known = users_rows if users_rows is not None else _users_rows(users)
     posts = build_posts(parsed, lexicon, users, broadcast_rows=broadcast_rows, users_rows=rows_known)
@@ -81,12 +91,13 @@ def post_rows_from_messages(records: DataFrame, users: DataFrame, lexicon: Lexic
 
 def comment_rows_from_messages(records: DataFrame, users: DataFrame, lexicon: Lexicon,
                                broadcast_rows: int = BROADCAST_ROWS, users_rows: int | None = None,
-                               topic: str | None = COMMENTS_TOPIC) -> tuple[DataFrame, DataFrame]:
+                               topic: str | None = COMMENTS_TOPIC,
+                               partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(comments, rejects) for message records of the comments topic.
 
     Every value is parsed by the comment rules, whatever kind of row it holds.
     """
-    decoded = decode_messages(records, [topic] if topic else None)
+    decoded = _spread(decode_messages(records, [topic] if topic else None), partitions)
     parsed = parse_comment_records(message_records(decoded))
     rows_known = users_rows if users_rows is not None else _users_rows(users)
     comments = build_comments(parsed, lexicon, users, broadcast_rows=broadcast_rows, users_rows=rows_known)
@@ -96,9 +107,11 @@ def comment_rows_from_messages(records: DataFrame, users: DataFrame, lexicon: Le
 def start_posts_stream(records: DataFrame, users: DataFrame, lexicon: Lexicon, outputs: StreamOutputs, *,
                        topic: str | None = POSTS_TOPIC, pattern: str = DAILY_PATTERN,
                        trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
-                       users_rows: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                       users_rows: int | None = None,
+                       partitions: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the posts query and its rejects query over a stream of message records."""
-    posts, rejects = post_rows_from_messages(records, users, lexicon, users_rows=users_rows, topic=topic)
+    posts, rejects = post_rows_from_messages(records, users, lexicon, users_rows=users_rows, topic=topic,
+                                             partitions=partitions)
     main = _start(posts, outputs.table_path, outputs.checkpoint, "posts", pattern, trigger, available_now)
     side = _start(rejects, outputs.rejects_path, outputs.rejects_checkpoint, "post_rejects", pattern,
                   trigger, available_now)
@@ -108,9 +121,11 @@ def start_posts_stream(records: DataFrame, users: DataFrame, lexicon: Lexicon, o
 def start_comments_stream(records: DataFrame, users: DataFrame, lexicon: Lexicon, outputs: StreamOutputs, *,
                           topic: str | None = COMMENTS_TOPIC, pattern: str = DAILY_PATTERN,
                           trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
-                          users_rows: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                          users_rows: int | None = None,
+                          partitions: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the comments query and its rejects query over a stream of message records."""
-    comments, rejects = comment_rows_from_messages(records, users, lexicon, users_rows=users_rows, topic=topic)
+    comments, rejects = comment_rows_from_messages(records, users, lexicon, users_rows=users_rows, topic=topic,
+                                                   partitions=partitions)
     main = _start(comments, outputs.table_path, outputs.checkpoint, "comments", pattern, trigger, available_now)
     side = _start(rejects, outputs.rejects_path, outputs.rejects_checkpoint, "comment_rejects", pattern,
                   trigger, available_now)

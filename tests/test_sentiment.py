@@ -90,6 +90,15 @@ def test_integer_rules_match_float_comparisons_on_boundaries(spark):
 def test_count_in_counts_repeats_and_empty_sets(spark):
     df = spark.createDataFrame([(["a", "b", "a", "c"],), ([],), (None,)], "t ARRAY<STRING>")
     got = df.select(
-        N.count_in(F.col("t"), {"a", "c"}).alias("x"), N.count_in(F.col("t"), set()).alias("y")
+        N.count_in("t", {"a", "c"}).alias("x"), N.count_in("t", set()).alias("y")
     ).collect()
     assert [(r.x, r.y) for r in got] == [(3, 0), (0, 0), (None, None)]
+
+
+def test_word_lists_with_quotes_and_backslashes(spark):
+    words = {"it's", "back\\slash", "plain", "x'y'z", "naïve", ""}
+    df = spark.createDataFrame([([w for w in sorted(words)] + ["other"],)], "t ARRAY<STRING>")
+    row = df.select(N.count_in("t", words).alias("n")).first()
+    assert row.n == len(words)
+    cell = spark.createDataFrame([(w,) for w in sorted(words)] + [("nope",)], "w STRING")
+    assert [r.x for r in cell.select(N.is_in("w", words).alias("x")).collect()] == [1] * len(words) + [0]
