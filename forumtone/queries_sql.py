@@ -175,12 +175,16 @@ LEXICON = """
     SELECT entry AS word, bool_or(list_name = 'positive') AS pos, bool_or(list_name = 'negative') AS neg
     FROM word_lists GROUP BY entry"""
 
+SWAPPED_LEXICON = """
+    SELECT entry AS word, bool_or(list_name = 'negative') AS pos, bool_or(list_name = 'positive') AS neg
+    FROM word_lists GROUP BY entry"""
+
 
-def _scored(texts: str) -> str:
+def _scored(texts: str, lexicon: str = LEXICON) -> str:
     """(origin, rowKey, id, text) -> adds tokens, n_tokens, pos_score, neg_score, tot_score, avg_score, label."""
     return f"""
     WITH t AS (SELECT *, {tokenize_sql('text')} AS tokens FROM ({texts})),
-         lex AS ({LEXICON}),
+         lex AS ({lexicon}),
          hits AS (SELECT origin, sum(CAST(lex.pos AS INTEGER)) AS p, sum(CAST(lex.neg AS INTEGER)) AS n
                   FROM (SELECT origin, unnest(tokens) AS tok FROM t) u JOIN lex ON u.tok = lex.word
                   GROUP BY origin),
@@ -204,11 +208,11 @@ def _dimension() -> str:
     return f"SELECT Id AS id, DisplayName AS name, Location AS location FROM ({USERS})"
 
 
-def _posts_table(source: str) -> str:
+def _posts_table(source: str, lexicon: str = LEXICON) -> str:
     return f"""
     WITH p AS (SELECT * FROM ({_posts_parsed(source)}) WHERE accepted),
          c AS (SELECT origin, rowKey, postId AS id, {clean_body_sql('body')} AS text FROM p),
-         sc AS ({_scored('SELECT * FROM c')}),
+         sc AS ({_scored('SELECT * FROM c', lexicon)}),
          u AS ({_dimension()})
     SELECT p.rowKey, p.postId, p.postTypeId, p.parentId, p.creationDateTime, p.score, p.viewCount,
            {clean_text_sql('p.title')} AS title, sc.sentiment_label, sc.avg_score, sc.pos_score, sc.neg_score,
@@ -235,6 +239,9 @@ BACKFILL_COMMENTS_SQL = _comments_table(f"({DUMP_COMMENT_ROWS})")
 STREAM_POSTS_SQL = _posts_table(f"({_messages('forum.posts')})")
 STREAM_COMMENTS_SQL = _comments_table(f"({_messages('forum.comments')})")
 POSTS_TABLE = f"({BACKFILL_POSTS_SQL}) UNION ALL ({STREAM_POSTS_SQL})"
+
+# The stored posts re-scored with the two word lists exchanged.
+RESCORE_POSTS_SQL = _posts_table(f"({DUMP_POST_ROWS})", SWAPPED_LEXICON)
 COMMENTS_TABLE = f"({BACKFILL_COMMENTS_SQL}) UNION ALL ({STREAM_COMMENTS_SQL})"
 
 # ----------------------------------------------------------------- inputs and records
@@ -286,6 +293,12 @@ CLEAN_TAGS_SQL = f"""
     SELECT origin, postId, {clean_tags_sql('tags')} AS tags
     FROM ({_posts_parsed(f'({DUMP_POST_ROWS})')}) WHERE accepted"""
 
+# Parsed comments stamped with the fixed instant 2019-04-01 09:05:07.987 UTC.
+BATCH_STAMP_SQL = f"""
+    SELECT origin, commentId, strftime(TIMESTAMP '2019-04-01 09:05:07.987', '%Y-%m-%d_%H:%M:%S.')
+           || left(strftime(TIMESTAMP '2019-04-01 09:05:07.987', '%g'), 1) AS stamp
+    FROM ({_comments_parsed(f'({DUMP_COMMENT_ROWS})')}) WHERE accepted"""
+
 CLEAN_COMMENT_TEXT_SQL = f"""
     SELECT origin, commentId, {clean_text_sql('text')} AS text
     FROM ({_comments_parsed(f'({DUMP_COMMENT_ROWS})')}) WHERE accepted"""
@@ -481,6 +494,8 @@ ORACLE_SQL = {
     "stream_posts": STREAM_POSTS_SQL,
     "stream_comments": STREAM_COMMENTS_SQL,
     "export_posts_csv": BACKFILL_POSTS_SQL,
+    "rescore_posts": RESCORE_POSTS_SQL,
+    "batch_stamp": BATCH_STAMP_SQL,
     "export_comments_csv": BACKFILL_COMMENTS_SQL,
     "post_sentiment_distribution": POST_SENTIMENT_DISTRIBUTION_SQL,
     "comment_sentiment_distribution": COMMENT_SENTIMENT_DISTRIBUTION_SQL,
