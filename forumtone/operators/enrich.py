@@ -7,8 +7,9 @@ field gets that field's fallback.  Duplicate user ids multiply rows.
 
 Join strategy:
 
-* a dimension whose row count is within ``broadcast_rows`` is broadcast, so
-  the facts are not shuffled at all and hot authors cost nothing extra;
+* a dimension whose row count is within ``broadcast_rows`` (counted) and
+  whose estimated size is within ``BROADCAST_BYTES`` is broadcast, so the
+  facts are not shuffled at all and hot authors cost nothing extra;
 * a larger dimension is joined by sort-merge on a salted key.  Authors that
   hold more than ``hot_rows`` fact rows are split over several salt values,
   chosen by a hash of a stable row column, and their dimension rows are
@@ -23,8 +24,15 @@ from pyspark.sql import functions as F
 
 from forumtone import schemas as S
 
-# Largest user dimension, in rows, that is broadcast to every task.
+# Largest user dimension that is broadcast to every task: at most this many
+# rows, and at most this many bytes by the optimizer's size estimate.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``; no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _dimension(users: DataFrame) -> DataFrame:
@@ -56,7 +64,8 @@ def enrich_with_users(facts: DataFrame, users: DataFrame, author: str, *,
     dim = _dimension(users)
     if users_rows is None:
         users_rows = users.count()
-    if users_rows <= broadcast_rows:
+    small = users_rows <= broadcast_rows and estimated_bytes(dim) <= BROADCAST_BYTES
+    if small:
         joined = facts.join(F.broadcast(dim), F.col(author) == F.col("__uid"), "left")
         return _finish(joined, columns)
     if salt_by is None:
