@@ -95,3 +95,12 @@ def reject_counts(parsed_by_source: dict[str, DataFrame]) -> DataFrame:
         F.sum(F.col("__ok").cast("long")).alias("accepted"),
         F.sum((~F.col("__ok")).cast("long")).alias("rejected"),
     )
+
+
+def reject_reasons(rejects_by_source: dict[str, DataFrame]) -> DataFrame:
+    """Quarantined values per (source, reason), to see what breaks most often."""
+    parts = [df.select(F.lit(name).alias("source"), "reason") for name, df in rejects_by_source.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejected"))

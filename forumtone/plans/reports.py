@@ -231,3 +231,43 @@ def unmatched_authors(posts: DataFrame, comments: DataFrame, users: DataFrame) -
     )
     ids = users.select(F.col("id").alias("author_id")).where(F.col("author_id").isNotNull()).distinct()
     return per_author.join(ids, "author_id", "left_anti").select("rowKey", "author_id", "rows")
+
+
+# ----------------------------------------------------------------- threads
+
+def sentiment_by_post_type(posts: DataFrame) -> DataFrame:
+    """Rows per (postTypeId, label): how questions, answers and wiki posts differ in tone."""
+    return posts.groupBy("postTypeId", "sentiment_label").agg(F.count(F.lit(1)).alias("Counter"))
+
+
+def question_answer_sentiment(posts: DataFrame) -> DataFrame:
+    """Per question with answers in the table: its own score and its answers' scores.
+
+    Answers (postTypeId 2) are aggregated by parentId before the join, so a
+    question with very many answers reaches the join as one row.  A question
+    stored several times counts once, with its mean score over distinct
+    (postId, avg_score) pairs.  Columns: postId, question_score,
+    answers (distinct answer ids), answers_mean_score, negative_answers.
+    """
+    answers = (
+        posts.where(F.col("postTypeId") == 2)
+        .groupBy("parentId", "postId")
+        .agg(
+            F.avg(F.col("avg_score").cast("double")).alias("__score"),
+            F.max(F.col("sentiment_label").isin(NEGATIVE_LABELS).cast("int")).alias("__neg"),
+        )
+        .groupBy(F.col("parentId").alias("postId"))
+        .agg(
+            F.count(F.lit(1)).alias("answers"),
+            F.avg("__score").alias("answers_mean_score"),
+            F.sum("__neg").cast("long").alias("negative_answers"),
+        )
+    )
+    questions = (
+        posts.where(F.col("postTypeId") == 1)
+        .select("postId", "avg_score").distinct()
+        .groupBy("postId").agg(F.avg(F.col("avg_score").cast("double")).alias("question_score"))
+    )
+    return questions.join(answers, "postId").select(
+        "postId", "question_score", "answers", "answers_mean_score", "negative_answers"
+    )

@@ -381,3 +381,26 @@ def post_comment_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
     return P.unmatched_authors(wh.posts(), wh.comments(), wh.users())
+
+
+def sentiment_by_post_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label distribution of stored posts per post type."""
+    return P.sentiment_by_post_type(_wh(spark, tables_dir).posts())
+
+
+def question_answer_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each answered question's own score next to its answers' scores."""
+    return P.question_answer_sentiment(_wh(spark, tables_dir).posts())
+
+
+def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined records per input source and reason, from the stored rejects."""
+    wh = _wh(spark, tables_dir)
+    cols = S.REJECTS_COLUMNS
+    posts_backfill, comments_backfill = wh.posts_backfill(), wh.comments_backfill()
+    return Q.reject_reasons({
+        "post_lines": read_stored(spark, _join(posts_backfill, "rejects"), cols),
+        "comment_lines": read_stored(spark, _join(comments_backfill, "rejects"), cols),
+        POSTS_TOPIC: read_stored(spark, wh.posts_stream().rejects_path, cols),
+        COMMENTS_TOPIC: read_stored(spark, wh.comments_stream().rejects_path, cols),
+    })

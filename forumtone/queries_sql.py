@@ -463,6 +463,20 @@ UNMATCHED_AUTHORS_SQL = f"""
     SELECT rowKey, author_id, count(*) AS rows FROM a
     WHERE author_id NOT IN (SELECT id FROM u) GROUP BY rowKey, author_id"""
 
+SENTIMENT_BY_POST_TYPE_SQL = f"""
+    SELECT postTypeId, sentiment_label, count(*) AS Counter FROM ({POSTS_TABLE}) GROUP BY 1, 2"""
+
+QUESTION_ANSWER_SENTIMENT_SQL = f"""
+    WITH a AS (SELECT parentId, postId, avg(CAST(avg_score AS DOUBLE)) AS s,
+                      max(CASE WHEN sentiment_label IN ('NEGATIVE', 'VERY_NEGATIVE') THEN 1 ELSE 0 END) AS neg
+               FROM ({POSTS_TABLE}) WHERE postTypeId = 2 GROUP BY parentId, postId),
+         agg AS (SELECT parentId AS postId, count(*) AS answers, avg(s) AS answers_mean_score,
+                        sum(neg) AS negative_answers FROM a GROUP BY parentId),
+         q AS (SELECT postId, avg(CAST(avg_score AS DOUBLE)) AS question_score
+               FROM (SELECT DISTINCT postId, avg_score FROM ({POSTS_TABLE}) WHERE postTypeId = 1) GROUP BY postId)
+    SELECT q.postId, q.question_score, agg.answers, agg.answers_mean_score, agg.negative_answers
+    FROM q JOIN agg USING (postId)"""
+
 # Queries whose result SQL can state, by name.
 ORACLE_SQL = {
     "dump_rows": DUMP_ROWS_SQL,
@@ -512,4 +526,6 @@ ORACLE_SQL = {
     "author_sentiment": AUTHOR_SENTIMENT_SQL,
     "post_comment_sentiment": POST_COMMENT_SENTIMENT_SQL,
     "unmatched_authors": UNMATCHED_AUTHORS_SQL,
+    "sentiment_by_post_type": SENTIMENT_BY_POST_TYPE_SQL,
+    "question_answer_sentiment": QUESTION_ANSWER_SENTIMENT_SQL,
 }

@@ -63,6 +63,8 @@ SPARK_QUERY = {
     "author_sentiment": Q.author_sentiment,
     "post_comment_sentiment": Q.post_comment_sentiment,
     "unmatched_authors": Q.unmatched_authors,
+    "sentiment_by_post_type": Q.sentiment_by_post_type,
+    "question_answer_sentiment": Q.question_answer_sentiment,
 }
 
 

@@ -123,3 +123,26 @@ def test_reject_counts(spark):
     b = spark.createDataFrame([("bad",)], "reject_reason STRING")
     got = {r.source: (r.accepted, r.rejected) for r in Q.reject_counts({"x": a, "y": b}).collect()}
     assert got == {"x": (2, 1), "y": (0, 1)}
+
+
+def test_question_answer_sentiment(spark):
+    rows = [
+        (1, 1, -1, "POSITIVE", 0.2), (1, 1, -1, "POSITIVE", 0.2),
+        (2, 2, 1, "NEGATIVE", -0.1), (2, 2, 1, "NEGATIVE", -0.1), (3, 2, 1, "NEUTRAL", 0.0),
+        (4, 1, -1, "NEUTRAL", 0.0), (5, 2, 99, "NEGATIVE", -0.2),
+    ]
+    posts = spark.createDataFrame(
+        rows, "postId BIGINT, postTypeId BIGINT, parentId BIGINT, sentiment_label STRING, avg_score FLOAT")
+    got = [tuple(r) for r in P.question_answer_sentiment(posts).collect()]
+    assert len(got) == 1
+    pid, q, n, mean, neg = got[0]
+    assert (pid, n, neg) == (1, 2, 1) and abs(q - 0.2) < 1e-6 and abs(mean - (-0.05)) < 1e-6
+    mix = {(r.postTypeId, r.sentiment_label): r.Counter for r in P.sentiment_by_post_type(posts).collect()}
+    assert mix[(2, "NEGATIVE")] == 3 and mix[(1, "POSITIVE")] == 2
+
+
+def test_reject_reasons(spark):
+    a = spark.createDataFrame([("o1", "x", "bad date"), ("o2", "y", "bad date")], "origin STRING, raw STRING, reason STRING")
+    b = spark.createDataFrame([("o3", "z", "not xml")], "origin STRING, raw STRING, reason STRING")
+    got = {(r.source, r.reason): r.rejected for r in Q.reject_reasons({"a": a, "b": b}).collect()}
+    assert got == {("a", "bad date"): 2, ("b", "not xml"): 1}
