@@ -29,6 +29,10 @@ from forumtone import schemas as S
 BROADCAST_ROWS = 2_000_000
 BROADCAST_BYTES = 256 * 1024 * 1024
 
+# Fact rows per salt value in the salted join: an author with more rows than
+# this is split over ceil(rows / HOT_ROWS) salts.
+HOT_ROWS = 1_000_000
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df``; no job runs."""
@@ -76,13 +80,12 @@ def enrich_with_users(facts: DataFrame, users: DataFrame, author: str, *,
 
 def _salted_join(facts: DataFrame, dim: DataFrame, author: str, salt_by: str,
                  hot_rows: int | None) -> DataFrame:
-    spark = facts.sparkSession
-    if hot_rows is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        hot_rows = max(1, facts.count() // max(1, partitions))
-    # Exact per-author counts, partially aggregated before the shuffle.  At
-    # most total / hot_rows authors can exceed hot_rows, so this table is
-    # bounded by the number of shuffle partitions and safe to broadcast.
+    hot_rows = hot_rows or HOT_ROWS
+    # Exact per-author counts, partially aggregated before the shuffle; only
+    # the author column is needed, so the count pass skips the fact rows'
+    # other work.  At most total / hot_rows authors can exceed hot_rows, so
+    # this table stays small (1e11 rows give at most 1e5 entries) and is
+    # broadcast.
     hot = F.broadcast(
         facts.groupBy(F.col(author).alias("__hid")).count()
         .where(F.col("count") > hot_rows)
