@@ -37,8 +37,32 @@ def is_timestamp_text(col: Column) -> Column:
     return col.rlike(DATE_TEXT)
 
 
-def event_timestamp(col: Column) -> Column:
-    """Parse creation-date text as a UTC instant, NULL when it does not convert."""
+def event_timestamp_sql(text: str) -> str:
+    """SQL for ``event_timestamp`` of the SQL expression ``text``.
+
+    One SQL string becomes one expression in a single call, which keeps plan
+    construction cheap where many columns are parsed.
+    """
+    pattern = "'" + DATE_TEXT.replace("\\", "\\\\") + "'"
+
+    def part(i: int, default: str | None = None) -> str:
+        got = f"regexp_extract({text}, {pattern}, {i})"
+        return f"nullif({got}, '')" if default is None else f"coalesce(nullif({got}, ''), '{default}')"
+
+    second = part(6, "0")
+    seconds = f"CAST(concat({second}, '.', substring(concat({part(7, '')}, '000000'), 1, 6)) AS DECIMAL(8,6))"
+    ts = (f"try_make_timestamp(CAST({part(1)} AS INT), CAST({part(2)} AS INT), CAST({part(3)} AS INT), "
+          f"CAST({part(4, '0')} AS INT), CAST({part(5, '0')} AS INT), {seconds}, 'UTC')")
+    return f"(CASE WHEN {text} RLIKE {pattern} AND CAST({second} AS INT) < 60 THEN {ts} END)"
+
+
+def event_timestamp(col: Column | str) -> Column:
+    """Parse creation-date text as a UTC instant, NULL when it does not convert.
+
+    ``col`` is a Column or a column name.
+    """
+    if isinstance(col, str):
+        return F.expr(event_timestamp_sql(f"`{col}`"))
     hour = F.when(_part(col, 4) == "", F.lit("0")).otherwise(_part(col, 4))
     minute = F.when(_part(col, 5) == "", F.lit("0")).otherwise(_part(col, 5))
     second = F.when(_part(col, 6) == "", F.lit("0")).otherwise(_part(col, 6))

@@ -15,12 +15,12 @@ either parsed or quarantined, never both.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forumtone import schemas as S
-from forumtone.functions.timestamps import event_timestamp, missing_timestamp
+from forumtone.functions.timestamps import event_timestamp
 
 CORRUPT = "_corrupt_record"
 
@@ -36,8 +36,11 @@ XML_OPTIONS = {
 # empty ``</row>``; nothing may follow it.
 SINGLE_ROW_ELEMENT = r"^<row(\s[^<]*)?(/>|>[^<]*</row>)$"
 
-# An integer attribute: optional sign and ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# An integer attribute: optional sign and ASCII digits (as a SQL string body).
+INTEGER_SQL = "^[+-]?[0-9]+$"
+
+# The instant stored for an absent creation date, 0001-01-01 00:00:00 UTC.
+MISSING_TIMESTAMP_SQL = "make_timestamp(1, 1, 1, 0, 0, 0, 'UTC')"
 
 POST_ATTRIBUTES = [
     "Id", "PostTypeId", "ParentId", "CreationDate", "Score", "ViewCount", "Title", "Body",
@@ -47,7 +50,6 @@ POST_INTEGERS = ["Id", "PostTypeId", "ParentId", "Score", "ViewCount", "OwnerUse
                  "AnswerCount", "CommentCount", "FavoriteCount"]
 
 COMMENT_ATTRIBUTES = ["Id", "PostId", "Score", "Text", "CreationDate", "UserId"]
-COMMENT_INTEGERS = ["Id", "PostId", "UserId"]
 
 USER_ATTRIBUTES = ["Id", "DisplayName", "Location"]
 
@@ -78,32 +80,43 @@ def parse_xml(df: DataFrame, attributes: list[str], value: str = "value") -> Dat
     )
 
 
-def _integer_ok(col: Column, width: str = "bigint") -> Column:
-    return col.isNull() | (col.rlike(INTEGER_TEXT) & col.try_cast(width).isNotNull())
+def _integer_ok(attr: str, width: str = "BIGINT") -> str:
+    col = f"`a_{attr}`"
+    return f"({col} IS NULL OR ({col} RLIKE '{INTEGER_SQL}' AND try_cast({col} AS {width}) IS NOT NULL))"
+
+
+def _integer(attr: str, default: int, width: str = "BIGINT") -> str:
+    return f"coalesce(try_cast(`a_{attr}` AS {width}), CAST({default} AS {width}))"
+
 
+def _date_ok(attr: str) -> str:
+    return f"(`a_{attr}` IS NULL OR `__ts_{attr}` IS NOT NULL)"
 
-def _integer(col: Column, default: int, width: str = "bigint") -> Column:
-    return F.coalesce(col.try_cast(width), F.lit(default).cast(width))
 
+def _date(attr: str) -> str:
+    return f"CASE WHEN `a_{attr}` IS NULL THEN {MISSING_TIMESTAMP_SQL} ELSE `__ts_{attr}` END"
 
-def _date_ok(col: Column) -> Column:
-    return col.isNull() | event_timestamp(col).isNotNull()
 
+def _text(attr: str) -> str:
+    return f"coalesce(`a_{attr}`, '{S.MISSING_TEXT}')"
 
-def _date(col: Column) -> Column:
-    return F.when(col.isNull(), missing_timestamp()).otherwise(event_timestamp(col))
 
+def _reason(checks: list[tuple[str, str]]) -> str:
+    """SQL for the first failed check's message, or NULL when every check passes."""
+    whens = " ".join(f"WHEN NOT {ok} THEN '{message}'" for ok, message in checks)
+    return f"CASE WHEN NOT xml_ok THEN 'not one well-formed XML row element' {whens} END"
 
-def _text(col: Column) -> Column:
-    return F.coalesce(col, F.lit(S.MISSING_TEXT))
 
+def _typed(x: DataFrame, carried: list[str], columns: list[tuple[str, str]], checks: list[tuple[str, str]]) -> DataFrame:
+    """Select carried columns, typed columns (name, SQL) and ``reject_reason`` in one projection.
 
-def _reason(checks: list[tuple[Column, str]]) -> Column:
-    """The first failed check's message, or NULL when every check passes."""
-    expr = F.when(~F.col("xml_ok"), F.lit("not one well-formed XML row element"))
-    for ok, message in checks:
-        expr = expr.when(~ok, F.lit(message))
-    return expr
+    The columns are given as SQL text, so the whole projection is built with
+    a handful of calls however many attributes there are.
+    """
+    x = x.withColumn("__ts_CreationDate", event_timestamp("a_CreationDate"))
+    exprs = [f"`{c}`" for c in carried] + [f"{sql} AS `{name}`" for name, sql in columns]
+    exprs.append(f"{_reason(checks)} AS reject_reason")
+    return x.selectExpr(*exprs)
 
 
 def parse_posts(rows: DataFrame, value: str = "value") -> DataFrame:
@@ -113,49 +126,49 @@ def parse_posts(rows: DataFrame, value: str = "value") -> DataFrame:
     through.  Texts stay uncleaned.
     """
     x = parse_xml(rows, POST_ATTRIBUTES, value)
-    a = {name: F.col(f"a_{name}") for name in POST_ATTRIBUTES}
-    checks = [(_integer_ok(a[n]), f"{n} is not an integer") for n in POST_INTEGERS]
-    checks.append((_date_ok(a["CreationDate"]), "CreationDate is not a valid date"))
-    carried = [c for c in rows.columns]
-    return x.select(
-        *carried,
-        F.lit(S.POST_KEY).alias("rowKey"),
-        _integer(a["Id"], S.MISSING_NUMBER).alias("postId"),
-        _integer(a["PostTypeId"], S.MISSING_NUMBER).alias("postTypeId"),
-        _integer(a["ParentId"], S.MISSING_NUMBER).alias("parentId"),
-        _date(a["CreationDate"]).alias("creationDateTime"),
-        _integer(a["Score"], S.MISSING_NUMBER).alias("score"),
-        _integer(a["ViewCount"], S.MISSING_NUMBER).alias("viewCount"),
-        _text(a["Title"]).alias("title"),
-        _text(a["Body"]).alias("body"),
-        _integer(a["OwnerUserId"], S.MISSING_NUMBER).alias("ownerUserId"),
-        _text(a["Tags"]).alias("tags"),
-        _integer(a["AnswerCount"], S.MISSING_NUMBER).alias("answerCount"),
-        _integer(a["CommentCount"], S.MISSING_NUMBER).alias("commentCount"),
-        _integer(a["FavoriteCount"], S.MISSING_NUMBER).alias("favoriteCount"),
-        _reason(checks).alias("reject_reason"),
-    )
+    checks = [(_integer_ok(n), f"{n} is not an integer") for n in POST_INTEGERS]
+    checks.append((_date_ok("CreationDate"), "CreationDate is not a valid date"))
+    m = S.MISSING_NUMBER
+    columns = [
+        ("rowKey", f"'{S.POST_KEY}'"),
+        ("postId", _integer("Id", m)),
+        ("postTypeId", _integer("PostTypeId", m)),
+        ("parentId", _integer("ParentId", m)),
+        ("creationDateTime", _date("CreationDate")),
+        ("score", _integer("Score", m)),
+        ("viewCount", _integer("ViewCount", m)),
+        ("title", _text("Title")),
+        ("body", _text("Body")),
+        ("ownerUserId", _integer("OwnerUserId", m)),
+        ("tags", _text("Tags")),
+        ("answerCount", _integer("AnswerCount", m)),
+        ("commentCount", _integer("CommentCount", m)),
+        ("favoriteCount", _integer("FavoriteCount", m)),
+    ]
+    return _typed(x, list(rows.columns), columns, checks)
 
 
 def parse_comments(rows: DataFrame, value: str = "value") -> DataFrame:
     """Typed comment columns and a ``reject_reason`` for every value."""
     x = parse_xml(rows, COMMENT_ATTRIBUTES, value)
-    a = {name: F.col(f"a_{name}") for name in COMMENT_ATTRIBUTES}
-    checks = [(_integer_ok(a[n]), f"{n} is not an integer") for n in COMMENT_INTEGERS]
-    checks.insert(2, (_integer_ok(a["Score"], "int"), "Score is not a 32-bit integer"))
-    checks.append((_date_ok(a["CreationDate"]), "CreationDate is not a valid date"))
-    carried = [c for c in rows.columns]
-    return x.select(
-        *carried,
-        F.lit(S.COMMENT_KEY).alias("rowKey"),
-        _integer(a["Id"], S.MISSING_NUMBER).alias("commentId"),
-        _integer(a["PostId"], S.MISSING_COMMENT_POST_ID).alias("postId"),
-        _integer(a["Score"], S.MISSING_NUMBER, "int").alias("score"),
-        _text(a["Text"]).alias("text"),
-        _date(a["CreationDate"]).alias("creationDate"),
-        _integer(a["UserId"], S.MISSING_NUMBER).alias("userId"),
-        _reason(checks).alias("reject_reason"),
-    )
+    checks = [
+        (_integer_ok("Id"), "Id is not an integer"),
+        (_integer_ok("PostId"), "PostId is not an integer"),
+        (_integer_ok("Score", "INT"), "Score is not a 32-bit integer"),
+        (_integer_ok("UserId"), "UserId is not an integer"),
+        (_date_ok("CreationDate"), "CreationDate is not a valid date"),
+    ]
+    m = S.MISSING_NUMBER
+    columns = [
+        ("rowKey", f"'{S.COMMENT_KEY}'"),
+        ("commentId", _integer("Id", m)),
+        ("postId", _integer("PostId", S.MISSING_COMMENT_POST_ID)),
+        ("score", _integer("Score", m, "INT")),
+        ("text", _text("Text")),
+        ("creationDate", _date("CreationDate")),
+        ("userId", _integer("UserId", m)),
+    ]
+    return _typed(x, list(rows.columns), columns, checks)
 
 
 def parse_users(rows: DataFrame, value: str = "value") -> DataFrame:
@@ -165,15 +178,13 @@ def parse_users(rows: DataFrame, value: str = "value") -> DataFrame:
     entity-decoded and otherwise kept as written.
     """
     x = parse_xml(rows, USER_ATTRIBUTES, value)
-    carried = [c for c in rows.columns]
-    reason = _reason([(_integer_ok(F.col("a_Id")), "Id is not an integer")])
-    return x.select(
-        *carried,
-        F.col("a_Id").try_cast("bigint").alias("Id"),
-        F.col("a_DisplayName").alias("DisplayName"),
-        F.col("a_Location").alias("Location"),
-        reason.alias("reject_reason"),
-    )
+    exprs = [f"`{c}`" for c in rows.columns] + [
+        "try_cast(`a_Id` AS BIGINT) AS Id",
+        "`a_DisplayName` AS DisplayName",
+        "`a_Location` AS Location",
+        f"{_reason([(_integer_ok('Id'), 'Id is not an integer')])} AS reject_reason",
+    ]
+    return x.selectExpr(*exprs)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
