@@ -7,9 +7,9 @@ field gets that field's fallback.  Duplicate user ids multiply rows.
 
 Join strategy:
 
-* a dimension whose row count is within ``broadcast_rows`` (counted) and
-  whose estimated size is within ``BROADCAST_BYTES`` is broadcast, so the
-  facts are not shuffled at all and hot authors cost nothing extra;
+* a dimension whose measured rows are within ``broadcast_rows`` and whose
+  measured bytes are within ``BROADCAST_BYTES`` is broadcast, so the facts
+  are not shuffled at all and hot authors cost nothing extra;
 * a larger dimension is joined by sort-merge on a salted key.  Authors that
   hold more than ``hot_rows`` fact rows are split over several salt values,
   chosen by a hash of a stable row column, and their dimension rows are
@@ -34,9 +34,18 @@ BROADCAST_BYTES = 256 * 1024 * 1024
 HOT_ROWS = 1_000_000
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df``; no job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def dimension_size(users: DataFrame) -> tuple[int, int]:
+    """Exact (rows, bytes) of a user dimension, in one aggregation job.
+
+    Bytes count 8 per id plus the UTF-8 length of name and location, a lower
+    bound of the broadcast table's size that grows with it.
+    """
+    row = users.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.lit(8) + F.coalesce(F.octet_length("name"), F.lit(0))
+              + F.coalesce(F.octet_length("location"), F.lit(0))).alias("bytes"),
+    ).first()
+    return int(row["rows"]), int(row["bytes"] or 0)
 
 
 def _dimension(users: DataFrame) -> DataFrame:
@@ -54,11 +63,12 @@ def _finish(joined: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def enrich_with_users(facts: DataFrame, users: DataFrame, author: str, *,
-                      broadcast_rows: int = BROADCAST_ROWS, users_rows: int | None = None,
+                      broadcast_rows: int = BROADCAST_ROWS, users_size: tuple[int, int] | None = None,
                       salt_by: str | None = None, hot_rows: int | None = None) -> DataFrame:
     """Left-join ``facts`` with ``users`` (id, name, location) on ``author``.
 
-    ``users_rows`` may pass a known dimension size; otherwise it is counted.
+    ``users_size`` may pass a known (rows, bytes) of the dimension, as given
+    by ``dimension_size``; otherwise it is measured.
     ``salt_by`` names a column with a stable value per fact row (such as the
     origin of the line), used to spread hot authors when the dimension is too
     large to broadcast; without it the sort-merge join relies on adaptive
@@ -66,10 +76,8 @@ def enrich_with_users(facts: DataFrame, users: DataFrame, author: str, *,
     """
     columns = facts.columns
     dim = _dimension(users)
-    if users_rows is None:
-        users_rows = users.count()
-    small = users_rows <= broadcast_rows and estimated_bytes(dim) <= BROADCAST_BYTES
-    if small:
+    rows, size = users_size if users_size is not None else dimension_size(users)
+    if rows <= broadcast_rows and size <= BROADCAST_BYTES:
         joined = facts.join(F.broadcast(dim), F.col(author) == F.col("__uid"), "left")
         return _finish(joined, columns)
     if salt_by is None:

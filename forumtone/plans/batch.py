@@ -19,7 +19,7 @@ from forumtone.functions import text as X
 from forumtone.functions.timestamps import DAILY_PATTERN
 from forumtone.operators import records as R
 from forumtone.operators.partitioning import spread_small_input
-from forumtone.operators.enrich import BROADCAST_ROWS, enrich_comments, enrich_posts
+from forumtone.operators.enrich import BROADCAST_ROWS, dimension_size, enrich_comments, enrich_posts
 from forumtone.operators.scoring import score_text
 from forumtone.sinks.tables import read_stored, write_partitioned
 from forumtone.sources.dumps import dump_rows, origin_of
@@ -115,7 +115,7 @@ def _fail_on_reject(parsed: DataFrame) -> None:
 
 
 def _enrich_options(users: DataFrame, broadcast_rows: int) -> dict:
-    return {"broadcast_rows": broadcast_rows, "users_rows": users.count(), "salt_by": "origin"}
+    return {"broadcast_rows": broadcast_rows, "users_size": dimension_size(users), "salt_by": "origin"}
 
 
 def backfill_posts(post_lines: DataFrame, users: DataFrame, lexicon: Lexicon, out_path: str,

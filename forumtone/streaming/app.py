@@ -2,8 +2,8 @@
 
 Usage::
 
-    spark-submit -m forumtone.streaming.app SOURCE COMMENTS_TOPIC POSTS_TOPIC USERS_PATH \\
-        POSITIVE_LIST NEGATIVE_LIST COMMENTS_OUTPUT POSTS_OUTPUT [--checkpoints DIR] [--available-now]
+    spark-submit --py-files forumtone.zip forumtone/streaming/app.py SOURCE COMMENTS_TOPIC POSTS_TOPIC \\
+        USERS_PATH POSITIVE_LIST NEGATIVE_LIST COMMENTS_OUTPUT POSTS_OUTPUT [--checkpoints DIR] [--available-now]
 
 SOURCE is a Kafka bootstrap address (``host:port``) or the path of a folder
 of Parquet message-log files.  The user dimension and both word lists are
@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from forumtone.operators.enrich import dimension_size
 from forumtone.session import build_session, checkpoint_dir
 from forumtone.sources.lexicon import load_lexicon, read_word_list_files
 from forumtone.sources.messages import read_kafka, read_message_log
@@ -77,8 +78,8 @@ def start_both(spark: SparkSession, args: BothStreamsArgs) -> list[StreamingQuer
     root = args.checkpoints or checkpoint_dir(spark)
     if not root:
         raise SystemExit("no checkpoint folder: pass --checkpoints or set spark.checkpoint.dir")
-    users = read_users_dimension(spark, args.users_path).cache()
-    users_rows = users.count()
+    users = read_users_dimension(spark, args.users_path)
+    users_size = dimension_size(users)
     lexicon = load_lexicon(read_word_list_files(spark, args.positive_path, args.negative_path))
     comment_out = StreamOutputs(
         args.comments_output, _join(root, "comments"),
@@ -91,9 +92,9 @@ def start_both(spark: SparkSession, args: BothStreamsArgs) -> list[StreamingQuer
     comments = _records(spark, args.source, [args.comments_topic])
     posts = _records(spark, args.source, [args.posts_topic])
     cq = start_comments_stream(comments, users, lexicon, comment_out, topic=args.comments_topic,
-                               available_now=args.available_now, users_rows=users_rows)
+                               available_now=args.available_now, users_size=users_size)
     pq = start_posts_stream(posts, users, lexicon, post_out, topic=args.posts_topic,
-                            available_now=args.available_now, users_rows=users_rows)
+                            available_now=args.available_now, users_size=users_size)
     return [*cq, *pq]
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forumtone import schemas as S
 from forumtone.functions.timestamps import DAILY_PATTERN
 from forumtone.operators import records as R
-from forumtone.operators.enrich import BROADCAST_ROWS
+from forumtone.operators.enrich import BROADCAST_ROWS, dimension_size
 from forumtone.operators.partitioning import spread_small_input
 from forumtone.plans.batch import (
     build_comments, build_posts, parse_comment_records, parse_post_records, message_records,
@@ -65,8 +65,8 @@ def _start(df: DataFrame, path: str, checkpoint: str, name: str, pattern: str,
     return _trigger(writer, trigger, available_now).start(path)
 
 
-def _users_rows(users: DataFrame) -> int:
-    return users.count()
+def _users_size(users: DataFrame) -> tuple[int, int]:
+    return dimension_size(users)
 
 
 def _spread(decoded: DataFrame, partitions: int | None) -> DataFrame:
@@ -74,7 +74,7 @@ def _spread(decoded: DataFrame, partitions: int | None) -> DataFrame:
 
 
 def post_rows_from_messages(records: DataFrame, users: DataFrame, lexicon: Lexicon,
-                            broadcast_rows: int = BROADCAST_ROWS, users_rows: int | None = None,
+                            broadcast_rows: int = BROADCAST_ROWS, users_size: tuple[int, int] | None = None,
                             topic: str | None = POSTS_TOPIC,
                             partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(posts, rejects) for message records of the posts topic; the key is ignored.
@@ -84,13 +84,13 @@ def post_rows_from_messages(records: DataFrame, users: DataFrame, lexicon: Lexic
     """
     decoded = _spread(decode_messages(records, [topic] if topic else None), partitions)
     parsed = parse_post_records(message_records(decoded))
-    rows_known = users_rows if users_rows is not None else _users_rows(users)
-    posts = build_posts(parsed, lexicon, users, broadcast_rows=broadcast_rows, users_rows=rows_known)
+    rows_known = users_size if users_size is not None else _users_size(users)
+    posts = build_posts(parsed, lexicon, users, broadcast_rows=broadcast_rows, users_size=rows_known)
     return posts, R.rejected(parsed)
 
 
 def comment_rows_from_messages(records: DataFrame, users: DataFrame, lexicon: Lexicon,
-                               broadcast_rows: int = BROADCAST_ROWS, users_rows: int | None = None,
+                               broadcast_rows: int = BROADCAST_ROWS, users_size: tuple[int, int] | None = None,
                                topic: str | None = COMMENTS_TOPIC,
                                partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(comments, rejects) for message records of the comments topic.
@@ -99,18 +99,18 @@ def comment_rows_from_messages(records: DataFrame, users: DataFrame, lexicon: Le
     """
     decoded = _spread(decode_messages(records, [topic] if topic else None), partitions)
     parsed = parse_comment_records(message_records(decoded))
-    rows_known = users_rows if users_rows is not None else _users_rows(users)
-    comments = build_comments(parsed, lexicon, users, broadcast_rows=broadcast_rows, users_rows=rows_known)
+    rows_known = users_size if users_size is not None else _users_size(users)
+    comments = build_comments(parsed, lexicon, users, broadcast_rows=broadcast_rows, users_size=rows_known)
     return comments, R.rejected(parsed)
 
 
 def start_posts_stream(records: DataFrame, users: DataFrame, lexicon: Lexicon, outputs: StreamOutputs, *,
                        topic: str | None = POSTS_TOPIC, pattern: str = DAILY_PATTERN,
                        trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
-                       users_rows: int | None = None,
+                       users_size: tuple[int, int] | None = None,
                        partitions: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the posts query and its rejects query over a stream of message records."""
-    posts, rejects = post_rows_from_messages(records, users, lexicon, users_rows=users_rows, topic=topic,
+    posts, rejects = post_rows_from_messages(records, users, lexicon, users_size=users_size, topic=topic,
                                              partitions=partitions)
     main = _start(posts, outputs.table_path, outputs.checkpoint, "posts", pattern, trigger, available_now)
     side = _start(rejects, outputs.rejects_path, outputs.rejects_checkpoint, "post_rejects", pattern,
@@ -121,10 +121,10 @@ def start_posts_stream(records: DataFrame, users: DataFrame, lexicon: Lexicon, o
 def start_comments_stream(records: DataFrame, users: DataFrame, lexicon: Lexicon, outputs: StreamOutputs, *,
                           topic: str | None = COMMENTS_TOPIC, pattern: str = DAILY_PATTERN,
                           trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
-                          users_rows: int | None = None,
+                          users_size: tuple[int, int] | None = None,
                           partitions: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the comments query and its rejects query over a stream of message records."""
-    comments, rejects = comment_rows_from_messages(records, users, lexicon, users_rows=users_rows, topic=topic,
+    comments, rejects = comment_rows_from_messages(records, users, lexicon, users_size=users_size, topic=topic,
                                                    partitions=partitions)
     main = _start(comments, outputs.table_path, outputs.checkpoint, "comments", pattern, trigger, available_now)
     side = _start(rejects, outputs.rejects_path, outputs.rejects_checkpoint, "comment_rejects", pattern,
@@ -163,7 +163,7 @@ def start_post_files_stream(spark: SparkSession, folder: str, users: DataFrame,
     """Process each posts dump file arriving in ``folder`` once into the posts table."""
     lines = watch_dump_folder(spark, folder, max_files_per_trigger)
     parsed = parse_post_records(_file_records(lines, S.POST_KEY))
-    posts = build_posts(parsed, lexicon, users, users_rows=_users_rows(users))
+    posts = build_posts(parsed, lexicon, users, users_size=_users_size(users))
     main = _start(posts, outputs.table_path, outputs.checkpoint, "post_files", pattern, trigger, available_now)
     side = _start(R.rejected(parsed), outputs.rejects_path, outputs.rejects_checkpoint, "post_file_rejects",
                   pattern, trigger, available_now)
@@ -177,7 +177,7 @@ def start_comment_files_stream(spark: SparkSession, folder: str, users: DataFram
     """Process each comments dump file arriving in ``folder`` once into the comments table."""
     lines = watch_dump_folder(spark, folder, max_files_per_trigger)
     parsed = parse_comment_records(_file_records(lines, S.COMMENT_KEY))
-    comments = build_comments(parsed, lexicon, users, users_rows=_users_rows(users))
+    comments = build_comments(parsed, lexicon, users, users_size=_users_size(users))
     main = _start(comments, outputs.table_path, outputs.checkpoint, "comment_files", pattern, trigger,
                   available_now)
     side = _start(R.rejected(parsed), outputs.rejects_path, outputs.rejects_checkpoint,
