@@ -64,15 +64,15 @@ def _finish(joined: DataFrame, columns: list[str]) -> DataFrame:
 
 def enrich_with_users(facts: DataFrame, users: DataFrame, author: str, *,
                       broadcast_rows: int = BROADCAST_ROWS, users_size: tuple[int, int] | None = None,
-                      salt_by: str | None = None, hot_rows: int | None = None) -> DataFrame:
+                      salt_by: str | list[str] | None = None, hot_rows: int | None = None) -> DataFrame:
     """Left-join ``facts`` with ``users`` (id, name, location) on ``author``.
 
     ``users_size`` may pass a known (rows, bytes) of the dimension, as given
     by ``dimension_size``; otherwise it is measured.
-    ``salt_by`` names a column with a stable value per fact row (such as the
-    origin of the line), used to spread hot authors when the dimension is too
-    large to broadcast; without it the sort-merge join relies on adaptive
-    skew handling.
+    ``salt_by`` names one or more columns whose values are stable per fact
+    row (such as the origin and the raw text of the line); their hash spreads
+    hot authors when the dimension is too large to broadcast.  Without it the
+    sort-merge join relies on adaptive skew handling.
     """
     columns = facts.columns
     dim = _dimension(users)
@@ -86,9 +86,10 @@ def enrich_with_users(facts: DataFrame, users: DataFrame, author: str, *,
     return _finish(_salted_join(facts, dim, author, salt_by, hot_rows), columns)
 
 
-def _salted_join(facts: DataFrame, dim: DataFrame, author: str, salt_by: str,
+def _salted_join(facts: DataFrame, dim: DataFrame, author: str, salt_by: str | list[str],
                  hot_rows: int | None) -> DataFrame:
     hot_rows = hot_rows or HOT_ROWS
+    salt_columns = [F.col(c) for c in ([salt_by] if isinstance(salt_by, str) else salt_by)]
     # Exact per-author counts, partially aggregated before the shuffle; only
     # the author column is needed, so the count pass skips the fact rows'
     # other work.  At most total / hot_rows authors can exceed hot_rows, so
@@ -101,7 +102,7 @@ def _salted_join(facts: DataFrame, dim: DataFrame, author: str, salt_by: str,
     )
     salted_facts = (
         facts.join(hot, F.col(author) == F.col("__hid"), "left")
-        .withColumn("__fsalt", F.pmod(F.xxhash64(F.col(salt_by)), F.coalesce(F.col("__salts"), F.lit(1))).cast("int"))
+        .withColumn("__fsalt", F.pmod(F.xxhash64(*salt_columns), F.coalesce(F.col("__salts"), F.lit(1))).cast("int"))
         .drop("__hid", "__salts")
     )
     salted_dim = (

@@ -115,7 +115,8 @@ def _fail_on_reject(parsed: DataFrame) -> None:
 
 
 def _enrich_options(users: DataFrame, broadcast_rows: int) -> dict:
-    return {"broadcast_rows": broadcast_rows, "users_size": dimension_size(users), "salt_by": "origin"}
+    # Origin and raw text together tell rows apart even where line numbers are unknown.
+    return {"broadcast_rows": broadcast_rows, "users_size": dimension_size(users), "salt_by": ["origin", "value"]}
 
 
 def backfill_posts(post_lines: DataFrame, users: DataFrame, lexicon: Lexicon, out_path: str,

@@ -71,3 +71,30 @@ def test_two_stream_entry_point_needs_eight_arguments():
         parse_args(["host:9092", "c", "p", "/u", "/pos", "/neg", "/co"])
     with pytest.raises(SystemExit):
         parse_args(["host:9092", "c", "", "/u", "/pos", "/neg", "/co", "/po"])
+
+
+def test_command_line_jobs(spark, scratch_dir):
+    from forumtone.plans.apps import main
+
+    # Made-up dump and word-list files for the command-line jobs.
+    users_xml = os.path.join(scratch_dir, "users.xml")
+    with open(users_xml, "w", encoding="utf-8") as fh:
+        fh.write('<users>\n  <row Id="7" DisplayName="ann" />\n  <row Id="-1" DisplayName="sys" Location="" />\n</users>\n')
+    dumps = os.path.join(scratch_dir, "dumps")
+    os.makedirs(dumps)
+    with open(os.path.join(dumps, "posts-1.xml"), "w", encoding="utf-8") as fh:
+        fh.write('<posts>\n  <row Id="1" Body="good good bad" OwnerUserId="7" CreationDate="2019-04-01" />\n'
+                 '  <row Id="2" Body="x" CreationDate="04/01/2019" />\n</posts>\n')
+    pos, neg = os.path.join(scratch_dir, "pos.txt"), os.path.join(scratch_dir, "neg.txt")
+    with open(pos, "w") as fh:
+        fh.write("good\n")
+    with open(neg, "w") as fh:
+        fh.write("bad\n")
+    users_out = os.path.join(scratch_dir, "users")
+    main(["users", users_xml, users_out])
+    table, rejects = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "rejects")
+    main(["backfill", "posts", dumps, users_out, pos, neg, table, rejects])
+    rows = read_stored(spark, table, S.POSTS_COLUMNS).select("postId", "pos_score", "neg_score", "sentiment_label",
+                                                              "userName", "location").collect()
+    assert [tuple(r) for r in rows] == [(1, 2, 1, "VERY_POSITIVE", "ann", "Missing location")]
+    assert read_stored(spark, rejects, S.REJECTS_COLUMNS).count() == 1
