@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,6 +120,23 @@ def _enrich_options(users: DataFrame, broadcast_rows: int) -> dict:
     return {"broadcast_rows": broadcast_rows, "users_size": dimension_size(users), "salt_by": ["origin", "value"]}
 
 
+def _backfill(parsed: DataFrame, build, users: DataFrame, lexicon: Lexicon, out_path: str, rejects_path: str,
+              strict: bool, pattern: str, now: _dt.datetime | None, broadcast_rows: int) -> None:
+    # The parse feeds two writes (rows, then rejects).  Keeping its output on
+    # the executors (memory, spilling to local disk) lets the second write skip
+    # the scan and the XML parse; lost blocks are recomputed from the plan.
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if strict:
+            _fail_on_reject(parsed)
+        rows = build(parsed, lexicon, users, **_enrich_options(users, broadcast_rows))
+        write_partitioned(rows, out_path, pattern, now)
+        if not strict:
+            write_partitioned(R.rejected(parsed), rejects_path, pattern, now)
+    finally:
+        parsed.unpersist()
+
+
 def backfill_posts(post_lines: DataFrame, users: DataFrame, lexicon: Lexicon, out_path: str,
                    rejects_path: str, *, strict: bool = False, pattern: str = DAILY_PATTERN,
                    now: _dt.datetime | None = None, broadcast_rows: int = BROADCAST_ROWS) -> None:
@@ -129,12 +147,7 @@ def backfill_posts(post_lines: DataFrame, users: DataFrame, lexicon: Lexicon, ou
     fails on the first rejected line before writing anything.
     """
     parsed = parse_post_records(dump_records(post_lines, S.POST_KEY))
-    if strict:
-        _fail_on_reject(parsed)
-    posts = build_posts(parsed, lexicon, users, **_enrich_options(users, broadcast_rows))
-    write_partitioned(posts, out_path, pattern, now)
-    if not strict:
-        write_partitioned(R.rejected(parsed), rejects_path, pattern, now)
+    _backfill(parsed, build_posts, users, lexicon, out_path, rejects_path, strict, pattern, now, broadcast_rows)
 
 
 def backfill_comments(comment_lines: DataFrame, users: DataFrame, lexicon: Lexicon, out_path: str,
@@ -142,12 +155,8 @@ def backfill_comments(comment_lines: DataFrame, users: DataFrame, lexicon: Lexic
                       now: _dt.datetime | None = None, broadcast_rows: int = BROADCAST_ROWS) -> None:
     """The comments counterpart of ``backfill_posts``."""
     parsed = parse_comment_records(dump_records(comment_lines, S.COMMENT_KEY))
-    if strict:
-        _fail_on_reject(parsed)
-    comments = build_comments(parsed, lexicon, users, **_enrich_options(users, broadcast_rows))
-    write_partitioned(comments, out_path, pattern, now)
-    if not strict:
-        write_partitioned(R.rejected(parsed), rejects_path, pattern, now)
+    _backfill(parsed, build_comments, users, lexicon, out_path, rejects_path, strict, pattern, now,
+              broadcast_rows)
 
 
 def rescore(stored: DataFrame, lexicon: Lexicon, text: str = "body") -> DataFrame:

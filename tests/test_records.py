@@ -112,6 +112,8 @@ def test_event_timestamp_forms(spark):
     df = spark.createDataFrame([(t,) for t, _ in texts], "t STRING")
     got = [r.s for r in df.select(event_timestamp(F.col("t")).cast("string").alias("s")).collect()]
     assert got == [e for _, e in texts]
+    by_name = [r.s for r in df.select(event_timestamp("t").cast("string").alias("s")).collect()]
+    assert by_name == got
 
 
 def test_event_timestamp_ignores_session_zone(spark):
