@@ -2,7 +2,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from forumtone import schemas as S
 from forumtone.plans import quality as Q
 from forumtone.plans import reports as P
 

@@ -1,4 +1,3 @@
-import math
 import struct
 
 from hypothesis import given, settings
