@@ -63,17 +63,26 @@ def parse_xml(df: DataFrame, attributes: list[str], value: str = "value") -> Dat
 
     The struct is expanded through a generator so that ``from_xml`` runs once
     per value even when later filters and projections refer to many fields.
-    A ``ParentId`` field also matches the ``ParentID`` spelling, because
-    field names resolve without regard to case.
+    ``ParentId`` is also read from the ``ParentID`` spelling: with the
+    default case-insensitive resolution one field matches both, and in a
+    case-sensitive session both spellings are declared and coalesced.
     """
-    parsed = F.from_xml(F.col(value), _schema(attributes), XML_OPTIONS)
+    case_sensitive = df.sparkSession.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
+    extra = ["ParentID"] if case_sensitive and "ParentId" in attributes else []
+    parsed = F.from_xml(F.col(value), _schema(attributes + extra), XML_OPTIONS)
     keep = [c for c in df.columns]
     exploded = df.select(*keep, F.inline(F.array(parsed)))
     trimmed = F.trim(F.col(value), F.lit(" \t\r\n"))
     ok = F.col(CORRUPT).isNull() & F.coalesce(trimmed.rlike(SINGLE_ROW_ELEMENT), F.lit(False))
+
+    def field(a: str) -> Column:
+        if a == "ParentId" and extra:
+            return F.coalesce(F.col("_ParentId"), F.col("_ParentID"))
+        return F.col(f"_{a}")
+
     return exploded.select(
         *keep,
-        *[F.col(f"_{a}").alias(f"a_{a}") for a in attributes],
+        *[field(a).alias(f"a_{a}") for a in attributes],
         ok.alias("xml_ok"),
     )
 

@@ -152,3 +152,13 @@ def test_decode_messages_replaces_invalid_bytes_and_flags_them(spark):
     parsed = B.parse_comment_records(B.message_records(decode_messages(df)))
     reasons = {r.origin: r.reason for r in R.rejected(parsed).collect()}
     assert set(reasons) == {"t/0/1", "t/0/2"}
+
+
+def test_parent_spellings_in_a_case_sensitive_session(spark):
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        got = _posts(spark, ['<row Id="1" ParentId="3" />', '<row Id="2" ParentID="4" />', '<row Id="3" />'])
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")
+    assert [got[f"f:{i}"].parentId for i in range(3)] == [3, 4, -1]
+    assert all(r.reject_reason is None for r in got.values())
