@@ -117,3 +117,34 @@ def test_stream_equals_batch_across_restarts(spark, scratch_dir):
     assert [r.origin for r in rejects] == ["forum.posts/0/10"]
     labels = {r.postId: (r.sentiment_label, r.userName) for r in streamed.select("postId", "sentiment_label", "userName").collect()}
     assert labels[1] == ("VERY_POSITIVE", "ann") and labels[2] == ("VERY_NEGATIVE", "Missing user name")
+
+
+def test_message_log_stream_matches_batch_over_restarts(spark, data_dir, scratch_dir):
+    """The sf0.01 log, split into four files that arrive one by one, streams to the batch result."""
+    from forumtone.plans.warehouse import Warehouse
+    from forumtone.streaming.jobs import start_comments_stream
+
+    wh = Warehouse.for_tables(spark, f"{data_dir}/sf0.01")
+    log = wh.topic_records()
+    split = os.path.join(scratch_dir, "split")
+    (log.withColumn("part", F.col("offset") % 4).repartition(4, "part")
+     .write.partitionBy("part").parquet(split))
+    parts = sorted(n for n in os.listdir(split) if n.startswith("part="))
+    watched = os.path.join(scratch_dir, "watched")
+    os.makedirs(watched)
+    users, lexicon = wh.users(), wh.lexicon()
+    out = StreamOutputs(*(os.path.join(scratch_dir, n) for n in ("comments", "ck", "rejects", "rck")))
+    for i, part in enumerate(parts):
+        for f in os.listdir(os.path.join(split, part)):
+            if f.endswith(".parquet"):
+                os.rename(os.path.join(split, part, f), os.path.join(watched, f"{i}-{f}"))
+        queries = start_comments_stream(read_message_log(spark, watched), users, lexicon, out, available_now=True)
+        run_until_caught_up(list(queries))
+    streamed = read_stored(spark, out.table_path, S.COMMENTS_COLUMNS)
+    from forumtone.sources.messages import decode_messages
+    parsed = B.parse_comment_records(B.message_records(decode_messages(log, ["forum.comments"])))
+    batch = B.build_comments(parsed, lexicon, users)
+    cast = lambda df: df.withColumn("creationDate", F.col("creationDate").cast("string"))
+    assert Counter(map(tuple, cast(streamed).collect())) == Counter(map(tuple, cast(batch).collect()))
+    rejected = read_stored(spark, out.rejects_path, S.REJECTS_COLUMNS).count()
+    assert rejected == B.R.rejected(parsed).count()
