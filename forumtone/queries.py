@@ -67,10 +67,12 @@ def decode_messages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def users_xml_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed record (file_name, line_no, Id, DisplayName, Location) per well-formed user row."""
     return _users_xml_scan(_wh(spark, tables_dir).user_lines())
 
 
 def users_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user dimension (id, name, location) from the users dump; nothing deduplicated."""
     return _users_dimension(_wh(spark, tables_dir).user_lines())
 
 
@@ -86,6 +88,7 @@ def users_parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lexicon_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct word-list entry with a flag per list (word, pos, neg)."""
     return lexicon_table(_wh(spark, tables_dir).word_lists())
 
 
@@ -105,10 +108,12 @@ PARSED_COMMENT_COLUMNS = ["rowKey", "commentId", "postId", "score", "text", "cre
 
 
 def parse_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted post records as typed columns with defaults for absent attributes, text uncleaned."""
     return R.accepted(_parsed_posts(_wh(spark, tables_dir))).select(*PARSED_POST_COLUMNS)
 
 
 def parse_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted comment records as typed columns with defaults for absent attributes, text uncleaned."""
     return R.accepted(_parsed_comments(_wh(spark, tables_dir))).select(*PARSED_COMMENT_COLUMNS)
 
 
@@ -147,21 +152,25 @@ def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- text
 
 def clean_body(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted post's body with markup spans removed and whitespace collapsed."""
     posts = R.accepted(_parsed_posts(_wh(spark, tables_dir)))
     return posts.select("origin", "postId", X.clean_body(F.col("body")).alias("body"))
 
 
 def clean_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted post's title normalized; markup stays as escaped text."""
     posts = R.accepted(_parsed_posts(_wh(spark, tables_dir)))
     return posts.select("origin", "postId", X.clean_text(F.col("title")).alias("title"))
 
 
 def clean_comment_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted comment's text normalized by the title rules."""
     comments = R.accepted(_parsed_comments(_wh(spark, tables_dir)))
     return comments.select("origin", "commentId", X.clean_text(F.col("text")).alias("text"))
 
 
 def clean_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted post's tags flattened to a space-separated string."""
     posts = R.accepted(_parsed_posts(_wh(spark, tables_dir)))
     return posts.select("origin", "postId", X.clean_tags(F.col("tags")).alias("tags"))
 
@@ -198,10 +207,12 @@ def _tokens(wh: Warehouse) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token arrays of cleaned post bodies and comment texts (origin, rowKey, id, tokens)."""
     return _tokens(_wh(spark, tables_dir))
 
 
 def lexicon_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per token occurrence with its position and list flags."""
     wh = _wh(spark, tables_dir)
     return _lexicon_match(_tokens(wh), wh.lexicon(), carry=["origin", "rowKey"])
 
@@ -211,59 +222,71 @@ def _scored(wh: Warehouse) -> DataFrame:
 
 
 def polarity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive and negative list matches per text, repeats counted."""
     return _scored(_wh(spark, tables_dir)).select("origin", "rowKey", "id", "pos_score", "neg_score")
 
 
 def sentiment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count, net score and average score per text."""
     return _scored(_wh(spark, tables_dir)).select("origin", "rowKey", "id", "n_tokens", "tot_score", "avg_score")
 
 
 def sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sentiment label of each text."""
     return _scored(_wh(spark, tables_dir)).select("origin", "rowKey", "id", "sentiment_label")
 
 
 def lexicon_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences and distinct texts of every list word that matches."""
     wh = _wh(spark, tables_dir)
     return Q.lexicon_word_counts(_lexicon_match(_tokens(wh), wh.lexicon(), carry=["origin"]))
 
 
 def lexicon_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word-list lines that are empty, repeated, unmatchable or on both lists."""
     return Q.lexicon_validation(_wh(spark, tables_dir).word_lists())
 
 
 # ----------------------------------------------------------------- enrichment
 
 def enrich_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted post with its author's name and location (left join, fallbacks)."""
     wh = _wh(spark, tables_dir)
     posts = R.accepted(_parsed_posts(wh)).select("origin", "postId", "ownerUserId")
     return _enrich_posts(posts, _users_dimension(wh.user_lines()), salt_by="origin")
 
 
 def enrich_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted comment with its author's name and location (left join, fallbacks)."""
     wh = _wh(spark, tables_dir)
     comments = R.accepted(_parsed_comments(wh)).select("origin", "commentId", "userId")
     return _enrich_comments(comments, _users_dimension(wh.user_lines()), salt_by="origin")
 
 
 def duplicate_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User ids held by more than one user record."""
     return Q.duplicate_user_ids(_users_dimension(_wh(spark, tables_dir).user_lines()))
 
 
 # ----------------------------------------------------------------- stored tables
 
 def backfill_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored 21-column posts table built from the posts dump, read back."""
     return _wh(spark, tables_dir).backfilled_posts()
 
 
 def backfill_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored 14-column comments table built from the comments dump, read back."""
     return _wh(spark, tables_dir).backfilled_comments()
 
 
 def stream_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The posts table rows produced by the posts stream over the message log, read back."""
     return _wh(spark, tables_dir).streamed_posts()
 
 
 def stream_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comments table rows produced by the comments stream over the message log, read back."""
     return _wh(spark, tables_dir).streamed_comments()
 
 
@@ -297,11 +320,13 @@ def _export(wh: Warehouse, name: str, rows: DataFrame, columns) -> DataFrame:
 
 
 def export_posts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backfilled posts written as @#$-separated CSV and read back with the declared schema."""
     wh = _wh(spark, tables_dir)
     return _export(wh, "posts_csv", wh.backfilled_posts(), S.POSTS_COLUMNS)
 
 
 def export_comments_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backfilled comments written as @#$-separated CSV and read back with the declared schema."""
     wh = _wh(spark, tables_dir)
     return _export(wh, "comments_csv", wh.backfilled_comments(), S.COMMENTS_COLUMNS)
 
@@ -319,66 +344,81 @@ def rescore_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- reports
 
 def post_sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored posts per sentiment label, fewest first."""
     return P.sentiment_distribution(_wh(spark, tables_dir).posts())
 
 
 def comment_sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored comments per sentiment label, fewest first."""
     return P.sentiment_distribution(_wh(spark, tables_dir).comments())
 
 
 def sentiment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each label's share of all posts and of all comments, to two decimals."""
     wh = _wh(spark, tables_dir)
     return P.sentiment_share(wh.posts(), wh.comments())
 
 
 def daily_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored posts per UTC creation date."""
     return P.daily_post_counts(_wh(spark, tables_dir).posts())
 
 
 def daily_posts_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored posts per UTC creation date from 2019-03-31 to 2019-05-02."""
     return P.daily_posts_in_range(_wh(spark, tables_dir).posts())
 
 
 def daily_comment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored comments per UTC creation date."""
     return P.daily_comment_counts(_wh(spark, tables_dir).comments())
 
 
 def daily_sentiment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored posts per UTC creation date and label."""
     return P.daily_sentiment_mix(_wh(spark, tables_dir).posts())
 
 
 def top_tags_by_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten tags carried by the most distinct posts."""
     return P.top_tags_by_posts(_wh(spark, tables_dir).posts())
 
 
 def top_posts_by_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most viewed distinct posts."""
     return P.top_posts_by_views(_wh(spark, tables_dir).posts())
 
 
 def extreme_sentiment_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten tags with the highest and the ten with the lowest mean post score."""
     return P.extreme_sentiment_tags(_wh(spark, tables_dir).posts())
 
 
 def tag_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tag's distinct posts, mean score and positive and negative posts."""
     return P.tag_sentiment_summary(_wh(spark, tables_dir).posts())
 
 
 def sentiment_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored posts and comments per author location and label."""
     wh = _wh(spark, tables_dir)
     return P.sentiment_by_location(wh.posts(), wh.comments())
 
 
 def author_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author id and stored name: posts, comments and mean score."""
     wh = _wh(spark, tables_dir)
     return P.author_sentiment(wh.posts(), wh.comments())
 
 
 def post_comment_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per commented post id: comments, mean score, negative comments, whether the post is stored."""
     wh = _wh(spark, tables_dir)
     return P.post_comment_sentiment(wh.comments(), wh.posts())
 
 
 def unmatched_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Author ids of stored rows that no user record has, with their row counts."""
     wh = _wh(spark, tables_dir)
     return P.unmatched_authors(wh.posts(), wh.comments(), wh.users())
 
