@@ -12,7 +12,7 @@ Join strategy:
   are not shuffled at all and hot authors cost nothing extra;
 * a larger dimension is joined by sort-merge on a salted key.  Authors that
   hold more than ``hot_rows`` fact rows are split over several salt values,
-  chosen by a hash of a stable row column, and their dimension rows are
+  chosen by a hash of stable row columns, and their dimension rows are
   replicated once per salt, so no single task receives a hot author whole.
   The salt is deterministic, so a retried task recomputes the same rows.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from forumtone import schemas as S
 
 # Largest user dimension that is broadcast to every task: at most this many
-# rows, and at most this many bytes by the optimizer's size estimate.
+# rows and at most this many bytes of ids, names and locations, both measured.
 BROADCAST_ROWS = 2_000_000
 BROADCAST_BYTES = 256 * 1024 * 1024
 
