@@ -1,5 +1,7 @@
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forumtone.functions.timestamps import batch_stamp, event_timestamp
@@ -162,3 +164,20 @@ def test_parent_spellings_in_a_case_sensitive_session(spark):
         spark.conf.set("spark.sql.caseSensitive", "false")
     assert [got[f"f:{i}"].parentId for i in range(3)] == [3, 4, -1]
     assert all(r.reject_reason is None for r in got.values())
+
+
+# Fragments of made-up XML rows, damaged in the ways dumps damage them.
+FRAGMENTS = ['<row', ' Id="1"', ' Id="x"', " Id='2\"", ' Score="-3"', ' Score="1.5e3"', ' Body="a &amp; b"',
+             ' Body="&lt;p&gt;hi"', ' Body="cut', ' CreationDate="2019-04-01T10:00:00.5"',
+             ' CreationDate="2019-13-01"', ' Title=""', " />", ">", "</row>", " ", "\t", "&", "<"]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join), min_size=1, max_size=30))
+def test_every_value_is_parsed_or_rejected_once(spark, values):
+    rows = spark.createDataFrame([(f"o{i}", v) for i, v in enumerate(values)], "origin STRING, value STRING")
+    parsed = B.parse_post_records(rows)
+    ok = [r.origin for r in R.accepted(parsed).select("origin").collect()]
+    bad = [r.origin for r in R.rejected(parsed).collect()]
+    assert sorted(ok + bad) == sorted(f"o{i}" for i in range(len(values)))
+    assert not set(ok) & set(bad)
