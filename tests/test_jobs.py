@@ -98,3 +98,15 @@ def test_command_line_jobs(spark, scratch_dir):
                                                               "userName", "location").collect()
     assert [tuple(r) for r in rows] == [(1, 2, 1, "VERY_POSITIVE", "ann", "Missing location")]
     assert read_stored(spark, rejects, S.REJECTS_COLUMNS).count() == 1
+
+
+def test_report_command(spark, scratch_dir):
+    from forumtone.plans.apps import main
+
+    lines, users, lexicon = _inputs(spark)
+    table = os.path.join(scratch_dir, "posts")
+    B.backfill_posts(lines, users, lexicon, table, os.path.join(scratch_dir, "rejects"))
+    out = os.path.join(scratch_dir, "report")
+    main(["report", "post_sentiment_distribution", out, "--posts", table])
+    back = spark.read.option("header", "true").csv(out).collect()
+    assert [(r.sentiment_label, r.Counter) for r in back] == [("VERY_POSITIVE", "1")]
