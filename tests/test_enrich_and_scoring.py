@@ -126,3 +126,27 @@ def test_polarity_counts_never_exceed_tokens(spark):
     df = polarity_counts(_texts(spark).select("origin", F.split("text", " ").alias("tokens")), lex)
     for r in df.collect():
         assert 0 <= r.pos_score <= len(r.tokens) and 0 <= r.neg_score <= len(r.tokens)
+
+
+def test_salting_splits_an_author_holding_a_third_of_the_rows(spark):
+    # Made-up facts: author 7 writes a third of 30,000 rows.
+    facts = spark.range(30000).selectExpr(
+        "concat('o', id) AS origin", "CASE WHEN id % 3 = 0 THEN 7 ELSE id % 997 + 100 END AS userId")
+    users = spark.range(2000).selectExpr("id", "concat('u', id) AS name", "CAST(NULL AS STRING) AS location")
+    # Keep Spark from broadcasting the dimension by itself, as it could not at scale.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain = enrich_with_users(facts, users, "userId", broadcast_rows=0)
+        salted = enrich_with_users(facts, users, "userId", broadcast_rows=0, salt_by="origin", hot_rows=1000)
+
+        def largest_task(df):
+            return max(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+
+        assert largest_task(plain) >= 10000
+        assert largest_task(salted) < 6000
+        assert salted.count() == plain.count() == 30000
+        assert salted.where("userId = 7 AND userName = 'u7'").count() == 10000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
