@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumtone.sources.lexicon import NEGATIVE, POSITIVE
@@ -18,14 +18,22 @@ def lexicon_validation(word_lists: DataFrame) -> DataFrame:
     entry is on an earlier line of the same list), ``never_matches`` (it has
     a character no token can contain) or ``in_both_lists``.
     """
-    first_line = F.min("line_no").over(Window.partitionBy("list_name", "entry"))
-    lines = word_lists.withColumn("__first", first_line)
+    # The first line of each entry per list, aggregated rather than windowed so
+    # that an entry repeated on very many lines never lands in one task whole.
+    # Both lookups hold one row per distinct entry, no more than the lexicon
+    # that scoring already ships to every task, so they are broadcast.
+    first = word_lists.groupBy(
+        F.col("list_name").alias("__fl"), F.col("entry").alias("__fe")
+    ).agg(F.min("line_no").alias("__first"))
+    lines = word_lists.join(
+        F.broadcast(first), (F.col("list_name") == F.col("__fl")) & (F.col("entry") == F.col("__fe"))
+    ).drop("__fl", "__fe")
     other = word_lists.select(
         F.col("entry").alias("__entry"),
         F.when(F.col("list_name") == POSITIVE, F.lit(NEGATIVE)).otherwise(F.lit(POSITIVE)).alias("__list"),
     ).distinct().withColumn("__other", F.lit(True))
     joined = lines.join(
-        other, (F.col("entry") == F.col("__entry")) & (F.col("list_name") == F.col("__list")), "left"
+        F.broadcast(other), (F.col("entry") == F.col("__entry")) & (F.col("list_name") == F.col("__list")), "left"
     )
     entry = F.col("entry")
     issue = (
