@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumtone.sources.lexicon import NEGATIVE, POSITIVE
+from forumtone.sources.lexicon import MAX_INLINE_WORDS, NEGATIVE, POSITIVE
 
 # A list entry can equal a token only if it is made of these characters.
 TOKEN_ENTRY = r"^[a-z_]+$"
@@ -20,20 +20,22 @@ def lexicon_validation(word_lists: DataFrame) -> DataFrame:
     """
     # The first line of each entry per list, aggregated rather than windowed so
     # that an entry repeated on very many lines never lands in one task whole.
-    # Both lookups hold one row per distinct entry, no more than the lexicon
-    # that scoring already ships to every task, so they are broadcast.
+    # Both lookups hold one row per distinct entry; they are broadcast when
+    # that count is within the bound for shipping a lexicon to every task.
+    distinct_entries = word_lists.select("list_name", "entry").distinct().count()
+    ship = F.broadcast if distinct_entries <= MAX_INLINE_WORDS else (lambda df: df)
     first = word_lists.groupBy(
         F.col("list_name").alias("__fl"), F.col("entry").alias("__fe")
     ).agg(F.min("line_no").alias("__first"))
     lines = word_lists.join(
-        F.broadcast(first), (F.col("list_name") == F.col("__fl")) & (F.col("entry") == F.col("__fe"))
+        ship(first), (F.col("list_name") == F.col("__fl")) & (F.col("entry") == F.col("__fe"))
     ).drop("__fl", "__fe")
     other = word_lists.select(
         F.col("entry").alias("__entry"),
         F.when(F.col("list_name") == POSITIVE, F.lit(NEGATIVE)).otherwise(F.lit(POSITIVE)).alias("__list"),
     ).distinct().withColumn("__other", F.lit(True))
     joined = lines.join(
-        F.broadcast(other), (F.col("entry") == F.col("__entry")) & (F.col("list_name") == F.col("__list")), "left"
+        ship(other), (F.col("entry") == F.col("__entry")) & (F.col("list_name") == F.col("__list")), "left"
     )
     entry = F.col("entry")
     issue = (
