@@ -290,17 +290,16 @@ def stream_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _wh(spark, tables_dir).streamed_comments()
 
 
-def _database(wh: Warehouse) -> str:
-    name = "forum_" + wh.root.rstrip("/").rsplit("/", 1)[-1]
-    wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
-    return name
+def _table_name(wh: Warehouse, base: str) -> str:
+    """A catalog name for ``base`` that is unique to this warehouse's stored data."""
+    return f"{base}_{wh.root.rstrip('/').rsplit('/', 1)[-1]}"
 
 
 def posts_sql_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The backfilled posts folder declared as an external table partitioned by dt."""
     wh = _wh(spark, tables_dir)
     path = _join(wh.posts_backfill(), "table")
-    table = register_table(spark, f"{_database(wh)}.posts_parquet", path, S.POSTS_COLUMNS)
+    table = register_table(spark, _table_name(wh, "posts_parquet"), path, S.POSTS_COLUMNS)
     return table.select(*S.names_of(S.POSTS_COLUMNS), S.PARTITION_COLUMN)
 
 
@@ -308,7 +307,7 @@ def comments_sql_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The backfilled comments folder declared as an external table partitioned by dt."""
     wh = _wh(spark, tables_dir)
     path = _join(wh.comments_backfill(), "table")
-    table = register_table(spark, f"{_database(wh)}.comments_parquet", path, S.COMMENTS_COLUMNS)
+    table = register_table(spark, _table_name(wh, "comments_parquet"), path, S.COMMENTS_COLUMNS)
     return table.select(*S.names_of(S.COMMENTS_COLUMNS), S.PARTITION_COLUMN)
 
 
