@@ -14,9 +14,11 @@ streaming file sink's metadata log would hide files written by batch jobs.
 
 from __future__ import annotations
 
+import datetime as _dt
 import functools
 import hashlib
 import os
+import uuid
 from pathlib import Path
 from dataclasses import dataclass, field
 
@@ -48,6 +50,17 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _fs_children(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` by name, or none when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    children = [s.getPath() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(_join(path, c.getName()) for c in children)
+
+
 def _fs_signature(spark: SparkSession, path: str) -> str:
     """Size and modification time of a file or folder tree, or ``missing``."""
     jvm = spark.sparkContext._jvm
@@ -132,19 +145,19 @@ class Warehouse:
         return all(_fs_exists(self.spark, _join(p, "_SUCCESS")) for p in paths)
 
     def _attempt(self, name: str, *parts: str) -> tuple[str, bool]:
-        """The folder of the first complete build of ``name``, else a fresh folder.
+        """The folder of a complete build of ``name``, else a fresh folder for one.
 
-        Returns (folder, complete).  A folder left by a failed build is never
-        reused or removed; the next attempt gets the next suffix.
+        Returns (folder, complete).  Every build gets its own folder under
+        ``root/name``, so a build that failed half-way is never reused or
+        removed, and jobs building at the same time never write into each
+        other's folders; readers take the first complete build by name.
         """
-        n = 0
-        while True:
-            folder = _join(self.root, name if n == 0 else f"{name}.{n}")
-            if not _fs_exists(self.spark, folder):
-                return folder, False
-            if self._complete(*[_join(folder, p) for p in parts] or [folder]):
-                return folder, True
-            n += 1
+        base = _join(self.root, name)
+        for child in _fs_children(self.spark, base):
+            if self._complete(*[_join(child, p) for p in parts] or [child]):
+                return child, True
+        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+        return _join(base, f"build-{stamp}-{uuid.uuid4().hex[:8]}"), False
 
     def users_path(self) -> str:
         folder, done = self._attempt("users")
