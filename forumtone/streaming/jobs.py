@@ -84,8 +84,8 @@ def post_rows_from_messages(records: DataFrame, users: DataFrame, lexicon: Lexic
     """
     decoded = _spread(decode_messages(records, [topic] if topic else None), partitions)
     parsed = parse_post_records(message_records(decoded))
-    rows_known = users_size if users_size is not None else _users_size(users)
-    posts = build_posts(parsed, lexicon, users, broadcast_rows=broadcast_rows, users_size=rows_known)
+    size = users_size if users_size is not None else _users_size(users)
+    posts = build_posts(parsed, lexicon, users, broadcast_rows=broadcast_rows, users_size=size)
     return posts, R.rejected(parsed)
 
 
@@ -99,8 +99,8 @@ def comment_rows_from_messages(records: DataFrame, users: DataFrame, lexicon: Le
     """
     decoded = _spread(decode_messages(records, [topic] if topic else None), partitions)
     parsed = parse_comment_records(message_records(decoded))
-    rows_known = users_size if users_size is not None else _users_size(users)
-    comments = build_comments(parsed, lexicon, users, broadcast_rows=broadcast_rows, users_size=rows_known)
+    size = users_size if users_size is not None else _users_size(users)
+    comments = build_comments(parsed, lexicon, users, broadcast_rows=broadcast_rows, users_size=size)
     return comments, R.rejected(parsed)
 
 
