@@ -73,6 +73,13 @@ def _spread(decoded: DataFrame, partitions: int | None) -> DataFrame:
     return spread_small_input(decoded, partitions) if partitions else decoded
 
 
+def _check_lexicon(records: DataFrame, lexicon: Lexicon) -> None:
+    # Scoring by join and regroup would be a stateful aggregation on a stream.
+    if records.isStreaming and not lexicon.inline:
+        raise ValueError("word lists too large to ship to tasks cannot be scored in a stream; "
+                         "score them in a batch job")
+
+
 def post_rows_from_messages(records: DataFrame, users: DataFrame, lexicon: Lexicon,
                             broadcast_rows: int = BROADCAST_ROWS, users_size: tuple[int, int] | None = None,
                             topic: str | None = POSTS_TOPIC,
@@ -82,6 +89,7 @@ def post_rows_from_messages(records: DataFrame, users: DataFrame, lexicon: Lexic
     ``partitions`` spreads each micro-batch over that many tasks, for sources
     with fewer partitions than cores.
     """
+    _check_lexicon(records, lexicon)
     decoded = _spread(decode_messages(records, [topic] if topic else None), partitions)
     parsed = parse_post_records(message_records(decoded))
     size = users_size if users_size is not None else _users_size(users)
@@ -97,6 +105,7 @@ def comment_rows_from_messages(records: DataFrame, users: DataFrame, lexicon: Le
 
     Every value is parsed by the comment rules, whatever kind of row it holds.
     """
+    _check_lexicon(records, lexicon)
     decoded = _spread(decode_messages(records, [topic] if topic else None), partitions)
     parsed = parse_comment_records(message_records(decoded))
     size = users_size if users_size is not None else _users_size(users)
@@ -162,6 +171,7 @@ def start_post_files_stream(spark: SparkSession, folder: str, users: DataFrame,
                             max_files_per_trigger: int | None = 1) -> tuple[StreamingQuery, StreamingQuery]:
     """Process each posts dump file arriving in ``folder`` once into the posts table."""
     lines = watch_dump_folder(spark, folder, max_files_per_trigger)
+    _check_lexicon(lines, lexicon)
     parsed = parse_post_records(_file_records(lines, S.POST_KEY))
     posts = build_posts(parsed, lexicon, users, users_size=_users_size(users))
     main = _start(posts, outputs.table_path, outputs.checkpoint, "post_files", pattern, trigger, available_now)
@@ -176,6 +186,7 @@ def start_comment_files_stream(spark: SparkSession, folder: str, users: DataFram
                                max_files_per_trigger: int | None = 1) -> tuple[StreamingQuery, StreamingQuery]:
     """Process each comments dump file arriving in ``folder`` once into the comments table."""
     lines = watch_dump_folder(spark, folder, max_files_per_trigger)
+    _check_lexicon(lines, lexicon)
     parsed = parse_comment_records(_file_records(lines, S.COMMENT_KEY))
     comments = build_comments(parsed, lexicon, users, users_size=_users_size(users))
     main = _start(comments, outputs.table_path, outputs.checkpoint, "comment_files", pattern, trigger,

@@ -148,3 +148,17 @@ def test_message_log_stream_matches_batch_over_restarts(spark, data_dir, scratch
     assert Counter(map(tuple, cast(streamed).collect())) == Counter(map(tuple, cast(batch).collect()))
     rejected = read_stored(spark, out.rejects_path, S.REJECTS_COLUMNS).count()
     assert rejected == B.R.rejected(parsed).count()
+
+
+def test_stream_refuses_a_lexicon_it_cannot_score_without_state(spark, scratch_dir):
+    import pytest
+
+    log = os.path.join(scratch_dir, "log")
+    os.makedirs(log)
+    _write_log_file(log, 0, MESSAGES[0])
+    users = spark.createDataFrame([(7, "ann", "Lisbon")], "id BIGINT, name STRING, location STRING")
+    big = load_lexicon(spark.createDataFrame([("positive", 1, "good")], "list_name STRING, line_no INT, entry STRING"),
+                       max_inline_words=0)
+    out = StreamOutputs(*(os.path.join(scratch_dir, n) for n in ("posts", "ck", "rejects", "rck")))
+    with pytest.raises(ValueError, match="cannot be scored in a stream"):
+        start_posts_stream(read_message_log(spark, log), users, big, out, available_now=True)
