@@ -3,7 +3,8 @@
 Usage::
 
     spark-submit --py-files forumtone.zip forumtone/streaming/app.py SOURCE COMMENTS_TOPIC POSTS_TOPIC \\
-        USERS_PATH POSITIVE_LIST NEGATIVE_LIST COMMENTS_OUTPUT POSTS_OUTPUT [--checkpoints DIR] [--available-now]
+        USERS_PATH POSITIVE_LIST NEGATIVE_LIST COMMENTS_OUTPUT POSTS_OUTPUT [--checkpoints DIR] [--available-now] \\
+        [--starting-offsets earliest|latest]
 
 SOURCE is a Kafka bootstrap address (``host:port``) or the path of a folder
 of Parquet message-log files.  The user dimension and both word lists are
@@ -41,6 +42,7 @@ class BothStreamsArgs:
     posts_output: str
     checkpoints: str | None = None
     available_now: bool = False
+    starting_offsets: str = "earliest"
 
 
 def parse_args(argv: list[str]) -> BothStreamsArgs:
@@ -51,10 +53,12 @@ def parse_args(argv: list[str]) -> BothStreamsArgs:
         parser.add_argument(name)
     parser.add_argument("--checkpoints", default=None)
     parser.add_argument("--available-now", action="store_true")
+    parser.add_argument("--starting-offsets", default="earliest", choices=["earliest", "latest"],
+                        help="where a new Kafka subscription starts; a checkpoint overrides it")
     ns = parser.parse_args(argv)
     args = BothStreamsArgs(**vars(ns))
     for name, value in vars(ns).items():
-        if name not in ("checkpoints", "available_now") and not str(value).strip():
+        if name not in ("checkpoints", "available_now", "starting_offsets") and not str(value).strip():
             parser.error(f"{name} must not be empty")
     return args
 
@@ -63,9 +67,9 @@ def _is_kafka_address(source: str) -> bool:
     return "/" not in source and ":" in source
 
 
-def _records(spark: SparkSession, source: str, topics: list[str]) -> DataFrame:
+def _records(spark: SparkSession, source: str, topics: list[str], starting_offsets: str) -> DataFrame:
     if _is_kafka_address(source):
-        return read_kafka(spark, source, topics)
+        return read_kafka(spark, source, topics, starting_offsets=starting_offsets)
     return read_message_log(spark, source)
 
 
@@ -89,8 +93,8 @@ def start_both(spark: SparkSession, args: BothStreamsArgs) -> list[StreamingQuer
         args.posts_output, _join(root, "posts"),
         args.posts_output.rstrip("/") + "_rejects", _join(root, "post_rejects"),
     )
-    comments = _records(spark, args.source, [args.comments_topic])
-    posts = _records(spark, args.source, [args.posts_topic])
+    comments = _records(spark, args.source, [args.comments_topic], args.starting_offsets)
+    posts = _records(spark, args.source, [args.posts_topic], args.starting_offsets)
     cq = start_comments_stream(comments, users, lexicon, comment_out, topic=args.comments_topic,
                                available_now=args.available_now, users_size=users_size)
     pq = start_posts_stream(posts, users, lexicon, post_out, topic=args.posts_topic,

@@ -110,3 +110,20 @@ def test_report_command(spark, scratch_dir):
     main(["report", "post_sentiment_distribution", out, "--posts", table])
     back = spark.read.option("header", "true").csv(out).collect()
     assert [(r.sentiment_label, r.Counter) for r in back] == [("VERY_POSITIVE", "1")]
+
+
+def test_spreading_only_touches_inputs_with_too_few_partitions(spark):
+    from forumtone.operators.partitioning import spread_small_input
+
+    small = spark.range(100).coalesce(1)
+    large = spark.range(100).repartition(16)
+    assert spread_small_input(small, 8).rdd.getNumPartitions() == 8
+    assert spread_small_input(large, 8) is large
+    assert sorted(r.id for r in spread_small_input(small, 8).collect()) == list(range(100))
+
+
+def test_two_stream_entry_point_offsets_option():
+    args = parse_args(["host:9092", "c", "p", "/u", "/pos", "/neg", "/co", "/po", "--starting-offsets", "latest"])
+    assert args.starting_offsets == "latest"
+    with pytest.raises(SystemExit):
+        parse_args(["host:9092", "c", "p", "/u", "/pos", "/neg", "/co", "/po", "--starting-offsets", "middle"])
