@@ -43,7 +43,7 @@ INPUT_TABLES = ("post_lines", "comment_lines", "user_lines", "topic_records", "w
 _CAUGHT_UP: set[tuple[str, str]] = set()
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -58,7 +58,7 @@ def _fs_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     children = [s.getPath() for s in fs.listStatus(hpath) if s.isDirectory()]
-    return sorted(_join(path, c.getName()) for c in children)
+    return sorted(join_path(path, c.getName()) for c in children)
 
 
 def _fs_signature(spark: SparkSession, path: str) -> str:
@@ -83,7 +83,7 @@ def code_fingerprint() -> str:
     return digest.hexdigest()
 
 
-def _join(base: str, *parts: str) -> str:
+def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
@@ -106,14 +106,14 @@ class Warehouse:
         """
         digest = hashlib.sha1(os.path.abspath(tables_dir).encode())
         for name in INPUT_TABLES:
-            digest.update(_fs_signature(spark, _join(tables_dir, f"{name}.parquet")).encode())
+            digest.update(_fs_signature(spark, join_path(tables_dir, f"{name}.parquet")).encode())
         digest.update(code_fingerprint().encode())
         return cls(spark, tables_dir, shared_dir(spark, "forumtone", digest.hexdigest()[:16]), **kwargs)
 
     # ------------------------------------------------------------- inputs
 
     def input(self, name: str) -> str:
-        return _join(self.tables_dir, f"{name}.parquet")
+        return join_path(self.tables_dir, f"{name}.parquet")
 
     def post_lines(self) -> DataFrame:
         return read_dump_lines(self.spark, self.input("post_lines"))
@@ -132,7 +132,7 @@ class Warehouse:
 
     def message_stream(self) -> DataFrame:
         """The message log followed as a stream from its first record."""
-        return read_message_log(self.spark, _join(self.tables_dir, "topic_records*.parquet"))
+        return read_message_log(self.spark, join_path(self.tables_dir, "topic_records*.parquet"))
 
     def lexicon(self) -> Lexicon:
         if self._lexicon is None:
@@ -142,7 +142,7 @@ class Warehouse:
     # ------------------------------------------------------------- stored tables
 
     def _complete(self, *paths: str) -> bool:
-        return all(_fs_exists(self.spark, _join(p, "_SUCCESS")) for p in paths)
+        return all(path_exists(self.spark, join_path(p, "_SUCCESS")) for p in paths)
 
     def _attempt(self, name: str, *parts: str) -> tuple[str, bool]:
         """The folder of a complete build of ``name``, else a fresh folder for one.
@@ -152,12 +152,12 @@ class Warehouse:
         removed, and jobs building at the same time never write into each
         other's folders; readers take the first complete build by name.
         """
-        base = _join(self.root, name)
+        base = join_path(self.root, name)
         for child in _fs_children(self.spark, base):
-            if self._complete(*[_join(child, p) for p in parts] or [child]):
+            if self._complete(*[join_path(child, p) for p in parts] or [child]):
                 return child, True
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-        return _join(base, f"build-{stamp}-{uuid.uuid4().hex[:8]}"), False
+        return join_path(base, f"build-{stamp}-{uuid.uuid4().hex[:8]}"), False
 
     def users_path(self) -> str:
         folder, done = self._attempt("users")
@@ -171,21 +171,21 @@ class Warehouse:
     def posts_backfill(self) -> str:
         folder, done = self._attempt("posts_backfill", "table", "rejects")
         if not done:
-            B.backfill_posts(self.post_lines(), self.users(), self.lexicon(), _join(folder, "table"),
-                             _join(folder, "rejects"), broadcast_rows=self.broadcast_rows)
+            B.backfill_posts(self.post_lines(), self.users(), self.lexicon(), join_path(folder, "table"),
+                             join_path(folder, "rejects"), broadcast_rows=self.broadcast_rows)
         return folder
 
     def comments_backfill(self) -> str:
         folder, done = self._attempt("comments_backfill", "table", "rejects")
         if not done:
-            B.backfill_comments(self.comment_lines(), self.users(), self.lexicon(), _join(folder, "table"),
-                                _join(folder, "rejects"), broadcast_rows=self.broadcast_rows)
+            B.backfill_comments(self.comment_lines(), self.users(), self.lexicon(), join_path(folder, "table"),
+                                join_path(folder, "rejects"), broadcast_rows=self.broadcast_rows)
         return folder
 
     def _stream_outputs(self, name: str) -> StreamOutputs:
-        base = _join(self.root, name)
-        return StreamOutputs(_join(base, "table"), _join(base, "checkpoint"),
-                             _join(base, "rejects"), _join(base, "rejects_checkpoint"))
+        base = join_path(self.root, name)
+        return StreamOutputs(join_path(base, "table"), join_path(base, "checkpoint"),
+                             join_path(base, "rejects"), join_path(base, "rejects_checkpoint"))
 
     def stream_partitions(self) -> int:
         """Tasks per micro-batch of the message-log streams: the default parallelism."""
@@ -222,10 +222,10 @@ class Warehouse:
         return read_stored(self.spark, path, columns)
 
     def backfilled_posts(self) -> DataFrame:
-        return self._read(_join(self.posts_backfill(), "table"), S.POSTS_COLUMNS)
+        return self._read(join_path(self.posts_backfill(), "table"), S.POSTS_COLUMNS)
 
     def backfilled_comments(self) -> DataFrame:
-        return self._read(_join(self.comments_backfill(), "table"), S.COMMENTS_COLUMNS)
+        return self._read(join_path(self.comments_backfill(), "table"), S.COMMENTS_COLUMNS)
 
     def streamed_posts(self) -> DataFrame:
         return self._read(self.posts_stream().table_path, S.POSTS_COLUMNS)

@@ -27,7 +27,7 @@ from forumtone.operators.scoring import sentiment_scores as _sentiment_scores
 from forumtone.plans import batch as B
 from forumtone.plans import quality as Q
 from forumtone.plans import reports as P
-from forumtone.plans.warehouse import Warehouse, _join
+from forumtone.plans.warehouse import Warehouse, join_path
 from forumtone.sinks.tables import read_csv, read_stored, register_table, write_csv
 from forumtone.sources import dumps as D
 from forumtone.sources.lexicon import lexicon_table, load_lexicon, swap_lists
@@ -55,8 +55,8 @@ def dump_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_messages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of the log, decoded, as stored by a checkpointed stream."""
     wh = _wh(spark, tables_dir)
-    base = _join(wh.root, "decoded_messages")
-    table, checkpoint = _join(base, "table"), _join(base, "checkpoint")
+    base = join_path(wh.root, "decoded_messages")
+    table, checkpoint = join_path(base, "table"), join_path(base, "checkpoint")
     decoded = decode_messages(wh.message_stream()).drop("valid_utf8")
     query = (
         decoded.writeStream.format("parquet").option("checkpointLocation", checkpoint)
@@ -119,7 +119,7 @@ def parse_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stored_rejects(wh: Warehouse, backfill: str, stream) -> DataFrame:
     cols = S.REJECTS_COLUMNS
-    return read_stored(wh.spark, _join(backfill, "rejects"), cols).unionByName(
+    return read_stored(wh.spark, join_path(backfill, "rejects"), cols).unionByName(
         read_stored(wh.spark, stream.rejects_path, cols)
     )
 
@@ -298,7 +298,7 @@ def _table_name(wh: Warehouse, base: str) -> str:
 def posts_sql_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The backfilled posts folder declared as an external table partitioned by dt."""
     wh = _wh(spark, tables_dir)
-    path = _join(wh.posts_backfill(), "table")
+    path = join_path(wh.posts_backfill(), "table")
     table = register_table(spark, _table_name(wh, "posts_parquet"), path, S.POSTS_COLUMNS)
     return table.select(*S.names_of(S.POSTS_COLUMNS), S.PARTITION_COLUMN)
 
@@ -306,7 +306,7 @@ def posts_sql_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def comments_sql_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The backfilled comments folder declared as an external table partitioned by dt."""
     wh = _wh(spark, tables_dir)
-    path = _join(wh.comments_backfill(), "table")
+    path = join_path(wh.comments_backfill(), "table")
     table = register_table(spark, _table_name(wh, "comments_parquet"), path, S.COMMENTS_COLUMNS)
     return table.select(*S.names_of(S.COMMENTS_COLUMNS), S.PARTITION_COLUMN)
 
@@ -336,7 +336,7 @@ def rescore_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, done = wh._attempt("posts_rescored")
     if not done:
         swapped = load_lexicon(swap_lists(wh.word_lists()))
-        B.rescore_posts(spark, _join(wh.posts_backfill(), "table"), swapped, folder)
+        B.rescore_posts(spark, join_path(wh.posts_backfill(), "table"), swapped, folder)
     return read_stored(spark, folder, S.POSTS_COLUMNS)
 
 
@@ -438,8 +438,8 @@ def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = S.REJECTS_COLUMNS
     posts_backfill, comments_backfill = wh.posts_backfill(), wh.comments_backfill()
     return Q.reject_reasons({
-        "post_lines": read_stored(spark, _join(posts_backfill, "rejects"), cols),
-        "comment_lines": read_stored(spark, _join(comments_backfill, "rejects"), cols),
+        "post_lines": read_stored(spark, join_path(posts_backfill, "rejects"), cols),
+        "comment_lines": read_stored(spark, join_path(comments_backfill, "rejects"), cols),
         POSTS_TOPIC: read_stored(spark, wh.posts_stream().rejects_path, cols),
         COMMENTS_TOPIC: read_stored(spark, wh.comments_stream().rejects_path, cols),
     })
