@@ -20,6 +20,7 @@ import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from forumtone.operators.enrich import dimension_size
@@ -106,7 +107,11 @@ def await_both(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Block until all queries end; stop the rest as soon as one fails."""
     pending = list(queries)
     while pending:
-        spark.streams.awaitAnyTermination()
+        try:
+            spark.streams.awaitAnyTermination()
+        except StreamingQueryException:
+            # The failed query is inspected below; the others are stopped.
+            pass
         spark.streams.resetTerminated()
         failed = [q for q in pending if not q.isActive and q.exception() is not None]
         if failed:

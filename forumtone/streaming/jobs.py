@@ -197,8 +197,14 @@ def start_comment_files_stream(spark: SparkSession, folder: str, users: DataFram
 
 
 def run_until_caught_up(queries: list[StreamingQuery]) -> None:
-    """Wait for run-until-caught-up queries; re-raise the first failure."""
+    """Wait for run-until-caught-up queries; on the first failure stop the rest and raise."""
     for q in queries:
-        q.awaitTermination()
+        try:
+            q.awaitTermination()
+        except Exception:
+            for other in queries:
+                if other.isActive:
+                    other.stop()
+            raise
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))

@@ -127,3 +127,19 @@ def test_two_stream_entry_point_offsets_option():
     assert args.starting_offsets == "latest"
     with pytest.raises(SystemExit):
         parse_args(["host:9092", "c", "p", "/u", "/pos", "/neg", "/co", "/po", "--starting-offsets", "middle"])
+
+
+def test_both_streams_stop_when_one_fails(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from forumtone.streaming.app import await_both
+
+    healthy = (spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+               .writeStream.format("noop").queryName("healthy").trigger(processingTime="1 second").start())
+    # A made-up failure: the stream raises on its first row.
+    failing = (spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+               .select(F.raise_error(F.lit("made-up failure for the test")).alias("x"))
+               .writeStream.format("noop").queryName("failing").trigger(processingTime="1 second").start())
+    with pytest.raises(RuntimeError, match="failing"):
+        await_both(spark, [healthy, failing])
+    assert not healthy.isActive and not failing.isActive
