@@ -6,6 +6,7 @@ from forumtone.operators.enrich import enrich_with_users
 from forumtone.operators.scoring import lexicon_match, polarity_counts, score_text
 from forumtone.sources.lexicon import lexicon_table, load_lexicon, read_word_list_files, swap_lists
 
+# Made-up user records: a NULL name, an empty location, a shared id, user -1 and a missing id.
 USERS = [
     (7, "ann", "Lisbon"),
     (8, "bob", None),

@@ -16,6 +16,7 @@ def _posts(spark, rows):
     return df.withColumn("creationDateTime", F.to_timestamp("created")).drop("created")
 
 
+# Made-up stored posts: a repeated row, a post stored under two names, boundary days and no tags.
 POSTS = [
     (1, "2019-03-31 00:00:00", "POSITIVE", 0.1, "a b ", 10, "t1", 7, "ann", "Lisbon"),
     (1, "2019-03-31 00:00:00", "POSITIVE", 0.1, "a b ", 10, "t1", 7, "ann", "Lisbon"),
