@@ -38,8 +38,14 @@ def read_message_log(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str],
-               starting_offsets: str = "earliest", min_partitions: int | None = None) -> DataFrame:
-    """Subscribe to Kafka topics.  Needs the Kafka connector on the classpath."""
+               starting_offsets: str = "earliest", min_partitions: int | None = None,
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe to Kafka topics.  Needs the Kafka connector on the classpath.
+
+    ``min_partitions`` splits topic partitions into more tasks (a topic with
+    one partition would otherwise be scored by one task);
+    ``max_offsets_per_trigger`` bounds a micro-batch when catching up.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -49,6 +55,8 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str
     )
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()
 
 
