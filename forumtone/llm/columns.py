@@ -13,14 +13,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 Compute = Callable[[pa.RecordBatch], list]
 
 
-def with_columns(df: DataFrame, added: str, make: Callable[[], Compute]) -> DataFrame:
+def with_columns(df: DataFrame, added: str, make: Callable[[], Compute], without: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the columns that ``added`` declares (DDL), replacing columns of the same name.
 
+    Columns named in ``without`` can be read but aren't returned.
     ``make`` runs once in each task and returns the function that is applied to
     the task's batches one after another.
     """
     fields = T._parse_datatype_string(added)
-    names = {f.name.lower() for f in fields}
+    names = {name.lower() for name in (*fields.names, *without)}
     kept = [i for i, name in enumerate(df.columns) if name.lower() not in names]
     schema = T.StructType([df.schema[i] for i in kept] + fields.fields)
     types = [f.type for f in to_arrow_schema(fields)]

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumtone.llm import decontaminate, html_text, packing, quality_rules, simhash, token_counts, url_filters
+from forumtone.llm import decontaminate, html_text, lm_scoring, packing, quality_rules, simhash, token_counts, url_filters
+from forumtone.llm import repeated_passages as passages, repeated_text
 from forumtone.llm.tokenizers_cache import tokenizer_path
 from forumtone.llm.url_filters import ALLOW, BLOCK, Rule
 
@@ -73,3 +74,25 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of each web page."""
     return html_text.extract_text(table(spark, folder, "pages")).select("page_id", "url", "text")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 50-word passages that an earlier document holds."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return passages.remove_repeated_passages(docs, length=50).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document's UTF-8 text without 50-byte strings that an earlier document holds."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_text.remove_repeated_text(docs, length=50, as_bytes=True).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log-probability under a model of the other documents; a fifth of them is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    docs = table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return lm_scoring.score_documents(docs, docs.where(~F.col("held_out"))).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

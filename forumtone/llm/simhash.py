@@ -60,8 +60,9 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text", shingle: int = 4) -> DataFrame:
-    """``docs`` with ``fingerprint``, a 64-bit number; a null text has no words."""
-    return with_columns(docs, "fingerprint long", lambda: lambda batch: [[fingerprint(t, shingle) for t in text_bytes(batch, text)]])
+    """``docs`` with ``fingerprint``, a 64-bit number, in place of the text; a null text has no words."""
+    return with_columns(docs, "fingerprint long", lambda: lambda batch: [[fingerprint(t, shingle) for t in text_bytes(batch, text)]],
+                        without=(text,))
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -201,7 +202,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4,
     included.  Documents without words have fingerprint 0.  Rows without an id
     link others but give a component no name; it is null if no member has one.
     """
-    marked = cut_lineage(with_fingerprints(docs.select(doc_id, text), text, shingle).select(doc_id, "fingerprint"))
+    marked = cut_lineage(with_fingerprints(docs.select(doc_id, text), text, shingle))
     codes = cut_lineage(marked.groupBy("fingerprint").agg(F.min(doc_id).alias("first")))
     links = connected_components(link_fingerprints(codes, distance))
     grouped = codes.join(links.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
