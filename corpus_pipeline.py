@@ -29,8 +29,7 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = quality_rules.judge_quality(docs.select("*", F.struct(*docs.columns).alias("_doc")))
-    return judged.where("kept").select("_doc.*")
+    return docs.where(quality_rules.fits(quality_rules.RULES, quality_rules.measures(F.col("text"))))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

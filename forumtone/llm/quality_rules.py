@@ -2,11 +2,12 @@
 
 ``measures`` states the numbers that rules look at as built-in expressions and
 ``RULES`` the range that each must keep.  ``judge_quality`` turns both into one
-``select`` without user functions, shuffles or joins.
+projection without user functions, shuffles or joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 WORD_GAPS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words"]
+
 #: Common function words of English, German, French and Spanish.
 STOP_WORDS = """
 the of and to in a is that for it as was with be by on not he his are this at from or have an they which
@@ -43,70 +46,75 @@ RULES = [
 ]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` names it.
+
+    A column of an earlier projection gives no such promise: the optimizer may
+    write its expression out wherever it is used, as when it moves a filter.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def _ratio(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, part / whole).otherwise(0.0)
 
 
-def measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the counts and ratios that rules may name.
+def _repeat_words(words: Column) -> Column:
+    """Words inside three-word windows that occur twice or more.
 
-    Each step is a projection of its own so that word lists and sorted windows
-    are computed once a row.  Three-word windows are compared by sorting their
-    64-bit hashes within the row, so that time grows with n log n in a text of
-    n words.
+    Equal windows are neighbours once their 64-bit hashes are sorted, so the
+    time grows with n log n in a text of n words.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
-    split = docs.withColumns({
-        "_words": F.array_remove(F.split(body, WORD_GAPS), ""),
-        "_lines": F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
-    })
-    hashed = split.withColumn("_grams", F.when(F.size("_words") >= 3, F.sort_array(F.transform(
-        F.expr("slice(_words, 3, size(_words) - 2)"),
-        lambda third, i: F.struct(F.xxhash64(F.get("_words", i), F.get("_words", i + 1), third).alias("h"),
-                                  i.alias("i"))))))
-    # each sorted window next to the hashes before and after it
-    zipped = hashed.withColumns({
-        "_h": F.col("_grams.h"), "_i": F.col("_grams.i"),
-        "_before": F.expr("concat(array(NULL), slice(_grams.h, 1, size(_grams) - 1))"),
-        "_after": F.expr("concat(slice(_grams.h, 2, size(_grams) - 1), array(NULL))"),
-    }).withColumn("_near", F.arrays_zip("_h", "_i", "_before", "_after"))
-    repeated = zipped.withColumn("_repeats", F.expr(
-        "transform(filter(_near, g -> g._h <=> g._before OR g._h <=> g._after), g -> g._i)"))
-    counted = repeated.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
-        "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)).cast("long"),
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": F.coalesce(F.size(F.array_distinct(F.flatten(F.transform(
-            "_repeats", lambda i: F.array(i, i + 1, i + 2))))), F.lit(0)).cast("long"),
-        "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long"),
-    })
-    words = F.col("n_words")
-    return counted.withColumns({
-        "mean_word_length": _ratio(F.col("word_chars"), words),
-        "symbol_ratio": _ratio(F.col("n_symbols"), words),
-        "stop_word_ratio": _ratio(F.col("n_stop_words"), words),
-        "dup_line_ratio": _ratio(F.col("n_dup_lines"), F.col("n_lines")),
-        "repeat_word_ratio": _ratio(F.col("n_repeat_words"), words),
-    }).drop("_words", "_lines", "_grams", "_h", "_i", "_before", "_after", "_near", "_repeats")
-
-
-def fits(rules: list[Range]) -> Column:
+    hashed = F.transform(F.slice(words, F.lit(3), F.greatest(F.size(words) - 2, F.lit(0))), lambda third, i: F.struct(
+        F.xxhash64(F.get(words, i), F.get(words, i + 1), third).alias("hash"), i.alias("at")))
+    repeated = lambda windows: F.filter(windows, lambda w, i: (
+        w["hash"].eqNullSafe(F.get(windows, i - 1)["hash"]) | w["hash"].eqNullSafe(F.get(windows, i + 1)["hash"])))
+    return let(F.sort_array(hashed), lambda windows: F.size(F.array_distinct(F.flatten(F.transform(
+        repeated(windows), lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2))))))
+
+
+def measures(text: Column) -> Column:
+    """The counts and ratios that rules may name, as one struct."""
+    filled = lambda line: line.rlike(r"[^\x20\x09-\x0D]")
+
+    def counts(body: Column, words: Column, lines: Column) -> Column:
+        found = {
+            "n_words": F.size(words), "word_chars": F.char_length(F.array_join(words, "")),
+            "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)), "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)), "n_repeat_words": _repeat_words(words),
+            "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS)))}
+        return F.struct(*[value.cast("long").alias(name) for name, value in found.items()])
+
+    def ratios(n: Column) -> Column:
+        found = {
+            "mean_word_length": ("word_chars", "n_words"), "symbol_ratio": ("n_symbols", "n_words"),
+            "stop_word_ratio": ("n_stop_words", "n_words"), "dup_line_ratio": ("n_dup_lines", "n_lines"),
+            "repeat_word_ratio": ("n_repeat_words", "n_words")}
+        return F.struct(*[n[name].alias(name) for name in COUNTS], *[_ratio(n[a], n[b]).alias(name) for name, (a, b) in found.items()])
+
+    return let(F.coalesce(text, F.lit("")), lambda body: let(
+        F.array_remove(F.split(body, WORD_GAPS), ""), lambda words: let(
+            F.filter(F.split(body, "\n"), filled), lambda lines: let(counts(body, words, lines), ratios))))
+
+
+def fits(rules: list[Range], measured: Column) -> Column:
     """True where every measure lies in its range."""
-    kept = F.lit(True)
-    for rule in rules:
-        if rule.least is not None:
-            kept = kept & (F.col(rule.measure) >= rule.least)
-        if rule.most is not None:
-            kept = kept & (F.col(rule.measure) <= rule.most)
-    return kept
+    def test(m: Column) -> Column:
+        kept = F.lit(True)
+        for rule in rules:
+            if rule.least is not None:
+                kept = kept & (m[rule.measure] >= rule.least)
+            if rule.most is not None:
+                kept = kept & (m[rule.measure] <= rule.most)
+        return kept
+
+    return let(measured, test)
 
 
 def judge_quality(docs: DataFrame, rules: list[Range] = RULES, text: str = "text") -> DataFrame:
-    """``docs`` with all measures and ``kept``; columns of those names are replaced.
+    """``docs`` with ``measures``, a struct, and ``kept``; columns of those names are replaced.
 
     A null text counts as empty.  Texts without words have ratios of 0 and fail
     the least number of words.
     """
-    return measures(docs, text).withColumn("kept", fits(rules))
+    return docs.withColumn("measures", measures(F.col(text))).withColumn("kept", fits(rules, F.col("measures")))

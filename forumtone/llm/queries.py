@@ -47,7 +47,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures of each document and whether the quality rules keep it."""
-    judged = quality_rules.judge_quality(table(spark, folder, "documents"))
+    judged = quality_rules.judge_quality(table(spark, folder, "documents")).select("doc_id", "measures.*", "kept")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))
