@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from forumtone.llm.shared_seeds import (
     by_bucket, deal, id_ranks, is_shared, prefix_sums, seeds_of_passages, shared_seeds, span_hash,
 )
-from forumtone.llm.suffix_arrays import MAX_SYMBOLS, suffix_order
+from forumtone.llm.suffix_arrays import suffix_order
 
 #: Text bytes whose seeds are computed at once.
 BLOCK = 1 << 20
@@ -32,6 +32,8 @@ BLOCK = 1 << 20
 STARTS = 32
 #: Parts to a bucket of contexts.
 PARTS_PER_BUCKET = 2
+#: Text bytes that are sorted at once, which takes some 300 bytes of memory for each.
+SORTED_BYTES = 1 << 19
 #: No UTF-8 text has this byte.
 END = b"\xff"
 
@@ -108,7 +110,7 @@ def earliest_of_equals(contexts: list[bytes], counts: np.ndarray, ranks: np.ndar
 
 
 def earliest_in_bucket(contexts: list[bytes], seeds: np.ndarray, counts: np.ndarray, ranks: np.ndarray, length: int,
-                       limit: int = MAX_SYMBOLS) -> np.ndarray:
+                       limit: int = SORTED_BYTES) -> np.ndarray:
     """``earliest_of_equals`` with a suffix array for as many seeds at a time as have ``limit`` bytes.
 
     A seed with more text than that is sorted in several passes, each over the
