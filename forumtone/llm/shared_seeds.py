@@ -106,9 +106,10 @@ def shared_seeds(dealt: DataFrame, parts: int, seeds_of: Callable[[pa.Table], np
     def answer(bucket: pa.Table) -> pa.Table:
         sent = [np.frombuffer(x, "<u4") for x in bucket["seeds"].to_pylist()]
         values = np.sort(np.concatenate(sent))
-        shared = np.unique(values[1:][values[1:] == values[:-1]])
+        shared = np.append(np.unique(values[1:][values[1:] == values[:-1]]), np.uint32(0xFFFFFFFF))
+        both = lambda x: np.unique(x[shared[np.searchsorted(shared[:-1], x)] == x])
         return pa.table({"_part": bucket["sender"], "bucket": bucket["bucket"],
-                         "seeds": pa.array([np.intersect1d(x, shared).tobytes() for x in sent], pa.binary())})
+                         "seeds": pa.array([both(x).tobytes() for x in sent], pa.binary())})
 
     sent = dealt.groupBy("_part").applyInArrow(send, "bucket long, sender long, seeds binary")
     return sent.groupBy("bucket").applyInArrow(answer, "_part long, bucket long, seeds binary")
