@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumtone.llm.columns import texts, with_columns
-from forumtone.llm.tokenizers_cache import CACHED_CHARS, PIECE, PieceCache, load
+from forumtone.llm.tokenizers_cache import CACHED_CHARS, PIECE, PieceCache, encode_pieces, load
 
 #: Entries of the broadcast table, and about how many documents it is chosen from.  The counts that
 #: ``count_tokens`` returns don't depend on either.
@@ -21,14 +21,13 @@ FREQUENT_PIECES, SAMPLED_DOCS = 30_000, 2_000
 
 def frequent_piece_lengths(docs: DataFrame, path: str, text: str = "text") -> dict[str, int]:
     """Token counts of the pieces that are most frequent in a random sample of documents."""
-    encode, cut = load(path)
-    if not cut:
+    if not load(path)[1]:
         return {}
     sample = docs.select(F.col(text).alias("t")).sample(min(1.0, SAMPLED_DOCS / max(1, docs.count())), seed=1)
     pieces = sample.select(F.explode(F.regexp_extract_all("t", F.lit(PIECE), F.lit(0))).alias("piece"))
     top = pieces.where(F.length("piece") <= CACHED_CHARS).groupBy("piece").count().orderBy(F.desc("count"), "piece")
     found = [row["piece"] for row in top.limit(FREQUENT_PIECES).collect()]
-    return dict(zip(found, map(len, encode(found)))) if found else {}
+    return dict(zip(found, map(len, encode_pieces(path, found)))) if found else {}
 
 
 def count_tokens(docs: DataFrame, path: str, text: str = "text") -> DataFrame:

@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
-
 #: The characters that Unicode calls white space, as the tokenizers' patterns do.
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 PIECE = f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
 PIECES = re.compile(PIECE)
 
 #: Pieces that a worker remembers beside those it was given.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 600_000
+#: These marks stand in a token of their own when they follow a letter.
+MARKS = frozenset(".,;:!?")
 #: Longer pieces are encoded each time.
 CACHED_CHARS = 64
 
@@ -32,13 +34,17 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 @lru_cache(maxsize=4)
-def load(path: str) -> tuple[Callable[[list[str]], list[list[int]]], bool]:
-    """A function that encodes texts, and whether texts may be cut into pieces for it."""
+def load(path: str) -> tuple[Callable[[list[str]], list[list[int]]], str | None]:
+    """A function that encodes texts, and a special token if texts may be cut into pieces for it.
+
+    Such a token ends whatever stands before it, so that many pieces can be
+    encoded as one text.
+    """
     if path.endswith(".model"):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        return lambda texts: model.encode(texts, num_threads=1), False
+        return lambda texts: model.encode(texts, num_threads=1), None
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     import json
 
@@ -53,24 +59,45 @@ def load(path: str) -> tuple[Callable[[list[str]], list[list[int]]], bool]:
     cut = (before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True)
            and not spec.get("normalizer")
            and not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"]))
-    return lambda texts: [x.ids for x in model.encode_batch_fast(texts, add_special_tokens=False)], cut
+    special = [t["content"] for t in spec["added_tokens"] if t["special"]]
+    return lambda texts: [x.ids for x in model.encode_batch_fast(texts, add_special_tokens=False)], special[0] if cut and special else None
+
+
+def encode_pieces(path: str, pieces: list[str]) -> list[list[int]]:
+    """The ids of each piece, encoded together; pieces that hold the special token are encoded alone."""
+    encode, between = load(path)
+    plain = [p for p in pieces if between not in p] if between else []
+    if len(plain) < len(pieces) or not pieces:
+        return encode(pieces)
+    ids = encode([between.join(["", *pieces, ""])])[0]
+    ends = [i for i, x in enumerate(ids) if x == ids[0]]
+    return [ids[a + 1:b] for a, b in zip(ends, ends[1:])]
 
 
 class PieceCache:
-    """What ``value`` makes of each piece's ids, from a table of frequent pieces or from pieces met before."""
+    """What ``value`` makes of each piece's ids, from a table of frequent pieces or from pieces met before.
+
+    The values of neighbouring pieces can be added.
+    """
 
     def __init__(self, path: str, value: Callable[[list[int]], object], frequent: dict | None = None):
+        self.path, self.value = path, value
         self.encode, self.cut = load(path)
-        self.value, self.frequent = value, frequent or {}
+        self.frequent = {**({m: value(encode_pieces(path, [m])[0]) for m in MARKS} if self.cut else {}), **(frequent or {})}
         self.known = dict(self.frequent)
 
-    def _learn(self, pieces: list[str]) -> dict:
-        new = list({p for p in pieces if p not in self.known})
-        found = {p: self.value(ids) for p, ids in zip(new, self.encode(new))}
-        if len(self.known) + len(new) > len(self.frequent) + CACHED_PIECES:
+    def _learn(self, pieces: set[str]) -> dict:
+        """The values of unknown pieces.  A mark behind a letter is split off, as most words are known without it."""
+        stems = {p: p[:-1] if p[-1] in MARKS and p[-2:-1].isalpha() else p for p in pieces}
+        new = [s for s in set(stems.values()) if s not in self.known]
+        values = dict(zip(new, map(self.value, encode_pieces(self.path, new))))
+        for piece, stem in stems.items():
+            if piece is not stem:
+                values[piece] = (values[stem] if stem in values else self.known[stem]) + self.frequent[piece[-1]]
+        if len(self.known) + len(values) > len(self.frequent) + CACHED_PIECES:
             self.known = dict(self.frequent)
-        self.known.update((p, v) for p, v in found.items() if len(p) <= CACHED_CHARS)
-        return found
+        self.known.update((p, v) for p, v in values.items() if len(p) <= CACHED_CHARS)
+        return values
 
     def values(self, text: str) -> list:
         """The values of a text's pieces, in order."""
@@ -79,12 +106,16 @@ class PieceCache:
         pieces = PIECES.findall(text)
         found = list(map(self.known.get, pieces))
         if None in found:
-            old = self.known
-            new = self._learn(pieces)
-            found = [v if v is not None else new[p] if p in new else old[p] for p, v in zip(pieces, found)]
+            missing = [i for i, v in enumerate(found) if v is None]
+            new = self._learn({pieces[i] for i in missing})
+            for i in missing:
+                found[i] = new[pieces[i]]
         return found
 
 
 def packed(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit numbers."""
-    return np.array(ids, "<u4").tobytes()
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
