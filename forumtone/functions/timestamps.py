@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # The accepted creation-date forms, with groups for year, month, day, hour,
 # minute, second and fraction.
-DATE_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,9}))?)?$"
+DATE_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,9}))?)?\z"
 
 # The value stored for a row that has no creation date at all.
 MISSING_TIMESTAMP = "0001-01-01 00:00:00"

@@ -37,7 +37,7 @@ XML_OPTIONS = {
 SINGLE_ROW_ELEMENT = r"^<row(\s[^<]*)?(/>|>[^<]*</row>)$"
 
 # An integer attribute: optional sign and ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 POST_ATTRIBUTES = [
     "Id", "PostTypeId", "ParentId", "CreationDate", "Score", "ViewCount", "Title", "Body",

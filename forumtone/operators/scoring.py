@@ -6,8 +6,9 @@ lookups inside the task.  Tokens are computed once, in their own projection,
 and reused by every count.
 
 When a lexicon is too large to ship to tasks, ``polarity_counts`` explodes
-the tokens, joins them with the lexicon table and sums per text, which needs
-a row id and two shuffles but gives the same counts.
+the tokens of each distinct text, joins them with the lexicon table, sums per
+text and joins the counts back.  A count depends on the text alone, so no row
+id is needed, and adaptive execution splits a text that very many rows share.
 """
 
 from __future__ import annotations
@@ -27,31 +28,29 @@ def with_tokens(df: DataFrame, text: str, out: str = "tokens") -> DataFrame:
     return df.withColumn(out, tokenize(F.col(text)))
 
 
-def polarity_counts(df: DataFrame, lexicon: Lexicon, tokens: str = "tokens",
-                    row_id: str | None = None) -> DataFrame:
+def polarity_counts(df: DataFrame, lexicon: Lexicon, tokens: str = "tokens") -> DataFrame:
     """Add ``pos_score`` and ``neg_score``: list matches per text, repeats counted."""
     if lexicon.inline:
         return df.withColumns({
             "pos_score": N.count_in(tokens, lexicon.positive_sql),
             "neg_score": N.count_in(tokens, lexicon.negative_sql),
         })
-    if row_id is None:
-        raise ValueError("a lexicon above the inline limit needs a row_id column to regroup counts")
+    df = df.withColumn("__text", F.sha2(F.array_join(tokens, " "), 256))
     words = lexicon.table.select(
         F.col("word").alias("__word"), F.col("pos").cast("int").alias("__pos"), F.col("neg").cast("int").alias("__neg")
     )
     hits = (
-        df.select(row_id, F.explode(F.col(tokens)).alias("__word"))
+        df.select("__text", tokens).dropDuplicates(["__text"]).select("__text", F.explode(F.col(tokens)).alias("__word"))
         .join(words, "__word")
-        .groupBy(row_id)
+        .groupBy("__text")
         .agg(F.sum("__pos").cast("int").alias("__p"), F.sum("__neg").cast("int").alias("__n"))
     )
     zero = F.when(F.col(tokens).isNotNull(), F.lit(0))
     return (
-        df.join(hits, row_id, "left")
+        df.join(hits, "__text", "left")
         .withColumn("pos_score", F.coalesce(F.col("__p"), zero))
         .withColumn("neg_score", F.coalesce(F.col("__n"), zero))
-        .drop("__p", "__n")
+        .drop("__p", "__n", "__text")
     )
 
 
@@ -66,10 +65,10 @@ def sentiment_scores(df: DataFrame, tokens: str = "tokens") -> DataFrame:
     })
 
 
-def score_text(df: DataFrame, text: str, lexicon: Lexicon, row_id: str | None = None,
+def score_text(df: DataFrame, text: str, lexicon: Lexicon,
                keep_tokens: bool = False) -> DataFrame:
     """Tokenize ``text`` and add every score column."""
-    scored = sentiment_scores(polarity_counts(with_tokens(df, text), lexicon, row_id=row_id))
+    scored = sentiment_scores(polarity_counts(with_tokens(df, text), lexicon))
     return scored if keep_tokens else scored.drop("tokens")
 
 

@@ -92,7 +92,7 @@ def build_posts(parsed: DataFrame, lexicon: Lexicon, users: DataFrame, *,
     """Accepted parsed posts to the 21 stored columns (plus ``keep`` columns first)."""
     keep = keep or []
     posts = clean_posts(R.accepted(parsed))
-    scored = score_text(posts, "body", lexicon, row_id="origin" if "origin" in posts.columns else None)
+    scored = score_text(posts, "body", lexicon)
     enriched = enrich_posts(scored, users, **enrich_options)
     return enriched.select(*keep, *POST_COLUMNS)
 
@@ -102,7 +102,7 @@ def build_comments(parsed: DataFrame, lexicon: Lexicon, users: DataFrame, *,
     """Accepted parsed comments to the 14 stored columns (plus ``keep`` columns first)."""
     keep = keep or []
     comments = clean_comments(R.accepted(parsed))
-    scored = score_text(comments, "text", lexicon, row_id="origin" if "origin" in comments.columns else None)
+    scored = score_text(comments, "text", lexicon)
     enriched = enrich_comments(scored, users, **enrich_options)
     return enriched.select(*keep, *COMMENT_COLUMNS)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forumtone.sources.lexicon import MAX_INLINE_WORDS, NEGATIVE, POSITIVE
 
 # A list entry can equal a token only if it is made of these characters.
-TOKEN_ENTRY = r"^[a-z_]+$"
+TOKEN_ENTRY = r"^[a-z_]+\z"
 
 
 def lexicon_validation(word_lists: DataFrame) -> DataFrame:
@@ -92,7 +92,8 @@ def lexicon_word_counts(matches: DataFrame) -> DataFrame:
 def reject_counts(parsed_by_source: dict[str, DataFrame]) -> DataFrame:
     """Accepted and rejected values per source: (source, accepted, rejected).
 
-    Each input is a parse result with a ``reject_reason`` column.
+    Each input is a parse result with a ``reject_reason`` column.  A source
+    without values has a row of zeros.
     """
     parts = [
         df.select(F.lit(name).alias("source"), F.col("reject_reason").isNull().alias("__ok"))
@@ -101,10 +102,12 @@ def reject_counts(parsed_by_source: dict[str, DataFrame]) -> DataFrame:
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    return union.groupBy("source").agg(
+    counts = union.groupBy("source").agg(
         F.sum(F.col("__ok").cast("long")).alias("accepted"),
         F.sum((~F.col("__ok")).cast("long")).alias("rejected"),
     )
+    names = union.sparkSession.createDataFrame([(name,) for name in parsed_by_source], "source string")
+    return names.join(counts, "source", "left").fillna(0, ["accepted", "rejected"])
 
 
 def reject_reasons(rejects_by_source: dict[str, DataFrame]) -> DataFrame:

@@ -159,7 +159,7 @@ def extreme_sentiment_tags(posts: DataFrame, n: int = 10, min_posts: int = 1) ->
     rounded = F.round(F.col("mean_score"), 6)
     top = means.orderBy(rounded.desc(), F.col("tag")).limit(n)
     bottom = means.orderBy(rounded.asc(), F.col("tag")).limit(n)
-    return top.unionByName(bottom).select("tag", "mean_score").distinct().orderBy(F.desc("mean_score"), "tag")
+    return top.unionByName(bottom).select("tag", "mean_score").dropDuplicates(["tag"]).orderBy(F.desc("mean_score"), "tag")
 
 
 def tag_sentiment_summary(posts: DataFrame) -> DataFrame:

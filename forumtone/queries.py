@@ -218,7 +218,7 @@ def lexicon_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored(wh: Warehouse) -> DataFrame:
-    return _sentiment_scores(_polarity_counts(_tokens(wh), wh.lexicon(), row_id="origin"))
+    return _sentiment_scores(_polarity_counts(_tokens(wh), wh.lexicon()))
 
 
 def polarity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

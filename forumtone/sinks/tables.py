@@ -72,6 +72,8 @@ def read_csv(spark: SparkSession, path: str, columns: list[tuple[str, T.DataType
     """Read an export written by ``write_csv`` with the declared schema."""
     schema = S.struct_of(columns, with_partition=True)
     df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    # stored texts are never NULL, so a text read as NULL is one that equals the NULL mark
+    df = df.fillna(CSV_NULL, [name for name, kind in columns if isinstance(kind, T.StringType)])
     names = S.names_of(columns) + ([S.PARTITION_COLUMN] if keep_dt else [])
     return df.select(*names)
 

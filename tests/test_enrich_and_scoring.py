@@ -101,7 +101,7 @@ def test_inline_and_join_scoring_agree(spark):
     joined = load_lexicon(_lists(spark), max_inline_words=0)
     assert inline.inline and not joined.inline
     a = {r.origin: tuple(r)[1:] for r in score_text(_texts(spark), "text", inline).drop("text").collect()}
-    b = {r.origin: tuple(r)[1:] for r in score_text(_texts(spark), "text", joined, row_id="origin")
+    b = {r.origin: tuple(r)[1:] for r in score_text(_texts(spark), "text", joined)
          .drop("text").collect()}
     assert a == b
     got = {k: (v[0], v[1], v[2], v[3], v[5]) for k, v in a.items()}
