@@ -80,8 +80,9 @@ class HammingIndex:
     pattern and the bits of it that its parent doesn't hold yet.
     """
 
-    def __init__(self, codes: np.ndarray):
-        self.codes = codes[np.argsort(gray_rank(codes), kind="stable")]
+    def __init__(self, codes: np.ndarray, exact: np.uint64):
+        """Codes that agree on the ``exact`` bits stand together, in Gray order."""
+        self.codes = codes[np.lexsort((gray_rank(codes), gray_rank(codes & exact)))]
         both, either = self.codes, self.codes
         shared = [(self.codes, np.full(len(codes), ~np.uint64(0)))]
         while len(both) > FANOUT:
@@ -132,7 +133,7 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
 
 def forest(codes: np.ndarray, distance: int, exact: np.uint64) -> tuple[np.ndarray, np.ndarray]:
     """Links (code, representative) that connect whatever codes within ``distance`` connect."""
-    index = HammingIndex(codes)
+    index = HammingIndex(codes, exact)
     codes, n = index.codes, len(index.codes)
     labels = np.arange(n)
     for step in (1, 2, 3):  # Gray neighbours first: dense groups join at once, and later searches leave them out
@@ -190,7 +191,9 @@ def link_fingerprints(codes: DataFrame, distance: int) -> DataFrame:
         a, b = forest(codes, distance, np.uint64(masks[group["t"][0].as_py()]))
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return dealt.groupBy("t", "bucket", "i", "j").applyInArrow(compare, "a long, b long")
+    # little data but much work: a number of tasks that grows with the groups, which adaptive execution leaves alone
+    tasks = len(masks) * (n // PACKED_GROUP + 1) // 4 + 1
+    return dealt.repartition(tasks, "t", "bucket", "i", "j").groupBy("t", "bucket", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4, doc_id: str = "doc_id",
