@@ -86,8 +86,20 @@ class Vocabulary(NamedTuple):
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
+    """The words above the lowest count that leaves ``TABLE`` words at most.
+
+    Counts are binned by their logarithm first, so that the driver receives the
+    table alone and not the candidates of every task.
+    """
     tokens, distinct = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(TABLE).collect()
+    size = F.floor(8 * F.log2("n"))
+    least, words = 1 << 31, 0
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        words += row["count"]
+        if words > TABLE:
+            break
+        least = row["size"]
+    top = sorted(counts.where(size >= least).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
     return Vocabulary({bytes(r["word"]): i for i, r in enumerate(top)}, np.array([r["n"] for r in top], np.int64), tokens or 0, distinct)
 
 
