@@ -10,7 +10,15 @@ no shuffle is added where the data is big.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# Stored bytes that a task of a micro-batch gets.
+TASK_BYTES = 128 << 20
+
+
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog of files one micro-batch takes: a task's share for every core."""
+    return TASK_BYTES * spark.sparkContext.defaultParallelism
 
 
 def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Turn XML row records into typed post, comment and user columns.
 
-Each value must be one well-formed ``<row .../>`` element.  Spark's
+Each value must be one well-formed XML element, usually ``<row .../>``.  Spark's
 ``from_xml`` decodes the attributes (entities included) in permissive mode and
 reports values it cannot parse in a corrupt-record column; attribute values
 are read as text and converted here, so that a bad number or date can be told
@@ -32,9 +32,12 @@ XML_OPTIONS = {
     "attributePrefix": "_",
 }
 
-# A single element: ``<row`` then attributes, closed by ``/>`` or by an
-# empty ``</row>``; nothing may follow it.
-SINGLE_ROW_ELEMENT = r"^<row(\s[^<]*)?(/>|>[^<]*</row>)$"
+ATTRIBUTE = r"""\s+[^\s<>/="']++\s*=\s*(?:"[^"<]*+"|'[^'<]*+')"""
+
+# One element from its start tag to its end; nothing may follow it.  Whether
+# it is well-formed inside is for the XML parser to say.
+SINGLE_ELEMENT = (r"""^<([^\s<>/="'!?]++)(?:""" + ATTRIBUTE
+                  + r""")*+\s*(?:/>|>[^<]*+(?:<(?!/\1[\s>])[^<]*+)*+</\1\s*>)\z""")
 
 # An integer attribute: optional sign and ASCII digits.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
@@ -58,6 +61,19 @@ def _schema(attributes: list[str]) -> T.StructType:
     return T.StructType(fields)
 
 
+def _without_other_cases(value: Column, names: list[str]) -> Column:
+    """``value`` without attributes that differ from one of ``names`` in case only.
+
+    XML names are case-sensitive, but ``from_xml`` matches them to columns by
+    the session's rule, which usually isn't.
+    """
+    known = "|".join(names)
+    other_case = rf"\s+(?!(?:{known})[\s=])(?i:{known})[\s=]"
+    kept = rf"(?!{other_case}){ATTRIBUTE}"
+    found = value.rlike(rf"^<[^\s<>/]++(?:{kept})*+{other_case}")
+    return F.when(found, F.regexp_replace(value, f"({kept})|{ATTRIBUTE}", "$1")).otherwise(value)
+
+
 def parse_xml(df: DataFrame, attributes: list[str], value: str = "value") -> DataFrame:
     """Add one STRING column per attribute (``a_<name>``) and ``xml_ok``.
 
@@ -69,11 +85,12 @@ def parse_xml(df: DataFrame, attributes: list[str], value: str = "value") -> Dat
     """
     case_sensitive = df.sparkSession.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
     extra = ["ParentID"] if case_sensitive and "ParentId" in attributes else []
-    parsed = F.from_xml(F.col(value), _schema(attributes + extra), XML_OPTIONS)
+    names = attributes + ["ParentID"] if "ParentId" in attributes else attributes
+    parsed = F.from_xml(_without_other_cases(F.col(value), names), _schema(attributes + extra), XML_OPTIONS)
     keep = [c for c in df.columns]
     exploded = df.select(*keep, F.inline(F.array(parsed)))
     trimmed = F.trim(F.col(value), F.lit(" \t\r\n"))
-    ok = F.col(CORRUPT).isNull() & F.coalesce(trimmed.rlike(SINGLE_ROW_ELEMENT), F.lit(False))
+    ok = F.col(CORRUPT).isNull() & F.coalesce(trimmed.rlike(SINGLE_ELEMENT), F.lit(False))
 
     def field(a: str) -> Column:
         if a == "ParentId" and extra:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumtone.plans.reports import NEGATIVE_LABELS, POSITIVE_LABELS
+from forumtone.sources.dumps import origin_of
 from forumtone.sources.lexicon import MAX_INLINE_WORDS, NEGATIVE, POSITIVE
 
 # A list entry can equal a token only if it is made of these characters.
@@ -110,6 +112,42 @@ def reject_counts(parsed_by_source: dict[str, DataFrame]) -> DataFrame:
     return names.join(counts, "source", "left").fillna(0, ["accepted", "rejected"])
 
 
+def first_rejects(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per dump file: accepted and rejected data lines, and the origin of the first rejected one.
+
+    ``parsed`` is the parse result of the data lines in ``lines``, with their
+    file_name and line_no.  Files without data lines have zeros.
+    """
+    ok = F.col("reject_reason").isNull()
+    files = lines.select("file_name").distinct().select("file_name", F.lit(None).cast("bigint").alias("line_no"),
+                                                        F.lit(None).cast("boolean").alias("ok"))
+    per_file = parsed.select("file_name", "line_no", ok.alias("ok")).unionByName(files).groupBy("file_name").agg(
+        F.count_if("ok").alias("accepted"), F.count_if(~F.col("ok")).alias("rejected"),
+        F.min(F.when(~F.col("ok"), F.col("line_no"))).alias("first"))
+    origin = F.when(F.col("first").isNotNull(), origin_of(F.col("file_name"), F.col("first")))
+    return per_file.select("file_name", "accepted", "rejected", origin.alias("first_rejected"))
+
+
+def lexicon_candidates(texts: DataFrame, lists: DataFrame) -> DataFrame:
+    """Words on neither list, with how many texts hold them and which way those lean.
+
+    ``texts`` has a row per text with ``tokens`` and ``sentiment_label``.  Per
+    word: ``texts``, ``positive_texts``, ``negative_texts`` and ``lean``, its
+    share of the positive texts over its share of the negative ones, each
+    count raised by one: above 1 the word keeps positive company.
+    """
+    label = F.col("sentiment_label")
+    marked = texts.select("tokens", label.isin(POSITIVE_LABELS).alias("pos"), label.isin(NEGATIVE_LABELS).alias("neg"))
+    words = marked.select(F.explode(F.array_distinct("tokens")).alias("word"), "pos", "neg").groupBy("word").agg(
+        F.count(F.lit(1)).alias("texts"), F.count_if("pos").alias("positive_texts"), F.count_if("neg").alias("negative_texts"))
+    totals = marked.agg(F.count_if("pos").alias("p"), F.count_if("neg").alias("n"))
+    share = lambda count, total: (F.col(count) + 1) / (F.col(total) + 1)
+    listed = lists.select(F.col("entry").alias("word")).distinct()
+    return words.join(listed, "word", "left_anti").join(F.broadcast(totals)).select(
+        "word", "texts", "positive_texts", "negative_texts",
+        (share("positive_texts", "p") / share("negative_texts", "n")).alias("lean"))
+
+
 def reject_reasons(rejects_by_source: dict[str, DataFrame]) -> DataFrame:
     """Quarantined values per (source, reason), to see what breaks most often."""
     parts = [df.select(F.lit(name).alias("source"), "reason") for name, df in rejects_by_source.items()]

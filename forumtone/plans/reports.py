@@ -163,23 +163,25 @@ def extreme_sentiment_tags(posts: DataFrame, n: int = 10, min_posts: int = 1) ->
 
 
 def tag_sentiment_summary(posts: DataFrame) -> DataFrame:
-    """Every tag: distinct posts, mean score, positive and negative posts."""
-    label = F.col("sentiment_label")
-    per_post = (
-        post_tags(posts, "postId", "sentiment_label")
-        .groupBy("tag", "postId")
-        .agg(
-            F.max(label.isin(POSITIVE_LABELS).cast("int")).alias("is_pos"),
-            F.max(label.isin(NEGATIVE_LABELS).cast("int")).alias("is_neg"),
-        )
+    """Every tag: distinct posts, mean score, positive and negative posts.
+
+    The mean is over distinct (post, score) pairs, as in ``tag_mean_scores``.
+    """
+    label, score = F.col("sentiment_label"), F.col("avg_score").cast("double")
+    marks = [F.max("is_pos").alias("is_pos"), F.max("is_neg").alias("is_neg")]
+    per_score = (
+        post_tags(posts, "postId", "avg_score", "sentiment_label")
+        .select("tag", "postId", "avg_score", label.isin(POSITIVE_LABELS).cast("int").alias("is_pos"),
+                label.isin(NEGATIVE_LABELS).cast("int").alias("is_neg"))
+        .groupBy("tag", "postId", "avg_score").agg(*marks)
     )
-    counts = per_post.groupBy("tag").agg(
+    per_post = per_score.groupBy("tag", "postId").agg(F.sum(score).alias("score"), F.count("avg_score").alias("scores"), *marks)
+    return per_post.groupBy("tag").agg(
         F.count(F.lit(1)).alias("posts"),
+        F.try_divide(F.sum("score"), F.sum("scores")).alias("mean_score"),
         F.sum("is_pos").cast("long").alias("positive"),
         F.sum("is_neg").cast("long").alias("negative"),
     )
-    means = tag_mean_scores(posts).select("tag", "mean_score")
-    return counts.join(means, "tag", "left").select("tag", "posts", "mean_score", "positive", "negative")
 
 
 # ----------------------------------------------------------------- people and places

@@ -21,6 +21,7 @@ from forumtone.functions.timestamps import DEFAULT_STAMP_PATTERN, batch_stamp, e
 from forumtone.operators import records as R
 from forumtone.operators.enrich import enrich_comments as _enrich_comments
 from forumtone.operators.enrich import enrich_posts as _enrich_posts
+from forumtone.operators.partitioning import spread_small_input
 from forumtone.operators.scoring import lexicon_match as _lexicon_match
 from forumtone.operators.scoring import polarity_counts as _polarity_counts
 from forumtone.operators.scoring import sentiment_scores as _sentiment_scores
@@ -149,6 +150,16 @@ def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
+def backfill_rejects_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a strict backfill would fail on: the first rejected line of each dump file.  Writes nothing."""
+    wh = _wh(spark, tables_dir)
+    posts, comments = spread_small_input(wh.post_lines()), spread_small_input(wh.comment_lines())
+    found = [("post_lines", Q.first_rejects(posts, B.parse_post_records(D.dump_rows(posts, S.POST_KEY)))),
+             ("comment_lines", Q.first_rejects(comments, B.parse_comment_records(D.dump_rows(comments, S.COMMENT_KEY))))]
+    first, second = [files.select(F.lit(name).alias("source"), "*") for name, files in found]
+    return first.unionByName(second).orderBy(F.desc("source"), "file_name")
+
+
 # ----------------------------------------------------------------- text
 
 def clean_body(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,6 +258,12 @@ def lexicon_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.lexicon_validation(_wh(spark, tables_dir).word_lists())
 
 
+def lexicon_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words missing from both lists, with the sentiment of the texts that hold them."""
+    wh = _wh(spark, tables_dir)
+    return Q.lexicon_candidates(_scored(wh), wh.word_lists())
+
+
 # ----------------------------------------------------------------- enrichment
 
 def enrich_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

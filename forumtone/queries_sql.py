@@ -281,6 +281,21 @@ REJECT_COUNTS_SQL = f"""
     SELECT 'forum.comments', count(*) FILTER (WHERE accepted), count(*) FILTER (WHERE NOT accepted)
     FROM ({_comments_parsed(f"({_messages('forum.comments')})")})"""
 
+def _first_rejects(source: str, parsed: str) -> str:
+    return f"""
+    SELECT '{source}' AS source, f.file_name, count(*) FILTER (WHERE p.accepted) AS accepted,
+           count(*) FILTER (WHERE NOT p.accepted) AS rejected,
+           f.file_name || ':' || min(CAST(split_part(p.origin, ':', -1) AS BIGINT)) FILTER (WHERE NOT p.accepted) AS first_rejected
+    FROM (SELECT DISTINCT file_name FROM {source}) f
+    LEFT JOIN ({parsed}) p ON regexp_replace(p.origin, ':[0-9]+$', '') = f.file_name
+    GROUP BY f.file_name"""
+
+
+BACKFILL_REJECTS_STRICT_SQL = f"""
+    {_first_rejects('post_lines', _posts_parsed(f'({DUMP_POST_ROWS})'))}
+    UNION ALL
+    {_first_rejects('comment_lines', _comments_parsed(f'({DUMP_COMMENT_ROWS})'))}"""
+
 CLEAN_BODY_SQL = f"""
     SELECT origin, postId, {clean_body_sql('body')} AS body
     FROM ({_posts_parsed(f'({DUMP_POST_ROWS})')}) WHERE accepted"""
@@ -339,6 +354,17 @@ LEXICON_WORD_COUNTS_SQL = f"""
     UNION ALL
     SELECT 'negative', token, count(*), count(DISTINCT origin) FROM m WHERE neg = 1 GROUP BY token"""
 
+LEXICON_CANDIDATES_SQL = f"""
+    WITH t AS (SELECT tokens, sentiment_label LIKE '%POSITIVE' AS pos, sentiment_label LIKE '%NEGATIVE' AS neg
+               FROM ({TOKENIZE_SQL}) JOIN ({SENTIMENT_LABELS_SQL}) USING (origin, rowKey)),
+         w AS (SELECT unnest(list_distinct(tokens)) AS word, pos, neg FROM t),
+         n AS (SELECT count(*) FILTER (WHERE pos) AS p, count(*) FILTER (WHERE neg) AS n FROM t)
+    SELECT word, count(*) AS texts, count(*) FILTER (WHERE pos) AS positive_texts,
+           count(*) FILTER (WHERE neg) AS negative_texts,
+           ((count(*) FILTER (WHERE pos) + 1) / (any_value(n.p) + 1))
+           / ((count(*) FILTER (WHERE neg) + 1) / (any_value(n.n) + 1)) AS lean
+    FROM w, n WHERE word NOT IN (SELECT entry FROM word_lists WHERE entry IS NOT NULL) GROUP BY word"""
+
 LEXICON_VALIDATION_SQL = """
     WITH w AS (SELECT *, min(line_no) OVER (PARTITION BY list_name, entry) AS first_line FROM word_lists),
          other AS (SELECT DISTINCT entry, CASE WHEN list_name = 'positive' THEN 'negative' ELSE 'positive' END
@@ -488,6 +514,7 @@ ORACLE_SQL = {
     "parse_posts": PARSE_POSTS_SQL,
     "parse_comments": PARSE_COMMENTS_SQL,
     "reject_counts": REJECT_COUNTS_SQL,
+    "backfill_rejects_strict": BACKFILL_REJECTS_STRICT_SQL,
     "clean_body": CLEAN_BODY_SQL,
     "clean_titles": CLEAN_TITLES_SQL,
     "clean_tags": CLEAN_TAGS_SQL,
@@ -499,6 +526,7 @@ ORACLE_SQL = {
     "sentiment_scores": SENTIMENT_SCORES_SQL,
     "sentiment_labels": SENTIMENT_LABELS_SQL,
     "lexicon_word_counts": LEXICON_WORD_COUNTS_SQL,
+    "lexicon_candidates": LEXICON_CANDIDATES_SQL,
     "lexicon_validation": LEXICON_VALIDATION_SQL,
     "enrich_posts": ENRICH_POSTS_SQL,
     "enrich_comments": ENRICH_COMMENTS_SQL,

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumtone.operators.partitioning import micro_batch_bytes
+
 POSTS_TOPIC = "forum.posts"
 COMMENTS_TOPIC = "forum.comments"
 
@@ -29,12 +31,14 @@ LOG_SCHEMA = (
 DECODED_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
-def read_message_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Follow a folder (or glob) of Parquet log files as a stream, from the start."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+def read_message_log(spark: SparkSession, path: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Follow a folder (or glob) of Parquet log files as a stream, from the start.
+
+    A backlog is read in micro-batches of up to ``max_bytes_per_trigger`` (by
+    default what the cluster's cores take at once), or of one larger file.
+    """
+    bound = max_bytes_per_trigger or micro_batch_bytes(spark)
+    return spark.readStream.schema(LOG_SCHEMA).option("maxBytesPerTrigger", str(bound)).parquet(path)
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str],

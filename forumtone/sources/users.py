@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumtone import schemas as S
-from forumtone.operators.records import accepted, parse_users
+from forumtone.operators.records import INTEGER_TEXT, accepted, parse_users
 from forumtone.sources.dumps import record_lines
 
 
@@ -50,7 +50,7 @@ def read_users_xml(spark: SparkSession, path: str) -> DataFrame:
         .schema(schema)
         .xml(path)
     )
-    return raw.where(F.col("_Id").isNull() | F.col("_Id").rlike(r"^[+-]?[0-9]+$")).select(
+    return raw.where(F.col("_Id").isNull() | F.col("_Id").rlike(INTEGER_TEXT)).select(
         F.col("_Id").try_cast("bigint").alias("id"),
         F.col("_DisplayName").alias("name"),
         F.col("_Location").alias("location"),

@@ -24,7 +24,7 @@ from forumtone import schemas as S
 from forumtone.functions.timestamps import DAILY_PATTERN
 from forumtone.operators import records as R
 from forumtone.operators.enrich import BROADCAST_ROWS, dimension_size
-from forumtone.operators.partitioning import spread_small_input
+from forumtone.operators.partitioning import micro_batch_bytes, spread_small_input
 from forumtone.plans.batch import (
     build_comments, build_posts, parse_comment_records, parse_post_records, message_records,
 )
@@ -143,16 +143,16 @@ def start_comments_stream(records: DataFrame, users: DataFrame, lexicon: Lexicon
 
 # ----------------------------------------------------------------- dump folders
 
-def watch_dump_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def watch_dump_folder(spark: SparkSession, folder: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """New dump files landing in ``folder`` as a stream of lines.
 
     Lines are split at LF.  The splittable text scan cannot number lines, so
     ``line_no`` is NULL and rejects are named by file and a hash of the line.
+    A micro-batch takes up to ``max_bytes_per_trigger`` (by default what the
+    cluster's cores take at once), or one larger file.
     """
-    reader = spark.readStream.option("lineSep", "\n")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(folder).select(
+    bound = max_bytes_per_trigger or micro_batch_bytes(spark)
+    return spark.readStream.option("lineSep", "\n").option("maxBytesPerTrigger", str(bound)).text(folder).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("line"),
@@ -168,9 +168,9 @@ def _file_records(lines: DataFrame, key: str) -> DataFrame:
 def start_post_files_stream(spark: SparkSession, folder: str, users: DataFrame, lexicon: Lexicon,
                             outputs: StreamOutputs, *, pattern: str = DAILY_PATTERN,
                             trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
-                            max_files_per_trigger: int | None = 1) -> tuple[StreamingQuery, StreamingQuery]:
+                            max_bytes_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Process each posts dump file arriving in ``folder`` once into the posts table."""
-    lines = watch_dump_folder(spark, folder, max_files_per_trigger)
+    lines = watch_dump_folder(spark, folder, max_bytes_per_trigger)
     _check_lexicon(lines, lexicon)
     parsed = parse_post_records(_file_records(lines, S.POST_KEY))
     posts = build_posts(parsed, lexicon, users, users_size=_users_size(users))
@@ -183,9 +183,9 @@ def start_post_files_stream(spark: SparkSession, folder: str, users: DataFrame,
 def start_comment_files_stream(spark: SparkSession, folder: str, users: DataFrame, lexicon: Lexicon,
                                outputs: StreamOutputs, *, pattern: str = DAILY_PATTERN,
                                trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
-                               max_files_per_trigger: int | None = 1) -> tuple[StreamingQuery, StreamingQuery]:
+                               max_bytes_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Process each comments dump file arriving in ``folder`` once into the comments table."""
-    lines = watch_dump_folder(spark, folder, max_files_per_trigger)
+    lines = watch_dump_folder(spark, folder, max_bytes_per_trigger)
     _check_lexicon(lines, lexicon)
     parsed = parse_comment_records(_file_records(lines, S.COMMENT_KEY))
     comments = build_comments(parsed, lexicon, users, users_size=_users_size(users))

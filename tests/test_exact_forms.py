@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forumtone.functions.timestamps import event_timestamp
-from forumtone.operators.records import parse_comments, parse_users
+from forumtone.operators.records import parse_comments, parse_posts, parse_users, parse_xml
 from forumtone.operators.scoring import score_text
-from forumtone.plans.quality import lexicon_validation, reject_counts
+from forumtone.plans.quality import first_rejects, lexicon_candidates, lexicon_validation, reject_counts
 from forumtone.sinks.tables import read_csv, write_csv
 from forumtone.sources.lexicon import load_lexicon
+from forumtone.streaming.app import kafka_servers
 
 
 @pytest.mark.parametrize("row, reason", [
@@ -56,3 +57,59 @@ def test_large_lists_score_each_text_by_itself(spark):
     inline = {r["i"]: (r["pos_score"], r["neg_score"]) for r in score_text(rows, "text", load_lexicon(lists)).collect()}
     assert found == inline
     assert [found[i] for i in range(4)] == [(2, 0), (0, 0), (0, 1), (2, 0)]
+
+
+NOT_ONE = "not one well-formed XML row element"
+
+
+@pytest.mark.parametrize("row, number, reason", [
+    ('<row id="9"/>', None, None),
+    ('<row Id="5" id="6"/>', 5, None),
+    ('<row ID = "6" Id="5"/>', 5, None),
+    ('<row Note=" id=" Id="5"/>', 5, None),
+    ("<row Note=' id=\"7\" ' iD='6'/>", None, None),
+    ('<row Id="5"></row >', 5, None),
+    ('<row Id="5"><b id="6">x</b></row>', 5, None),
+    ('<row Id="5"><!-- note --></row>', 5, None),
+    ('<comment Id="5"/>', 5, None),
+    ('<row Id="5"/><row Id="6"/>', None, NOT_ONE),
+    ('<row Id="5"></row><row Id="6"></row>', None, NOT_ONE),
+    ('<row Id="5"/> x', None, NOT_ONE),
+    ('<row Id="5"><b></row>', None, NOT_ONE),
+    ('<row Id="5">', None, NOT_ONE),
+    ('<row Id="5" Id="6"/>', None, NOT_ONE),
+    ("", None, NOT_ONE),
+])
+def test_elements_and_attribute_names(spark, row, number, reason):
+    rows = spark.createDataFrame([(row,)], "value string")
+    for parsed, name, absent in ((parse_posts(rows), "postId", -1), (parse_comments(rows), "commentId", -1), (parse_users(rows), "Id", None)):
+        found = parsed.select("reject_reason", name).first()
+        assert found[0] == reason
+        if reason is None:
+            assert found[1] == (absent if number is None else number)
+
+
+def test_a_date_under_another_name_is_absent(spark):
+    rows = spark.createDataFrame([('<row creationdate="2019-04-01"/>',)], "value string")
+    assert parse_xml(rows, ["CreationDate"]).first()["a_CreationDate"] is None
+
+
+def test_first_rejected_line_of_each_file(spark):
+    lines = spark.createDataFrame([("a", 2, None), ("a", 10, "bad"), ("a", 9, "bad"), ("b", 1, None)],
+                                  "file_name string, line_no long, reject_reason string")
+    files = lines.select("file_name").union(spark.createDataFrame([("c",)], "file_name string"))
+    assert sorted(map(tuple, first_rejects(files, lines).collect())) == [("a", 1, 2, "a:9"), ("b", 1, 0, None), ("c", 0, 0, None)]
+
+
+def test_words_that_lean_to_one_side(spark):
+    texts = spark.createDataFrame([(["good", "sun", "sun"], "POSITIVE"), (["sun"], "VERY_POSITIVE"), (["rain"], "NEGATIVE"),
+                                   (["rain"], "NEUTRAL"), ([], "NOT_UNDERSTOOD")], "tokens array<string>, sentiment_label string")
+    lists = spark.createDataFrame([("positive", "good")], "list_name string, entry string")
+    found = {r["word"]: tuple(r)[1:] for r in lexicon_candidates(texts, lists).collect()}
+    assert found == {"sun": (2, 2, 0, 2.0), "rain": (2, 0, 1, pytest.approx(1 / 3))}
+
+
+def test_kafka_hosts_get_a_port():
+    assert kafka_servers("broker") == "broker:9092"
+    assert kafka_servers("a,b:9093") == "a:9092,b:9093"
+    assert kafka_servers("./log") is None

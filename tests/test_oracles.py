@@ -25,6 +25,7 @@ SPARK_QUERY = {
     "parse_posts": Q.parse_posts,
     "parse_comments": Q.parse_comments,
     "reject_counts": Q.reject_counts,
+    "backfill_rejects_strict": Q.backfill_rejects_strict,
     "clean_body": Q.clean_body,
     "clean_titles": Q.clean_titles,
     "clean_tags": Q.clean_tags,
@@ -36,6 +37,7 @@ SPARK_QUERY = {
     "sentiment_scores": Q.sentiment_scores,
     "sentiment_labels": Q.sentiment_labels,
     "lexicon_word_counts": Q.lexicon_word_counts,
+    "lexicon_candidates": Q.lexicon_candidates,
     "lexicon_validation": Q.lexicon_validation,
     "enrich_posts": Q.enrich_posts,
     "enrich_comments": Q.enrich_comments,

@@ -99,7 +99,7 @@ def test_stream_equals_batch_across_restarts(spark, scratch_dir):
     out = StreamOutputs(*(os.path.join(scratch_dir, n) for n in ("posts", "ck", "rejects", "rck")))
     for batch_no, values in enumerate(MESSAGES):
         _write_log_file(log, batch_no, values)
-        queries = start_posts_stream(read_message_log(spark, log, max_files_per_trigger=1), users, lexicon, out,
+        queries = start_posts_stream(read_message_log(spark, log, max_bytes_per_trigger=1), users, lexicon, out,
                                      available_now=True)
         run_until_caught_up(list(queries))
     # A restart with nothing new adds nothing.
