@@ -6,9 +6,8 @@ symbol for such words, times its own frequency among them.
 
 Training runs in rounds.  In each, every task starts from the common weights,
 learns from its share of the documents and returns its weights, and their mean,
-weighted by the tokens read, starts the next round.  A fixed share of the
-documents is learned from, so that training grows with the corpus; corpora
-below ``LEAST_TOKENS`` learn from all documents, several times if need be.
+weighted by the tokens read, starts the next round.  Every document is learned
+from once, in one of the rounds.
 
 The counts of ``TABLE`` frequent words are broadcast.  Rarer words of a document
 meet their counts in a join.
@@ -34,10 +33,8 @@ from forumtone.llm.gru import GatedModel, Trainer
 SYMBOLS = 1024
 #: Words whose counts are broadcast.
 TABLE = 50_000
-#: Part of the training documents that the recurrent model learns from, and rounds of learning.
-LEARNED_SHARE, ROUNDS = 0.05, 3
-#: Tokens that the recurrent model reads at least, if need be by reading documents again.
-LEAST_TOKENS = 1_000_000
+#: Rounds of learning, each over its share of all training documents.
+ROUNDS = 3
 #: Texts that are learned side by side, and tokens learned or scored together.
 STREAMS, BUFFER = 32, 1 << 20
 #: Stands behind each document's words.
@@ -108,13 +105,10 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> dict[s
     spark, symbols = docs.sparkSession, vocabulary.symbols
     known = vocabulary.counts[:symbols]
     weights = GatedModel.from_counts(np.append(known, vocabulary.tokens - known.sum())).w
-    share = min(1.0, max(LEARNED_SHARE, LEAST_TOKENS / max(1, vocabulary.tokens)))
-    again = min(5, -(-LEAST_TOKENS // max(1, int(share * vocabulary.tokens))))
     words = spark.sparkContext.broadcast(vocabulary)
-    mixed = F.pmod(F.xxhash64(text, F.lit("round")), F.lit(1_000_000))
+    mixed = F.pmod(F.xxhash64(text, F.lit("round")), F.lit(ROUNDS))
     for number in range(ROUNDS):
         start = spark.sparkContext.broadcast(weights)
-        low, high = (int(1e6 * share * (number + i) / ROUNDS) for i in (0, 1))
 
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             trainer = Trainer(GatedModel({k: v.copy() for k, v in start.value.items()}))
@@ -122,8 +116,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> dict[s
 
             def flush() -> int:
                 text = np.minimum(np.concatenate(buffer), words.value.symbols)
-                for _ in range(again):
-                    trainer.learn_stream(text, min(STREAMS, len(text)))
+                trainer.learn_stream(text, min(STREAMS, len(text)))
                 return len(text)
 
             for batch in batches:
@@ -147,7 +140,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> dict[s
                              "read": pa.array([sum(group["read"].to_pylist())], pa.int64())})
 
         schema = "name string, total binary, read long"
-        learned = docs.where((mixed >= low) & (mixed < high)).select(text).mapInArrow(learn, schema)
+        learned = docs.where(mixed == number).select(text).mapInArrow(learn, schema)
         for row in learned.groupBy("name").applyInArrow(add, schema).collect():  # one row for each kind of weight
             mean = np.frombuffer(row["total"], np.float64) / row["read"]
             weights[row["name"]] = mean.reshape(weights[row["name"]].shape).astype(np.float32)

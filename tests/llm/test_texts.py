@@ -210,6 +210,14 @@ def test_language_model_beats_word_frequencies(spark):
     assert sum(last[i]["score"] for i in range(500, 600)) > sum(last[i]["base_score"] for i in range(500, 600)) + 500
 
 
+def test_every_training_document_is_learned_from(spark):
+    docs = table(spark, [" ".join(f"w{i}" for _ in range(1200)) for i in range(6)])
+    words = lm_scoring.vocabulary(lm_scoring.count_words(docs))._replace(tokens=10**9)  # as if they were few of many
+    start = lm_scoring.GatedModel.from_counts(np.append(words.counts, 10**9 - words.counts.sum())).w["input"]
+    changed = (lm_scoring.train(docs, words)["input"] != start).any(axis=1)
+    assert all(changed[words.ranks[b"w%d" % i]] for i in range(6))
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).where("false")
     benchmark = docs.select(F.lit("a").alias("item_id"), "text")
