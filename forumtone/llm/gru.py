@@ -2,7 +2,8 @@
 
 The model reads symbols: frequent words by rank, and one symbol for all other
 words.  Its output is factored: first the class of the next symbol, then the
-symbol within the class.  Classes are ranges of neighbouring ranks.
+symbol within the class.  Classes are ranges of neighbouring ranks, about as
+many as each has symbols.
 
 Before any training the output equals the words' frequencies, so training
 starts from the unigram model.
@@ -10,9 +11,10 @@ starts from the unigram model.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
-CLASS_SIZE = 32
 #: Steps between truncations of backpropagation, and between output computations when scoring.
 TRAIN_STEPS, SCORE_STEPS = 16, 32
 #: Rows of output computed at once, so that they stay in the processor's cache.
@@ -39,23 +41,24 @@ class GatedModel:
 
     def __init__(self, weights: dict[str, np.ndarray]):
         self.w = weights
-        self.hidden = weights["state"].shape[0]
+        self.hidden, self.class_size = weights["state"].shape[0], weights["word"].shape[1]
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, hidden: int = 16, seed: int = 7) -> GatedModel:
         """A model for symbols with these counts; the last symbol stands for all other words."""
         draw = np.random.default_rng(seed)
-        classes = -(-len(counts) // CLASS_SIZE)
-        padded = np.zeros(classes * CLASS_SIZE)
+        size = math.isqrt(len(counts) - 1) + 1
+        classes = -(-len(counts) // size)
+        padded = np.zeros(classes * size)
         padded[:len(counts)] = counts + 0.5
-        mass = padded.reshape(classes, CLASS_SIZE)
+        mass = padded.reshape(classes, size)
         with np.errstate(divide="ignore"):
             within = np.maximum(np.log(mass / mass.sum(axis=1, keepdims=True)), -1e9)
         normal = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
         return cls({
             "input": normal(len(counts), 3 * hidden), "state": normal(hidden, 3 * hidden),
             "class": np.zeros((classes, hidden), np.float32), "class_bias": np.log(mass.sum(axis=1) / mass.sum()).astype(np.float32),
-            "word": np.zeros((classes, CLASS_SIZE, hidden), np.float32), "word_bias": within.astype(np.float32)})
+            "word": np.zeros((classes, size, hidden), np.float32), "word_bias": within.astype(np.float32)})
 
     def step(self, h: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The state after reading one symbol in each row, and what backpropagation needs."""
@@ -77,19 +80,19 @@ class GatedModel:
 
     def _by_class(self, targets: np.ndarray):
         """For each class among the targets: its number, the places of its targets and their words."""
-        classes = targets // CLASS_SIZE
+        classes = targets // self.class_size
         order = np.argsort(classes, kind="stable")
         starts = np.flatnonzero(np.diff(classes[order], prepend=-1))
         for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(order)]):
             for i in range(a, b, ROWS):
                 places = order[i:min(b, i + ROWS)]
-                yield int(classes[places[0]]), places, targets[places] % CLASS_SIZE
+                yield int(classes[places[0]]), places, targets[places] % self.class_size
 
     def log_probabilities(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural logarithm of each target's probability, given the state before it."""
         found = np.empty(len(targets), states.dtype)
         for i in range(0, len(targets), ROWS):
-            found[i:i + ROWS] = _log_chosen(states[i:i + ROWS] @ self.w["class"].T + self.w["class_bias"], targets[i:i + ROWS] // CLASS_SIZE)
+            found[i:i + ROWS] = _log_chosen(states[i:i + ROWS] @ self.w["class"].T + self.w["class_bias"], targets[i:i + ROWS] // self.class_size)
         for c, places, words in self._by_class(targets):
             found[places] += _log_chosen(states[places] @ self.w["word"][c].T + self.w["word_bias"][c], words)
         return found
@@ -142,7 +145,7 @@ class Trainer:
         s, targets = np.concatenate(states), window.ravel()
         n = len(targets)
         d_class = np.exp(_log_softmax(s @ m.w["class"].T + m.w["class_bias"]))
-        d_class[np.arange(n), targets // CLASS_SIZE] -= 1
+        d_class[np.arange(n), targets // m.class_size] -= 1
         d_class /= window.shape[1]
         ds = d_class @ m.w["class"]
         for c, places, words in m._by_class(targets):

@@ -1,15 +1,16 @@
 """Log-probabilities of whole documents under a language model that is trained on the corpus.
 
-Word counts cover all training documents.  The most frequent words are the
-symbols of a gated recurrent model (``gru``); every other word is the model's
-symbol for such words, times its own frequency among them.
+Word counts cover all training documents.  The ``TABLE`` most frequent words are
+the symbols of a gated recurrent model (``gru``); every rarer word is the
+model's symbol for such words, times its own frequency among them.
 
 Training runs in rounds.  In each, every task starts from the common weights,
 learns from its share of the documents and returns its weights, and their mean,
 weighted by the tokens read, starts the next round.  Every document is learned
-from once, in one of the rounds.
+from once, in one of the rounds.  Weights travel in pieces that are summed one
+by one, and a task reads enough text for its weights to be small beside it.
 
-The counts of ``TABLE`` frequent words are broadcast.  Rarer words of a document
+The frequent words and their counts are broadcast.  Rarer words of a document
 meet their counts in a join.
 """
 
@@ -29,14 +30,14 @@ from forumtone.llm.columns import text_bytes, with_columns
 from forumtone.llm.components import cut_lineage
 from forumtone.llm.gru import GatedModel, Trainer
 
-#: Words of the recurrent model, with the symbol for all others.
-SYMBOLS = 1024
-#: Words whose counts are broadcast.
+#: Words of the recurrent model, whose counts are broadcast.
 TABLE = 50_000
 #: Rounds of learning, each over its share of all training documents.
 ROUNDS = 3
 #: Texts that are learned side by side, and tokens learned or scored together.
 STREAMS, BUFFER = 32, 1 << 20
+#: Tokens for each task of a round, if there are more tasks than cores, and weights in a piece.
+TASK_TOKENS, PIECE = 2_000_000, 1 << 16
 #: Stands behind each document's words.
 END = b""
 
@@ -65,20 +66,18 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 class Vocabulary(NamedTuple):
-    """Frequent words by rank with their counts, and the totals over all words."""
+    """Frequent words by rank with their counts, and the totals over all words.
+
+    A word's rank is its symbol; the number of frequent words is the symbol for all others.
+    """
 
     ranks: dict[bytes, int]
     counts: np.ndarray
     tokens: int
     distinct: int
 
-    @property
-    def symbols(self) -> int:
-        """Words that are symbols of their own; the number is also the symbol for all others."""
-        return min(SYMBOLS - 1, len(self.counts))
-
     def read(self, words: list[bytes]) -> np.ndarray:
-        """The ranks of words; those outside the table have its length."""
+        """The symbols of words."""
         return np.fromiter(map(self.ranks.get, words, repeat(len(self.counts))), np.int64, len(words))
 
 
@@ -100,11 +99,21 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary({bytes(r["word"]): i for i, r in enumerate(top)}, np.array([r["n"] for r in top], np.int64), tokens or 0, distinct)
 
 
+def mean_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of one piece of the weights over all tasks, by the tokens they read."""
+    total, read = 0.0, 0
+    for batch in batches:
+        for row in batch.to_pylist():
+            total = total + np.frombuffer(row["weights"], np.float32).astype(np.float64) * row["read"]
+            read += row["read"]
+    yield pa.RecordBatch.from_pylist([{**row, "weights": (total / read).astype(np.float32).tobytes(), "read": read}])
+
+
 def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> dict[str, np.ndarray]:
     """Weights of the recurrent model after all rounds."""
-    spark, symbols = docs.sparkSession, vocabulary.symbols
-    known = vocabulary.counts[:symbols]
-    weights = GatedModel.from_counts(np.append(known, vocabulary.tokens - known.sum())).w
+    spark = docs.sparkSession
+    weights = GatedModel.from_counts(np.append(vocabulary.counts, vocabulary.tokens - vocabulary.counts.sum())).w
+    tasks = max(spark.sparkContext.defaultParallelism, vocabulary.tokens // (ROUNDS * TASK_TOKENS))
     words = spark.sparkContext.broadcast(vocabulary)
     mixed = F.pmod(F.xxhash64(text, F.lit("round")), F.lit(ROUNDS))
     for number in range(ROUNDS):
@@ -115,7 +124,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> dict[s
             read, buffer, size = 0, [], 0
 
             def flush() -> int:
-                text = np.minimum(np.concatenate(buffer), words.value.symbols)
+                text = np.concatenate(buffer)
                 trainer.learn_stream(text, min(STREAMS, len(text)))
                 return len(text)
 
@@ -128,22 +137,17 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> dict[s
                         buffer, size = [], 0
             if buffer:
                 read += flush()
-            if read:
-                names, values = zip(*trainer.model.w.items())
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(names), pa.array([(v.astype(np.float64) * read).tobytes() for v in values], pa.binary()),
-                    pa.array([read] * len(names), pa.int64())], ["name", "total", "read"])
-
-        def add(group: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(x, np.float64) for x in group["total"].to_pylist())
-            return pa.table({"name": group["name"][:1], "total": pa.array([total.tobytes()], pa.binary()),
-                             "read": pa.array([sum(group["read"].to_pylist())], pa.int64())})
-
-        schema = "name string, total binary, read long"
-        learned = docs.where(mixed == number).select(text).mapInArrow(learn, schema)
-        for row in learned.groupBy("name").applyInArrow(add, schema).collect():  # one row for each kind of weight
-            mean = np.frombuffer(row["total"], np.float64) / row["read"]
-            weights[row["name"]] = mean.reshape(weights[row["name"]].shape).astype(np.float32)
+            for name, value in trainer.model.w.items() if read else ():
+                flat = value.ravel()
+                for at in range(0, len(flat), PIECE):
+                    yield pa.RecordBatch.from_pylist([{"name": name, "at": at, "weights": flat[at:at + PIECE].tobytes(), "read": read}])
+
+        schema = "name string, at long, weights binary, read long"
+        learned = docs.where(mixed == number).select(text).coalesce(tasks).mapInArrow(learn, schema)
+        weights = {name: value.copy() for name, value in weights.items()}
+        for row in learned.groupBy("name", "at").applyInArrow(mean_weights, schema).collect():
+            piece = np.frombuffer(row["weights"], np.float32)
+            weights[row["name"]].reshape(-1)[row["at"]:row["at"] + len(piece)] = piece
     return weights
 
 
@@ -161,9 +165,8 @@ def score_documents(docs: DataFrame, training: DataFrame, text: str = "text") ->
     counts = cut_lineage(count_words(training, text))
     words = vocabulary(counts)
     shared = spark.sparkContext.broadcast((words, train(training, words, text)))
-    model_words = int(words.counts[:words.symbols].sum())
     base = float(np.log10(words.tokens + 0.5 * (words.distinct + 1)))
-    other = float(np.log10(words.tokens - model_words + 0.5 * (words.distinct - words.symbols + 1)))
+    other = float(np.log10(words.tokens - int(words.counts.sum()) + 0.5 * (words.distinct - len(words.counts) + 1)))
 
     def make():
         vocabulary, weights = shared.value
@@ -177,10 +180,8 @@ def score_documents(docs: DataFrame, training: DataFrame, text: str = "text") ->
                 ranks = vocabulary.read(found)
                 missing = np.flatnonzero(ranks == len(vocabulary.counts)).tolist()
                 rare = Counter([found[i] for i in missing])
-                texts.append(np.minimum(ranks, vocabulary.symbols))
-                outside = ranks >= vocabulary.symbols
-                values = (len(found), len(found) - len(missing), float(logs[ranks].sum()),
-                          float(logs[ranks[outside]].sum()) - other * int(outside.sum()),
+                texts.append(ranks)
+                values = (len(found), len(found) - len(missing), float(logs[ranks].sum()), -other * len(missing),
                           [{"word": w, "times": n} for w, n in rare.items()])
                 for column, value in zip(columns, values):
                     column.append(value)

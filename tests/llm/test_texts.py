@@ -210,6 +210,19 @@ def test_language_model_beats_word_frequencies(spark):
     assert sum(last[i]["score"] for i in range(500, 600)) > sum(last[i]["base_score"] for i in range(500, 600)) + 500
 
 
+def test_context_tells_words_outside_the_most_frequent_apart(spark):
+    draw = np.random.default_rng(5)  # made-up texts: two thousand filler words are more frequent than "left" and "right"
+    filler = [" ".join(f"f{w}" for w in range(2000) for _ in range(320))]
+    docs = table(spark, [" ".join(f"{x} {x}{x}" for x in draw.choice(["left", "right"], 150)) for _ in range(4)] + filler)
+    words = lm_scoring.vocabulary(lm_scoring.count_words(docs))
+    left, after = words.read([b"left", b"leftleft"])
+    assert min(left, after) >= 2000 and len({*words.read([b"left", b"right", b"leftleft", b"unseen"])}) == 4
+    weights = lm_scoring.train(docs, words)
+    assert len(weights["input"]) == len(words.counts) + 1
+    classes, size = weights["word"].shape[:2]
+    assert abs(classes - size) <= 1
+
+
 def test_every_training_document_is_learned_from(spark):
     docs = table(spark, [" ".join(f"w{i}" for _ in range(1200)) for i in range(6)])
     words = lm_scoring.vocabulary(lm_scoring.count_words(docs))._replace(tokens=10**9)  # as if they were few of many
