@@ -12,7 +12,9 @@ canonical link take part in the search for aliases.
 
 from __future__ import annotations
 
+import json
 import string
+from html.entities import html5
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -58,27 +60,70 @@ def first_fit(rules: list[Rule], host: Column, path: Column, value) -> Column:
     return found
 
 
+def _attribute(tag: Column, name: str) -> Column:
+    """The value of an attribute in a start tag; empty without it."""
+    value = r"""(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)"""
+    others = rf"(?:[\s/]*+(?!{name}[\s=])[^\s=>/]++(?:\s*+=\s*+{value})?+)*+"  # possessive, so that no tag takes long
+    found = F.regexp_extract(tag, rf"(?is)^<\w++{others}[\s/]*+{name}\s*+=\s*+({value})", 1)
+    return F.when(found.rlike("""^["']"""), F.substr(found, F.lit(2), F.length(found) - 2)).otherwise(found)
+
+
+def decode_references(text: Column) -> Column:
+    """An attribute's value with its character references replaced by what they stand for.
+
+    Each reference is decoded once, so ``&amp;lt;`` becomes ``&lt;``.
+    """
+    parts = F.regexp_extract_all(text, F.lit(r"(?s)&#[xX][0-9A-Fa-f]{1,6};?|&#[0-9]{1,7};?|&[A-Za-z][A-Za-z0-9]*+(?:;|(?!=))|[^&]+|&"), F.lit(0))
+    names = F.from_json(F.lit(json.dumps(html5)), "map<string, string>")
+
+    def decoded(part: Column) -> Column:
+        digits = F.regexp_extract(part, r"^&#[xX]?([0-9A-Fa-f]+)", 1)
+        code = F.when(part.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).cast("int")
+        is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        sign = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        name = F.when(part.startswith("&"), F.try_element_at(names, F.substr(part, F.lit(2))))
+        return F.when(part.startswith("&#") & is_character, sign).otherwise(F.coalesce(name, part))
+
+    return F.when(text.contains("&"), F.array_join(F.transform(parts, decoded), "")).otherwise(text)
+
+
 def link_targets(html: Column) -> Column:
-    """Raw targets of a page's canonical links and refresh redirects, in order."""
-    tags = F.regexp_extract_all(html, F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
+    """Targets of a page's canonical links and refresh redirects, in order."""
+    tags = F.regexp_extract_all(html, F.lit(r"""(?i)<(?:link|meta)\b(?:(?:"[^"]*+"|'[^']*+'|[^'">]++)*+|[^>]*+)>"""), F.lit(0))
     canonical = F.transform(
-        F.filter(tags, lambda t: t.rlike(r"""(?i)^<link\b[^>]*\brel\s*=\s*["']?canonical\b""")),
-        lambda t: F.regexp_extract(t, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1))
+        F.filter(tags, lambda t: t.rlike("(?i)^<link") & _attribute(t, "rel").rlike(r"(?i)(?:^|\s)canonical(?:\s|$)")),
+        lambda t: decode_references(_attribute(t, "href")))
     refresh = F.transform(
-        F.filter(tags, lambda t: t.rlike(r"""(?i)^<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b""")),
-        lambda t: F.regexp_extract(t, r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1))
-    return F.filter(F.concat(canonical, refresh), lambda t: t != "")
+        F.filter(tags, lambda t: t.rlike("(?i)^<meta") & _attribute(t, "http-equiv").rlike(r"(?i)^\s*refresh\s*$")),
+        lambda t: F.regexp_extract(decode_references(_attribute(t, "content")), r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1))
+    return F.filter(F.transform(F.concat(canonical, refresh), lambda t: F.trim(t)), lambda t: t != "")
+
+
+def without_dots(path: Column) -> Column:
+    """A path that starts with a slash, with its ``.`` and ``..`` segments resolved."""
+    segments = F.split(F.substr(path, F.lit(2)), "/")
+    kept = F.aggregate(segments, F.array().cast("array<string>"), lambda found, s: F.when(
+        s == "..", F.slice(found, F.lit(1), F.greatest(F.size(found) - 1, F.lit(0)))).when(s == ".", found).otherwise(F.array_append(found, s)))
+    folder = F.when(path.rlike(r"/\.\.?$") & (F.size(kept) > 0), F.lit("/")).otherwise(F.lit(""))
+    return F.when(path.rlike(r"/\.\.?(?:/|$)"), F.concat(F.lit("/"), F.array_join(kept, "/"), folder)).otherwise(path)
 
 
 def _absolute(target: Column, url: Column) -> Column:
-    """A link target as a full URL; targets relative to the page's folder are resolved against it."""
+    """A link target as a full URL, resolved against that of the page."""
     scheme = F.regexp_extract(url, r"(?s)^(.*?):", 1)
     root = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    page = F.regexp_extract(url, r"(?s)^([^?#]*)", 1)
+    query = F.regexp_extract(url, r"(?s)^[^#]*?(\?[^#]*)", 1)
     folder = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*((?:[^?#]*/)?)", 1)
-    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+    full = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
             .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
             .when(target.startswith("/"), F.concat(root, target))
+            .when(target.startswith("?"), F.concat(page, target))
+            .when(target.startswith("#"), F.concat(page, query, target))
             .otherwise(F.concat(root, F.when(folder == "", F.lit("/")).otherwise(folder), target)))
+    path = url_path(full)
+    return F.concat(F.regexp_extract(full, r"(?s)^(.*?://[^/?#]*)", 1), F.when(path == "", path).otherwise(without_dots(path)),
+                    F.regexp_extract(full, r"(?s)^[^?#]*(.*)$", 1))
 
 
 def url_key(url: Column) -> Column:

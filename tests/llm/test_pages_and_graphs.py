@@ -7,7 +7,7 @@ from forumtone.llm.components import connected_components
 from forumtone.llm.gru import GatedModel, Trainer
 from forumtone.llm.html_text import extract_text, visible_text
 from forumtone.llm.suffix_arrays import suffix_order
-from forumtone.llm.url_filters import ALLOW, BLOCK, Rule, judge_urls
+from forumtone.llm.url_filters import ALLOW, BLOCK, Rule, alias_edges, judge_urls
 
 RULES = [Rule(BLOCK, "net"), Rule(ALLOW, "good.net", "/en/"), Rule(ALLOW, "org", "/fr/")]
 
@@ -43,6 +43,23 @@ def test_url_rules_and_aliases(spark):
     assert judge_urls(frame.where("false"), RULES).count() == 0
 
 
+@pytest.mark.parametrize("link, target", [
+    ('<link rel=canonical href="https://a.net/x?p=1&amp;q=2">', "a.net/x?p=1&q=2"),
+    ('<link rel=canonical href="/&#x61;&#98;&amp;lt;é">', "q.xyz/ab&lt;é"),
+    ('<link rel="nofollow canonical" href="/b">', "q.xyz/b"), ("<link rel='canonical' data-href=/no href='/b c'>", "q.xyz/b c"),
+    ('<link title="a > b" rel=canonical href="/b">', "q.xyz/b"), ('<link rel="not-canonical" href="/b">', None),
+    ('<link rel=canonical href="../c">', "q.xyz/a/c"), ('<link rel=canonical href="./../../../d/./e/..">', "q.xyz/d/"),
+    ('<link rel=canonical href="..">', "q.xyz/a/"), ('<link rel=canonical href="?p=2">', "q.xyz/a/b/page?p=2"),
+    ('<link rel=canonical href="#top">', "q.xyz/a/b/page?p=1"), ('<link rel=canonical href="http://e.net/../x">', "e.net/x"),
+    ('<meta content="0; url=\'c?x=1&amp;y=2\'" http-equiv="refresh">', "q.xyz/a/b/c?x=1&y=2"),
+    ("<link rel=canonical href=/b/>", "q.xyz/b/"), ('<link rel="canonical"href="/caf&eacute;?a=1&copy=2">', "q.xyz/café?a=1&copy=2"),
+    ("<link rel=canonical href=/it's>", "q.xyz/it's"), ("<link" + " x=/a/b" * 5000 + ">", None), ('<link rel=canonical href="/b"/>', "q.xyz/b"),
+])
+def test_targets_of_links(spark, link, target):
+    page = spark.createDataFrame([("http://Q.xyz/a/b/page?p=1#here", link)], "url string, html string")
+    assert [r["b"] for r in alias_edges(page).collect()] == [target] * (target is not None)
+
+
 @pytest.mark.parametrize("html, text", [
     ("<p>Hello <b>big</b>\nworld<p>next<br>line", "Hello big world\n\nnext\nline"),
     ("<ul><li>one<li>two<ol start=3><li>a<li><p>b</ol></ul>", "- one\n- two\n  3. a\n\n  4. b"),
