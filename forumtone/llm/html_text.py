@@ -19,19 +19,23 @@ from forumtone.llm.columns import texts, with_columns
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose contents are never shown as text.
-UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg math datalist select".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
+#: Elements whose children follow the rules of XML, and what isn't shown of them.
+FOREIGN = frozenset(("svg", "math"))
+UNSEEN_FOREIGN = frozenset("desc metadata defs symbol clippath mask pattern marker annotation annotation-xml".split())
+SECTIONS = frozenset(("tbody", "thead", "tfoot"))
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr form fieldset".split())
 BLOCKS = PARAGRAPHS | frozenset(
     "html body div article section nav aside header footer main address li dt dd tr caption figcaption details summary legend option".split())
 #: A start tag closes the open elements named here, up to the nearest of those behind the bar.
 IMPLIED_END = {
     "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "option": ("option", "select datalist"),
-    "tr": ("tr td th", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table"), "body": ("head", "html"),
-    "tbody": ("tr td th thead tbody tfoot caption", "table"), "thead": ("caption", "table"),
-    "tfoot": ("tr td th thead tbody caption", "table"),
+    "optgroup": ("option optgroup", "select datalist"), "tr": ("tr td th caption", "table"), "td": ("td th caption", "tr table"),
+    "th": ("td th caption", "tr table"), "body": ("head", "html"), "colgroup": ("caption", "table"),
+    **dict.fromkeys(SECTIONS, ("tr td th thead tbody tfoot caption", "table")),
 }
 _CLOSED_BY = {tag: (frozenset(ends.split()), frozenset(scope.split())) for tag, (ends, scope) in IMPLIED_END.items()}
-_P_SCOPE = frozenset("html body td th caption button object li div article section blockquote".split())
+_P_SCOPE = frozenset("html body td th caption button object li div article section blockquote select svg math".split())
 _HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
 #: Deeper elements are added to the one at this depth.
 MAX_DEPTH = 400
@@ -71,19 +75,31 @@ class TreeBuilder(HTMLParser):
         if tag == "html":
             self.root.attrs.update(attrs)
             return
-        if tag in PARAGRAPHS or tag in BLOCKS and tag not in ("li", "html", "body"):
+        if tag in PARAGRAPHS or tag in BLOCKS and tag not in ("li", "html", "body", "option"):
             self._close(frozenset(("p",)), _P_SCOPE)
         if tag not in ("head", "meta", "link", "title", "script", "style", "base", "template", "noscript") and self.open[-1].tag == "head":
             self.open.pop()
         if tag in _CLOSED_BY:
             self._close(*_CLOSED_BY[tag])
+        if self.open[-1].tag == "colgroup" and tag not in ("col", "template"):
+            self.open.pop()
+        if tag in ("td", "th") and (self.open[-1].tag == "table" or self.open[-1].tag in SECTIONS):
+            self.handle_starttag("tr", [])
         node = Node(tag, dict(attrs))
+        if tag in UNSEEN_FOREIGN and self._in_foreign():
+            node.attrs["hidden"] = None
         self.open[-1].children.append(node)
         if tag not in VOID and len(self.open) < MAX_DEPTH:
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)  # a slash closes void elements only, which need none
+        """A slash closes elements of drawings and formulas; void elements need none, and others stay open."""
+        self.handle_starttag(tag, attrs)
+        if self.open[-1].tag == tag and not self.open[-1].children and self._in_foreign():
+            self.open.pop()
+
+    def _in_foreign(self) -> bool:
+        return next((n.tag for n in reversed(self.open) if n.tag in FOREIGN or n.tag == "foreignobject"), "") in FOREIGN
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -97,6 +113,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "colgroup" and data.strip():
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
@@ -159,7 +177,7 @@ def _rows(table: Node) -> list[Node]:
     while left:
         node = left.pop()
         for child in reversed(node.children):
-            if isinstance(child, Node) and child.tag in ("tr", "tbody", "thead", "tfoot") and not child.hidden:
+            if isinstance(child, Node) and (child.tag == "tr" or child.tag in SECTIONS) and not child.hidden:
                 left.append(child)
         if node.tag == "tr":
             found.append(node)
@@ -168,9 +186,12 @@ def _rows(table: Node) -> list[Node]:
 
 def render_table(table: Node) -> list[str]:
     """A table's caption and stray text, then its rows with cells padded to the width of their column."""
-    lines = []
-    for child in table.children:
-        if isinstance(child, str) and child.strip() or isinstance(child, Node) and child.tag not in ("tr", "tbody", "thead", "tfoot", "colgroup", "col"):
+    lines, left = [], table.children[::-1]
+    while left:
+        child = left.pop()
+        if isinstance(child, Node) and child.tag in SECTIONS:
+            left.extend(() if child.hidden else reversed(child.children))
+        elif isinstance(child, str) and child.strip() or isinstance(child, Node) and child.tag not in ("tr", "colgroup", "col"):
             holder = Node("div", {})
             holder.children = [child]
             lines.extend(filter(None, render(holder).split("\n")))
@@ -210,6 +231,24 @@ def render_table(table: Node) -> list[str]:
     return lines
 
 
+def shown_options(select: Node) -> list[str]:
+    """What a selection shows: all options of a list, else the last selected one or the first."""
+    found, left = [], select.children[::-1]
+    while left:
+        node = left.pop()
+        if isinstance(node, str) or node.hidden:
+            continue
+        if node.tag == "option":
+            holder = Node("div", {})
+            holder.children = node.children
+            found.append((node, node.attrs.get("label") or " ".join(render(holder).split())))
+        else:
+            left.extend(reversed(node.children))
+    if "multiple" in select.attrs or _span(select, "size") > 1:
+        return [text for _, text in found]
+    return [text for node, text in found if "selected" in node.attrs][-1:] or [text for _, text in found[:1]]
+
+
 def render(root: Node) -> str:
     """The visible text below a node.  Depth is bounded by the tree builder, so nested tables may recurse."""
     page = Page()
@@ -235,6 +274,12 @@ def render(root: Node) -> str:
         if tag == "input" and (node.attrs.get("type") or "text").lower() not in ("hidden", "password", "checkbox", "radio", "file"):
             page.write(node.attrs.get("value") or "")
             continue
+        if tag == "select":
+            page.write(" ".join(shown_options(node)))
+            continue
+        if tag == "text":  # a label of a drawing
+            page.write(" ")
+            left.append((lambda: page.write(" "), 0, False))
         if tag == "table":
             page.block(True)
             for line in render_table(node):

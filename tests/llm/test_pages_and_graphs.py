@@ -67,6 +67,15 @@ def test_targets_of_links(spark, link, target):
      "Name       N\nlong name  1\nr          2\n           3"),
     ("a<script>var t='</p>'</script><div hidden>no</div><i style='Display: none'>no</i><title>no</title>b", "ab"),
     ("<pre>a\n  b</pre>c &amp; d", "a\n  b\n\nc & d"), ("", ""), ("</p><td>x", "x"), ("<div>" * 3000 + "deep", "deep"),
+    ("<table><thead><th>Name</th><th>N</th></thead><tbody><td>a<td>1<tr><td>b<td>2</table>", "Name  N\na     1\nb     2"),
+    ("<table><td>a<td>b</table>", "a  b"),
+    ("<table><caption>T<colgroup><col><col><tr><td>a<td>b</table>", "T\na  b"),
+    ("<table><colgroup><col><tbody><tr><td>a</table>", "a"),
+    ("<table><tbody>stray<tr><td>a</tbody><tfoot><p>more</p></tfoot></table>", "stray\nmore\na"),
+    ("<div>a<svg/>b<math/>c</div>d", "abc\nd"), ("a <svg><path/><text>x</text><text>y</text><desc>no</desc></svg> b", "a x y b"),
+    ("<p>if <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math> then", "if x=2 then"),
+    ("<p>In <select><option>one<option selected>two<option>three</select> days", "In two days"),
+    ("<select><optgroup label=g><option>one<option>two</select>", "one"), ("<select multiple><option>one<option>two</select>", "one two"),
 ])
 def test_visible_text(html, text):
     assert visible_text(html) == text
