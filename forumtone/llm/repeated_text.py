@@ -7,6 +7,10 @@ neighbouring strings with one seed travel as one context, a piece of text that
 holds them all.  A bucket sorts the suffixes of its contexts by the
 difference-cover method and compares the prefixes of neighbours in that order.
 
+Strings of a crowded seed, such as those around a line that very many documents
+share, travel one by one and go to buckets by their own hash, so that no bucket
+holds them all.
+
 A context that a part of the corpus holds many times is sent once.  Strings
 whose seed occurs once aren't sent.  Contexts are told apart by 64-bit hashes.
 """
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from forumtone.llm.shared_seeds import (
-    by_bucket, deal, id_ranks, is_shared, prefix_sums, seeds_of_passages, shared_seeds, span_hash,
+    by_bucket, deal, id_ranks, is_crowded, is_shared, powers, prefix_sums, seeds_of_passages, shared_seeds, span_hash,
 )
 from forumtone.llm.suffix_arrays import suffix_order
 
@@ -81,6 +85,30 @@ class Contexts:
                 span_hash(sums, starts, starts + counts + length - 1))
 
 
+    def take(self, some: np.ndarray) -> None:
+        """Keeps ``some`` of the contexts."""
+        self.seed, self.doc, self.start, self.count, self.hash = (x[some] for x in (self.seed, self.doc, self.start, self.count, self.hash))
+
+    def split(self, crowded: np.ndarray, texts: list[bytes], length: int) -> None:
+        """Cuts the marked contexts into single strings, whose seed is their hash."""
+        if not crowded.any():
+            return
+        counts = self.count[crowded]
+        doc, start = np.repeat(self.doc[crowded], counts), expand(self.start[crowded], counts)
+        used, which = np.unique(doc, return_inverse=True)
+        sizes = np.fromiter((len(texts[i]) for i in used.tolist()), np.int64, len(used))
+        symbols = np.frombuffer(b"".join([texts[i] for i in used.tolist()]), np.uint8)
+        places = (np.cumsum(sizes) - sizes)[which] + start
+        hashes = np.zeros(len(places), np.uint64)
+        for i, power in enumerate(powers(length)[0]):
+            hashes += _SYMBOLS[symbols[places + i]] * power
+        self.take(~crowded)
+        new = (hashes, doc, start, np.ones(len(doc), np.int64), hashes)
+        self.seed, self.doc, self.start, self.count, self.hash = (
+            np.concatenate(x) for x in zip((self.seed, self.doc, self.start, self.count, self.hash), new))
+        self.take(np.argsort(self.doc, kind="stable"))
+
+
 def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of all runs, one after another."""
     return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
@@ -165,8 +193,11 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, doc_id: str = "doc_i
         part = in_order(part)
         texts = bodies(part)
         own = Contexts(texts, length)
-        shared = np.flatnonzero(is_shared(own.seed, answers, parts))
-        shared = shared[np.unique(own.hash[shared], return_index=True)[1]]
+        own.take(is_shared(own.seed, answers, parts))
+        crowded = is_crowded(own.seed, answers, parts)
+        split = np.unique(own.seed[crowded]).tobytes()
+        own.split(crowded, texts, length)
+        shared = np.unique(own.hash, return_index=True)[1]
         bucket = (own.seed[shared] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         shared, rows = shared[order], []
@@ -182,6 +213,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, doc_id: str = "doc_i
             "bucket": pa.array(number, pa.int64()), "sender": pa.array([part["_part"][0].as_py()] * len(rows) if rows else [], pa.int64()),
             "size": pa.array(size, pa.int64()), "contexts": pa.array(joined, pa.binary()), "counts": pa.array(counts, pa.binary()),
             "seeds": pa.array(seeds, pa.binary()), "hashes": pa.array(hashes, pa.binary()),
+            "split": pa.array([split, *[b""] * (len(rows) - 1)][:len(rows)], pa.binary()),
             "first": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), part[doc_id].take(own.doc[shared]).combine_chunks())})
 
     def compare(bucket: pa.Table) -> pa.Table:
@@ -205,7 +237,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, doc_id: str = "doc_i
             answers.append((hashes[gone].tobytes(), masks[gone].tobytes()))
             at += n
         return pa.table({"_part": bucket["sender"], "hashes": pa.array([a for a, _ in answers], pa.binary()),
-                         "masks": pa.array([m for _, m in answers], pa.binary())})
+                         "masks": pa.array([m for _, m in answers], pa.binary()), "split": bucket["split"]})
 
     kept = [T.StructField(f.name, T.BinaryType()) if as_bytes and f.name == text else f for f in dealt.schema if f.name != "_part"]
     schema = T.StructType(kept + T._parse_datatype_string("n_bytes long, n_removed long, n_spans long").fields)
@@ -214,6 +246,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, doc_id: str = "doc_i
         part = in_order(part)
         texts, rank = bodies(part), np.sort(id_ranks(part[doc_id]))
         own = Contexts(texts, length)
+        own.split(np.isin(own.seed, np.frombuffer(b"".join(answers["split"].to_pylist()), np.uint64)), texts, length)
         _, first, which = np.unique(own.hash, return_index=True, return_inverse=True)
         known = np.frombuffer(b"".join(answers["hashes"].to_pylist()), np.uint64)
         order = np.argsort(known)
@@ -247,7 +280,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, doc_id: str = "doc_i
     by_part = dealt.groupBy("_part")
     seeds = shared_seeds(dealt, parts, lambda part: Contexts(bodies(part), length).seed)
     sent = by_part.cogroup(seeds.groupBy("_part")).applyInArrow(send, T.StructType(T._parse_datatype_string(
-        "bucket long, sender long, size long, contexts binary, counts binary, seeds binary, hashes binary").fields
+        "bucket long, sender long, size long, contexts binary, counts binary, seeds binary, hashes binary, split binary").fields
         + [T.StructField("first", T.ArrayType(id_type))]))
-    answers = sent.groupBy("bucket").applyInArrow(compare, "_part long, hashes binary, masks binary")
+    answers = sent.groupBy("bucket").applyInArrow(compare, "_part long, hashes binary, masks binary, split binary")
     return by_part.cogroup(answers.groupBy("_part")).applyInArrow(remove, schema)

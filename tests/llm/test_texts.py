@@ -162,6 +162,27 @@ def test_repeated_strings(spark, made_up_texts, monkeypatch):
     assert Counter((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["text"]).digest()) for r in found) == expected
 
 
+def test_strings_around_a_common_line(spark, monkeypatch):
+    draw = np.random.default_rng(6)  # made-up texts that share one line
+    letters = lambda: "".join(draw.choice(list("abcdefgh "), 60))
+    line = "".join(draw.choice(list("klmnopqr "), 70))
+    texts = [letters() + line + letters() for _ in range(60)]
+    texts += [texts[3][20:150], texts[5][40:] + letters()]
+    monkeypatch.setattr(shared_seeds, "CROWDED", 20)
+    monkeypatch.setattr(shared_seeds, "PART_BYTES", 2000)
+    ids = list(range(len(texts)))
+    marks = earlier_marks([t.encode() for t in texts], ids, 50)
+    found = repeated_text.remove_repeated_text(table(spark, texts, ids), length=50, as_bytes=True).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {i: sum(m) for i, m in zip(ids, marks)}
+
+    own = repeated_text.Contexts([t.encode() for t in texts], 50)
+    seeds, times = np.unique(own.seed, return_counts=True)
+    strings = own.count.sum()
+    own.split(np.isin(own.seed, seeds[times >= 20]), [t.encode() for t in texts], 50)
+    copies = np.unique(own.hash, return_counts=True)[1].max()
+    assert own.count.sum() == strings and np.unique(own.seed, return_counts=True)[1].max() <= max(copies, 32)
+
+
 def test_crowded_seed_is_sorted_in_passes():
     draw = np.random.default_rng(1)
     contexts = [bytes(draw.integers(97, 99, 16 + n).tolist()) for n in (0, 1, 3, 7) * 40]
