@@ -51,6 +51,20 @@ def write_partitioned(df: DataFrame, path: str, pattern: str = DAILY_PATTERN,
     with_stamp(df, pattern, now).write.mode(mode).partitionBy(S.PARTITION_COLUMN).parquet(path)
 
 
+def append_once(df: DataFrame, path: str, number: int) -> None:
+    """Append a stream's batch, which has its ``dt``, to a table that streams write; a batch that it holds is skipped.
+
+    This is the sink behind ``writeStream.format("parquet")`` with its log, so a
+    stream can change between the two.
+    """
+    spark = df.sparkSession
+    jvm, session = spark._jvm, df._jdf.sparkSession()
+    parquet = jvm.org.apache.spark.sql.execution.datasources.parquet.ParquetFileFormat()
+    sink = jvm.org.apache.spark.sql.execution.streaming.sinks.FileStreamSink(
+        session, path, parquet, jvm.PythonUtils.toSeq([S.PARTITION_COLUMN]), jvm.PythonUtils.toScalaMap({"path": path}))
+    sink.addBatch(number, df._jdf)
+
+
 def read_stored(spark: SparkSession, path: str, columns: list[tuple[str, T.DataType]],
                 keep_dt: bool = False) -> DataFrame:
     """Read a stored table with its declared schema, optionally with ``dt``."""

@@ -8,6 +8,9 @@ stream-static join keep no state, so micro-batches are independent.
 Exactly-once output rests on the checkpoint of each query and the file
 sink's metadata log: after a restart the query resumes from the last
 committed offsets and readers that honour the log see every record once.
+Word lists too large to ship to tasks are met in a join that regroups each text,
+which a stream can't do without state.  So each micro-batch is then scored as a
+batch and handed to the same file sink, which skips a batch that it holds.
 Rejected records go to their own output through a second query with its own
 checkpoint, so both outputs use the native file sink.
 """
@@ -16,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,12 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 from forumtone import schemas as S
 from forumtone.functions.timestamps import DAILY_PATTERN
 from forumtone.operators import records as R
-from forumtone.operators.enrich import BROADCAST_ROWS, dimension_size
+from forumtone.operators.enrich import dimension_size
 from forumtone.operators.partitioning import micro_batch_bytes, spread_small_input
 from forumtone.plans.batch import (
     build_comments, build_posts, parse_comment_records, parse_post_records, message_records,
 )
-from forumtone.sinks.tables import with_stamp
+from forumtone.sinks.tables import append_once, with_stamp
 from forumtone.sources.dumps import dump_rows
 from forumtone.sources.lexicon import Lexicon
 from forumtone.sources.messages import COMMENTS_TOPIC, POSTS_TOPIC, decode_messages
@@ -65,6 +69,23 @@ def _start(df: DataFrame, path: str, checkpoint: str, name: str, pattern: str,
     return _trigger(writer, trigger, available_now).start(path)
 
 
+def _start_scored(parsed: DataFrame, build, lexicon: Lexicon, users: DataFrame, path: str, checkpoint: str, name: str,
+                  pattern: str, trigger: str | None, available_now: bool, **enrich_options) -> StreamingQuery:
+    """Start the query that turns parsed records into stored rows with ``build``."""
+    if lexicon.inline:
+        return _start(build(parsed, lexicon, users, **enrich_options), path, checkpoint, name, pattern, trigger, available_now)
+
+    def score(batch: DataFrame, number: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            append_once(build(batch, lexicon, users, keep=[S.PARTITION_COLUMN], salt_by=["origin", "value"], **enrich_options), path, number)
+        finally:
+            batch.unpersist()
+
+    writer = with_stamp(parsed, pattern).writeStream.foreachBatch(score).option("checkpointLocation", checkpoint).queryName(name)
+    return _trigger(writer, trigger, available_now).start()
+
+
 def _users_size(users: DataFrame) -> tuple[int, int]:
     return dimension_size(users)
 
@@ -73,44 +94,13 @@ def _spread(decoded: DataFrame, partitions: int | None) -> DataFrame:
     return spread_small_input(decoded, partitions) if partitions else decoded
 
 
-def _check_lexicon(records: DataFrame, lexicon: Lexicon) -> None:
-    # Scoring by join and regroup would be a stateful aggregation on a stream.
-    if records.isStreaming and not lexicon.inline:
-        raise ValueError("word lists too large to ship to tasks cannot be scored in a stream; "
-                         "score them in a batch job")
-
-
-def post_rows_from_messages(records: DataFrame, users: DataFrame, lexicon: Lexicon,
-                            broadcast_rows: int = BROADCAST_ROWS, users_size: tuple[int, int] | None = None,
-                            topic: str | None = POSTS_TOPIC,
-                            partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """(posts, rejects) for message records of the posts topic; the key is ignored.
+def _parsed_messages(records: DataFrame, parse, topic: str | None, partitions: int | None) -> DataFrame:
+    """Message records parsed by ``parse``; the key is ignored, and so is the kind of row a value holds.
 
     ``partitions`` spreads each micro-batch over that many tasks, for sources
     with fewer partitions than cores.
     """
-    _check_lexicon(records, lexicon)
-    decoded = _spread(decode_messages(records, [topic] if topic else None), partitions)
-    parsed = parse_post_records(message_records(decoded))
-    size = users_size if users_size is not None else _users_size(users)
-    posts = build_posts(parsed, lexicon, users, broadcast_rows=broadcast_rows, users_size=size)
-    return posts, R.rejected(parsed)
-
-
-def comment_rows_from_messages(records: DataFrame, users: DataFrame, lexicon: Lexicon,
-                               broadcast_rows: int = BROADCAST_ROWS, users_size: tuple[int, int] | None = None,
-                               topic: str | None = COMMENTS_TOPIC,
-                               partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """(comments, rejects) for message records of the comments topic.
-
-    Every value is parsed by the comment rules, whatever kind of row it holds.
-    """
-    _check_lexicon(records, lexicon)
-    decoded = _spread(decode_messages(records, [topic] if topic else None), partitions)
-    parsed = parse_comment_records(message_records(decoded))
-    size = users_size if users_size is not None else _users_size(users)
-    comments = build_comments(parsed, lexicon, users, broadcast_rows=broadcast_rows, users_size=size)
-    return comments, R.rejected(parsed)
+    return parse(message_records(_spread(decode_messages(records, [topic] if topic else None), partitions)))
 
 
 def start_posts_stream(records: DataFrame, users: DataFrame, lexicon: Lexicon, outputs: StreamOutputs, *,
@@ -119,10 +109,10 @@ def start_posts_stream(records: DataFrame, users: DataFrame, lexicon: Lexicon, o
                        users_size: tuple[int, int] | None = None,
                        partitions: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the posts query and its rejects query over a stream of message records."""
-    posts, rejects = post_rows_from_messages(records, users, lexicon, users_size=users_size, topic=topic,
-                                             partitions=partitions)
-    main = _start(posts, outputs.table_path, outputs.checkpoint, "posts", pattern, trigger, available_now)
-    side = _start(rejects, outputs.rejects_path, outputs.rejects_checkpoint, "post_rejects", pattern,
+    parsed = _parsed_messages(records, parse_post_records, topic, partitions)
+    main = _start_scored(parsed, build_posts, lexicon, users, outputs.table_path, outputs.checkpoint, "posts", pattern, trigger,
+                         available_now, users_size=users_size if users_size is not None else _users_size(users))
+    side = _start(R.rejected(parsed), outputs.rejects_path, outputs.rejects_checkpoint, "post_rejects", pattern,
                   trigger, available_now)
     return main, side
 
@@ -133,10 +123,10 @@ def start_comments_stream(records: DataFrame, users: DataFrame, lexicon: Lexicon
                           users_size: tuple[int, int] | None = None,
                           partitions: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the comments query and its rejects query over a stream of message records."""
-    comments, rejects = comment_rows_from_messages(records, users, lexicon, users_size=users_size, topic=topic,
-                                                   partitions=partitions)
-    main = _start(comments, outputs.table_path, outputs.checkpoint, "comments", pattern, trigger, available_now)
-    side = _start(rejects, outputs.rejects_path, outputs.rejects_checkpoint, "comment_rejects", pattern,
+    parsed = _parsed_messages(records, parse_comment_records, topic, partitions)
+    main = _start_scored(parsed, build_comments, lexicon, users, outputs.table_path, outputs.checkpoint, "comments", pattern, trigger,
+                         available_now, users_size=users_size if users_size is not None else _users_size(users))
+    side = _start(R.rejected(parsed), outputs.rejects_path, outputs.rejects_checkpoint, "comment_rejects", pattern,
                   trigger, available_now)
     return main, side
 
@@ -171,10 +161,9 @@ def start_post_files_stream(spark: SparkSession, folder: str, users: DataFrame,
                             max_bytes_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Process each posts dump file arriving in ``folder`` once into the posts table."""
     lines = watch_dump_folder(spark, folder, max_bytes_per_trigger)
-    _check_lexicon(lines, lexicon)
     parsed = parse_post_records(_file_records(lines, S.POST_KEY))
-    posts = build_posts(parsed, lexicon, users, users_size=_users_size(users))
-    main = _start(posts, outputs.table_path, outputs.checkpoint, "post_files", pattern, trigger, available_now)
+    main = _start_scored(parsed, build_posts, lexicon, users, outputs.table_path, outputs.checkpoint, "post_files", pattern,
+                         trigger, available_now, users_size=_users_size(users))
     side = _start(R.rejected(parsed), outputs.rejects_path, outputs.rejects_checkpoint, "post_file_rejects",
                   pattern, trigger, available_now)
     return main, side
@@ -186,11 +175,9 @@ def start_comment_files_stream(spark: SparkSession, folder: str, users: DataFram
                                max_bytes_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Process each comments dump file arriving in ``folder`` once into the comments table."""
     lines = watch_dump_folder(spark, folder, max_bytes_per_trigger)
-    _check_lexicon(lines, lexicon)
     parsed = parse_comment_records(_file_records(lines, S.COMMENT_KEY))
-    comments = build_comments(parsed, lexicon, users, users_size=_users_size(users))
-    main = _start(comments, outputs.table_path, outputs.checkpoint, "comment_files", pattern, trigger,
-                  available_now)
+    main = _start_scored(parsed, build_comments, lexicon, users, outputs.table_path, outputs.checkpoint, "comment_files", pattern,
+                         trigger, available_now, users_size=_users_size(users))
     side = _start(R.rejected(parsed), outputs.rejects_path, outputs.rejects_checkpoint,
                   "comment_file_rejects", pattern, trigger, available_now)
     return main, side

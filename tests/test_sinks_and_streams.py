@@ -150,15 +150,26 @@ def test_message_log_stream_matches_batch_over_restarts(spark, data_dir, scratch
     assert rejected == B.R.rejected(parsed).count()
 
 
-def test_stream_refuses_a_lexicon_it_cannot_score_without_state(spark, scratch_dir):
-    import pytest
+def test_stream_with_large_word_lists_equals_batch(spark, scratch_dir):
+    from forumtone.sinks.tables import append_once
+    from forumtone.sources.messages import decode_messages
 
     log = os.path.join(scratch_dir, "log")
     os.makedirs(log)
-    _write_log_file(log, 0, MESSAGES[0])
     users = spark.createDataFrame([(7, "ann", "Lisbon")], "id BIGINT, name STRING, location STRING")
-    big = load_lexicon(spark.createDataFrame([("positive", 1, "good")], "list_name STRING, line_no INT, entry STRING"),
-                       max_inline_words=0)
+    words = spark.createDataFrame([("positive", 1, "good"), ("negative", 1, "bad")], "list_name STRING, line_no INT, entry STRING")
+    small, big = load_lexicon(words), load_lexicon(words, max_inline_words=0)
+    assert small.inline and not big.inline
     out = StreamOutputs(*(os.path.join(scratch_dir, n) for n in ("posts", "ck", "rejects", "rck")))
-    with pytest.raises(ValueError, match="cannot be scored in a stream"):
-        start_posts_stream(read_message_log(spark, log), users, big, out, available_now=True)
+    for batch_no, values in enumerate(MESSAGES):  # the lists grow after the first batch
+        _write_log_file(log, batch_no, values)
+        run_until_caught_up(list(start_posts_stream(read_message_log(spark, log), users, big if batch_no else small, out,
+                                                    available_now=True)))
+    parsed = B.parse_post_records(B.message_records(decode_messages(spark.read.parquet(log))))
+    cast = lambda df: df.withColumn("creationDateTime", F.col("creationDateTime").cast("string"))
+    expected = Counter(map(tuple, cast(B.build_posts(parsed, big, users)).collect()))
+    stored = lambda: Counter(map(tuple, cast(read_stored(spark, out.table_path, S.POSTS_COLUMNS)).collect()))
+    assert stored() == expected and sum(expected.values()) == 4
+    again = read_stored(spark, out.table_path, S.POSTS_COLUMNS, keep_dt=True)
+    append_once(again, out.table_path, 2)  # a batch that is repeated after a failure
+    assert stored() == expected
