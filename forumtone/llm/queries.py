@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumtone.llm import decontaminate, html_text, lm_scoring, packing, quality_rules, simhash, token_counts, url_filters
-from forumtone.llm import repeated_passages as passages, repeated_text
+from forumtone.llm import decontaminate, filter_audit, html_text, lm_scoring, packing, quality_rules, simhash, token_counts
+from forumtone.llm import repeated_passages as passages, repeated_text, url_filters, vector_search
 from forumtone.llm.tokenizers_cache import tokenizer_path
 from forumtone.llm.url_filters import ALLOW, BLOCK, Rule
 
@@ -96,3 +96,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
     return lm_scoring.score_documents(docs, docs.where(~F.col("held_out"))).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes at each step of every order, for each language."""
+    counts = filter_audit.count_failures(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return filter_audit.audit_filters(counts)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return vector_search.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
