@@ -29,15 +29,15 @@ from forumtone.llm.columns import with_columns
 from forumtone.llm.components import cut_lineage
 
 #: Vectors that the tree is fitted to, about, and how many of them a leaf holds at most.
-SAMPLE, LEAF = 100_000, 32
+SAMPLE, LEAF = 100_000, 128
 #: Clusters of a node, and rounds of k-means.
 BRANCHES, ROUNDS = 16, 8
 #: Queries that are compared with all vectors.
 CALIBRATION = 200
-#: Vectors, and visits of queries, that meet in one cell.
-CELL = 20_000
-#: Distances computed together.
-DISTANCES = 1 << 21
+#: Visits of queries, which a task holds in memory, and vectors, which pass by them, that meet in one cell.
+QUERIES, VECTORS = 50_000, 500_000
+#: Distances computed together, and neighbours that a task collects before it drops all but the nearest.
+DISTANCES, COLLECTED = 1 << 21, 1 << 21
 
 
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -213,9 +213,11 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 def _in_cells(visits: DataFrame, placed: DataFrame) -> DataFrame:
     """Both sides together, sorted by cell, with a cell's queries before its vectors."""
-    parts = lambda df, name: df.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / CELL).cast("int").alias(name))
+    parts = lambda df, size, name: df.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name), F.count(F.lit(1)).alias("n"))
+    vectors, queries = parts(placed, VECTORS, "n_vectors"), parts(visits, QUERIES, "n_queries").drop("n")
     # one row for each leaf of the tree, whose size the sample bounds
-    cuts = F.broadcast(cut_lineage(parts(placed, "n_vectors").join(parts(visits, "n_queries"), "leaf")))
+    cuts = F.broadcast(cut_lineage(vectors.join(queries, "leaf")))
+    passing = cuts.agg(F.sum(F.col("n") * F.col("n_queries"))).first()[0] or 0
 
     def dealt(df: DataFrame, is_vector: bool) -> DataFrame:
         own, other = ("n_vectors", "n_queries") if is_vector else ("n_queries", "n_vectors")
@@ -224,16 +226,45 @@ def _in_cells(visits: DataFrame, placed: DataFrame) -> DataFrame:
         return df.join(cuts, "leaf").select("leaf", *cell, F.lit(is_vector).alias("is_vector"), "id", "v")
 
     both = dealt(visits, False).union(dealt(placed, True))
-    return both.repartition("leaf", "a", "b").sortWithinPartitions("leaf", "a", "b", "is_vector")
+    # few large tasks: each returns k vectors at most for each of its queries
+    tasks = max(both.sparkSession.sparkContext.defaultParallelism, passing // VECTORS)
+    return both.repartition(tasks, "leaf", "a", "b").sortWithinPartitions("leaf", "a", "b", "is_vector")
 
 
 def _compare_cells(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The k nearest vectors of each query among those of the task, or more where there are too many to hold."""
+    names, found, held = ["query_id", "vec_id", "score"], [], 0
+    for part in _neighbours_in_cells(batches, k):
+        found.append(part)
+        held += len(part[0])
+        if held > COLLECTED:
+            found = [_k_of_each(found, k)]
+            held = len(found[0][0])
+            if 2 * held > COLLECTED:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found[0]], names)
+                found, held = [], 0
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _k_of_each(found, k)], names)
+
+
+def _k_of_each(found: list[tuple], k: int) -> tuple:
+    keys, ids, scores = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids, scores, keys))
+    starts = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] - 1))
+    rank = np.arange(len(order)) - np.repeat(starts, np.diff(starts, append=len(order)))
+    kept = order[rank < k]
+    return keys[kept], ids[kept], scores[kept]
+
+
+def _neighbours_in_cells(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple]:
     cell, keys, points = None, [], []
     for batch in batches:
         place = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("leaf", "a", "b", "is_vector")])
         ids, vectors = batch.column("id").to_numpy(), _matrix(batch.column("v"))
         ends = [*(np.flatnonzero((np.diff(place) != 0).any(axis=0)) + 1).tolist(), len(ids)]
         for start, end in zip([0, *ends], ends):
+            if start == end:
+                continue
             *here, is_vector = place[:, start].tolist()
             if here != cell:
                 cell, keys, points = here, [], []
@@ -243,4 +274,4 @@ def _compare_cells(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Rec
             elif keys:
                 keys, points = [np.concatenate(keys)], [np.concatenate(points)]
                 for a, b, score in nearest(keys[0], points[0], ids[start:end], vectors[start:end], k):
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[0][a], ids[start:end][b], score)], ["query_id", "vec_id", "score"])
+                    yield keys[0][a], ids[start:end][b], score

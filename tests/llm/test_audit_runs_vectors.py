@@ -131,7 +131,8 @@ def _nearest(rows, k):
 
 
 def test_vector_search_finds_true_neighbours(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "CELL", 60)  # so that leaves are cut up
+    monkeypatch.setattr(vector_search, "QUERIES", 20)  # so that leaves are cut up
+    monkeypatch.setattr(vector_search, "VECTORS", 60)
     draw = np.random.default_rng(2)
     centres = draw.normal(0, 3, (12, 6))
     vectors = [(centres[i % 12] + draw.normal(0, 1, 6)).tolist() for i in range(1500)]
@@ -156,3 +157,11 @@ def test_vector_search_of_few_vectors(spark):
     assert [tuple(r) for r in found] == [(0, 1, 1, 0.0), (0, 2, 2, math.sqrt(2))]
     assert nearest_neighbours(table.limit(0), F.col("vec_id") == 0).count() == 0
     assert nearest_neighbours(table, F.col("vec_id") == 9).count() == 0
+
+
+def test_a_task_returns_only_the_nearest_of_each_query():
+    draw = np.random.default_rng(6)
+    parts = [(draw.integers(0, 5, 40), draw.integers(0, 1000, 40), draw.integers(0, 9, 40).astype(float)) for _ in range(30)]
+    keys, ids, scores = vector_search._k_of_each(parts, 3)
+    rows = [(int(q), float(s), int(i)) for part in parts for q, i, s in zip(*part)]
+    assert list(zip(keys, scores, ids)) == [r for q in range(5) for r in sorted(r for r in rows if r[0] == q)[:3]]
