@@ -30,7 +30,7 @@ from forumtone.llm.components import cut_lineage
 
 #: Vectors that the tree is fitted to, about, and how many of them a leaf holds at most.
 SAMPLE, LEAF = 100_000, 128
-#: Clusters of a node, and rounds of k-means.
+#: Clusters of a node at most, and rounds of k-means.
 BRANCHES, ROUNDS = 16, 8
 #: Queries that are compared with all vectors.
 CALIBRATION = 200
@@ -69,7 +69,7 @@ class Tree(NamedTuple):
 
     @staticmethod
     def _clusters(points: np.ndarray, draw: np.random.Generator) -> list[np.ndarray]:
-        centres = points[draw.choice(len(points), min(BRANCHES, len(points)), replace=False)]
+        centres = points[draw.choice(len(points), min(BRANCHES, -(-len(points) // LEAF)), replace=False)]
         for _ in range(ROUNDS):
             nearest = _squares(points, centres).argmin(axis=1)
             groups = [g for g in (np.flatnonzero(nearest == c) for c in range(len(centres))) if len(g)]
