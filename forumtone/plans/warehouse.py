@@ -50,7 +50,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _fs_children(spark: SparkSession, path: str) -> list[str]:
+def folders_in(spark: SparkSession, path: str) -> list[str]:
     """Sub-folders of ``path`` by name, or none when it does not exist."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -153,7 +153,7 @@ class Warehouse:
         other's folders; readers take the first complete build by name.
         """
         base = join_path(self.root, name)
-        for child in _fs_children(self.spark, base):
+        for child in folders_in(self.spark, base):
             if self._complete(*[join_path(child, p) for p in parts] or [child]):
                 return child, True
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -216,6 +216,15 @@ class Warehouse:
         _CAUGHT_UP.add((self.root, "comments_stream"))
         return outputs
 
+    def caught_up_stream(self, name: str, start, *arguments, **options) -> StreamOutputs:
+        """Run a stream over the message log into outputs of its own until caught up (once per process)."""
+        outputs = self._stream_outputs(name)
+        if not self._caught_up(name):
+            queries = start(self.message_stream(), *arguments, outputs, available_now=True, partitions=self.stream_partitions(), **options)
+            run_until_caught_up(list(queries) if isinstance(queries, tuple) else [queries])
+            _CAUGHT_UP.add((self.root, name))
+        return outputs
+
     # ------------------------------------------------------------- reading
 
     def _read(self, path: str, columns) -> DataFrame:

@@ -28,6 +28,9 @@ from forumtone.operators.scoring import sentiment_scores as _sentiment_scores
 from forumtone.plans import batch as B
 from forumtone.plans import quality as Q
 from forumtone.plans import reports as P
+from forumtone.plans import threads as H
+from forumtone.plans.compaction import read_by_day, write_by_day
+from forumtone.plans.merging import line_versions, merge_posts, message_versions, read_current_posts
 from forumtone.plans.warehouse import Warehouse, join_path
 from forumtone.sinks.tables import read_csv, read_stored, register_table, write_csv
 from forumtone.sources import dumps as D
@@ -35,7 +38,8 @@ from forumtone.sources.lexicon import lexicon_table, load_lexicon, swap_lists
 from forumtone.sources.messages import COMMENTS_TOPIC, POSTS_TOPIC, decode_messages
 from forumtone.sources.users import users_dimension as _users_dimension
 from forumtone.sources.users import users_xml_scan as _users_xml_scan
-from forumtone.streaming.jobs import run_until_caught_up
+from forumtone.streaming.jobs import run_until_caught_up, start_comments_stream, start_posts_stream
+from forumtone.streaming.trend import read_trend, start_trend_stream
 
 # A fixed processing instant for ``batch_stamp``, so that its output repeats.
 SAMPLE_BATCH_INSTANT = _dt.datetime(2019, 4, 1, 9, 5, 7, 987000, tzinfo=_dt.timezone.utc)
@@ -357,6 +361,46 @@ def rescore_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored(spark, folder, S.POSTS_COLUMNS)
 
 
+def current_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post in its newest version: the posts dump with the messages merged into it, read back."""
+    wh = _wh(spark, tables_dir)
+    folder, done = wh._attempt("current_posts", "snapshot-2")
+    if not done:
+        merge_posts(folder, line_versions(wh.post_lines()), wh.users(), wh.lexicon())
+        merge_posts(folder, message_versions(decode_messages(wh.topic_records(), [POSTS_TOPIC])), wh.users(), wh.lexicon())
+    return read_current_posts(spark, folder)
+
+
+def compact_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comments table rewritten into one folder per creation day, read back."""
+    wh = _wh(spark, tables_dir)
+    folder, done = wh._attempt("comments_by_day")
+    if not done:
+        write_by_day(wh.comments(), folder)
+    return read_by_day(spark, folder, S.COMMENTS_COLUMNS)
+
+
+def stream_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and comments of the message log as two streams wrote them to CSV, read back."""
+    wh = _wh(spark, tables_dir)
+    posts = wh.caught_up_stream("posts_csv_stream", start_posts_stream, wh.users(), wh.lexicon(), as_csv=True)
+    comments = wh.caught_up_stream("comments_csv_stream", start_comments_stream, wh.users(), wh.lexicon(), as_csv=True)
+    scores, names = ["sentiment_label", "avg_score"], ["userName", "location"]
+    none = F.lit(None).cast("string")
+    return read_csv(spark, posts.table_path, S.POSTS_COLUMNS, streamed=True).select(
+        "rowKey", F.col("postId").alias("id"), F.col("creationDateTime").alias("created"), *scores, "title", "tags",
+        F.col("body").alias("text"), *names,
+    ).unionByName(read_csv(spark, comments.table_path, S.COMMENTS_COLUMNS, streamed=True).select(
+        "rowKey", F.col("commentId").alias("id"), F.col("creationDate").alias("created"), *scores, none.alias("title"),
+        none.alias("tags"), "text", *names))
+
+
+def stream_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and their mood for each hour, as kept up to date by a stream over the message log."""
+    wh = _wh(spark, tables_dir)
+    return read_trend(spark, wh.caught_up_stream("sentiment_trend", start_trend_stream, wh.lexicon()).table_path)
+
+
 # ----------------------------------------------------------------- reports
 
 def post_sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -460,3 +504,9 @@ def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
         POSTS_TOPIC: read_stored(spark, wh.posts_stream().rejects_path, cols),
         COMMENTS_TOPIC: read_stored(spark, wh.comments_stream().rejects_path, cols),
     })
+
+
+def discussion_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each discussion's posts and comments in time order with the mean score so far."""
+    wh = _wh(spark, tables_dir)
+    return H.discussion_threads(wh.posts(), wh.comments())

@@ -504,6 +504,62 @@ QUESTION_ANSWER_SENTIMENT_SQL = f"""
     FROM q JOIN agg USING (postId)"""
 
 # Queries whose result SQL can state, by name.
+# ----------------------------------------------------------------- merged, streamed and rewritten tables
+
+_POST_SOURCES = f"({DUMP_POST_ROWS}) UNION ALL ({_messages('forum.posts')})"
+
+# The origin of each post's newest record: messages before lines, then the last one sent or stored.
+_NEWEST_POSTS = f"""
+    SELECT origin FROM (
+        SELECT origin, row_number() OVER (
+            PARTITION BY CASE WHEN postId = -1 THEN origin ELSE CAST(postId AS VARCHAR) END
+            ORDER BY from_log DESC, sent DESC, place DESC, file_name DESC, number DESC) AS age
+        FROM ({_posts_parsed(f'({_POST_SOURCES})')})
+        JOIN (SELECT file_name || ':' || CAST(line_no AS VARCHAR) AS origin, false AS from_log, NULL AS sent, 0 AS place,
+                     file_name, line_no AS number FROM post_lines
+              UNION ALL
+              SELECT topic || '/' || CAST("partition" AS VARCHAR) || '/' || CAST("offset" AS VARCHAR), true, "timestamp",
+                     "partition", '', "offset" FROM topic_records) USING (origin)
+        WHERE accepted)
+    WHERE age = 1"""
+
+CURRENT_POSTS_SQL = _posts_table(f"(SELECT * FROM ({_POST_SOURCES}) WHERE origin IN ({_NEWEST_POSTS}))")
+
+COMPACT_COMMENTS_SQL = f"SELECT *, CAST(creationDate AS DATE) AS day FROM ({COMMENTS_TABLE})"
+
+STREAM_TO_CSV_SQL = f"""
+    SELECT rowKey, postId AS id, creationDateTime AS created, sentiment_label, avg_score, title, tags, body AS text, userName,
+           location FROM ({STREAM_POSTS_SQL})
+    UNION ALL
+    SELECT rowKey, commentId, creationDate, sentiment_label, avg_score, NULL, NULL, text, userName, location
+    FROM ({STREAM_COMMENTS_SQL})"""
+
+_MESSAGE_TEXTS = f"""
+    SELECT origin, rowKey, postId AS id, creationDateTime AS created, {clean_body_sql('body')} AS text
+    FROM ({_posts_parsed(f"({_messages('forum.posts')})")}) WHERE accepted
+    UNION ALL
+    SELECT origin, rowKey, commentId, creationDate, {clean_text_sql('text')}
+    FROM ({_comments_parsed(f"({_messages('forum.comments')})")}) WHERE accepted"""
+
+STREAM_SENTIMENT_TREND_SQL = f"""
+    SELECT rowKey, date_trunc('hour', created) AS hour, count(*) AS messages, avg(CAST(avg_score AS DOUBLE)) AS mean_score,
+           count(*) FILTER (WHERE sentiment_label IN ('POSITIVE', 'VERY_POSITIVE')) AS positive,
+           count(*) FILTER (WHERE sentiment_label IN ('NEGATIVE', 'VERY_NEGATIVE')) AS negative
+    FROM ({_scored(_MESSAGE_TEXTS)}) GROUP BY ALL"""
+
+DISCUSSION_THREADS_SQL = f"""
+    WITH p AS (SELECT *, CASE WHEN postTypeId = 2 AND parentId <> -1 THEN parentId ELSE postId END AS thread_id
+               FROM ({POSTS_TABLE}) WHERE postId <> -1),
+         r AS (SELECT DISTINCT thread_id, rowKey, postId AS id, creationDateTime AS created, sentiment_label, avg_score FROM p
+               UNION
+               SELECT coalesce(t.thread_id, c.postId), c.rowKey, c.commentId, c.creationDate, c.sentiment_label, c.avg_score
+               FROM ({COMMENTS_TABLE}) c LEFT JOIN (SELECT DISTINCT postId, thread_id FROM p) t USING (postId)
+               WHERE c.postId NOT IN (0, -1))
+    SELECT thread_id, CAST(row_number() OVER w AS INTEGER) AS position, rowKey, id, created, sentiment_label, avg_score,
+           avg(CAST(avg_score AS DOUBLE)) OVER w AS running_score
+    FROM r WINDOW w AS (PARTITION BY thread_id ORDER BY created, rowKey DESC, id, avg_score NULLS FIRST
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
 ORACLE_SQL = {
     "dump_rows": DUMP_ROWS_SQL,
     "users_xml_scan": USERS_XML_SCAN_SQL,
@@ -556,4 +612,9 @@ ORACLE_SQL = {
     "unmatched_authors": UNMATCHED_AUTHORS_SQL,
     "sentiment_by_post_type": SENTIMENT_BY_POST_TYPE_SQL,
     "question_answer_sentiment": QUESTION_ANSWER_SENTIMENT_SQL,
+    "current_posts": CURRENT_POSTS_SQL,
+    "compact_comments": COMPACT_COMMENTS_SQL,
+    "stream_to_csv": STREAM_TO_CSV_SQL,
+    "stream_sentiment_trend": STREAM_SENTIMENT_TREND_SQL,
+    "discussion_threads": DISCUSSION_THREADS_SQL,
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job session needs: UTC for timestamp text, adaptive execution for
 # skewed joins and partition coalescing, and the Spark UI off for batch runs.
@@ -62,3 +62,9 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
         spark.sparkContext.setCheckpointDir(base)
         base = checkpoint_dir(spark) or base
     return os.path.join(base, *parts) if "://" not in base else "/".join([base.rstrip("/"), *parts])
+
+
+def keep_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so that a lost executor can't change it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

@@ -39,6 +39,8 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+CSV_WRITE_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode")}
+
 
 def with_stamp(df: DataFrame, pattern: str = DAILY_PATTERN, now: _dt.datetime | None = None) -> DataFrame:
     """Add ``dt``: the batch's processing time formatted by ``pattern``."""
@@ -51,17 +53,19 @@ def write_partitioned(df: DataFrame, path: str, pattern: str = DAILY_PATTERN,
     with_stamp(df, pattern, now).write.mode(mode).partitionBy(S.PARTITION_COLUMN).parquet(path)
 
 
-def append_once(df: DataFrame, path: str, number: int) -> None:
+def append_once(df: DataFrame, path: str, number: int, as_csv: bool = False) -> None:
     """Append a stream's batch, which has its ``dt``, to a table that streams write; a batch that it holds is skipped.
 
-    This is the sink behind ``writeStream.format("parquet")`` with its log, so a
+    This is the sink behind ``writeStream`` to Parquet or CSV with its log, so a
     stream can change between the two.
     """
     spark = df.sparkSession
     jvm, session = spark._jvm, df._jdf.sparkSession()
-    parquet = jvm.org.apache.spark.sql.execution.datasources.parquet.ParquetFileFormat()
+    formats = jvm.org.apache.spark.sql.execution.datasources
+    kind = formats.csv.CSVFileFormat() if as_csv else formats.parquet.ParquetFileFormat()
+    options = {**(CSV_WRITE_OPTIONS if as_csv else {}), "path": path}
     sink = jvm.org.apache.spark.sql.execution.streaming.sinks.FileStreamSink(
-        session, path, parquet, jvm.PythonUtils.toSeq([S.PARTITION_COLUMN]), jvm.PythonUtils.toScalaMap({"path": path}))
+        session, path, kind, jvm.PythonUtils.toSeq([S.PARTITION_COLUMN]), jvm.PythonUtils.toScalaMap(options))
     sink.addBatch(number, df._jdf)
 
 
@@ -77,14 +81,14 @@ def read_stored(spark: SparkSession, path: str, columns: list[tuple[str, T.DataT
 def write_csv(df: DataFrame, path: str, pattern: str = DEFAULT_STAMP_PATTERN,
               now: _dt.datetime | None = None, mode: str = "append") -> None:
     """Write ``df`` as ``@#$``-separated CSV under a ``dt=<stamp>`` folder."""
-    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode")}
-    with_stamp(df, pattern, now).write.mode(mode).partitionBy(S.PARTITION_COLUMN).options(**options).csv(path)
+    with_stamp(df, pattern, now).write.mode(mode).partitionBy(S.PARTITION_COLUMN).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: list[tuple[str, T.DataType]],
-             keep_dt: bool = False) -> DataFrame:
-    """Read an export written by ``write_csv`` with the declared schema."""
-    schema = S.struct_of(columns, with_partition=True)
+             keep_dt: bool = False, streamed: bool = False) -> DataFrame:
+    """Read an export written by ``write_csv``, or by a stream if ``streamed``, with the declared schema."""
+    # the log of a stream's files adds the partition column by itself, and CSV columns go by position
+    schema = S.struct_of(columns, with_partition=not streamed)
     df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
     # stored texts are never NULL, so a text read as NULL is one that equals the NULL mark
     df = df.fillna(CSV_NULL, [name for name, kind in columns if isinstance(kind, T.StringType)])

@@ -32,7 +32,7 @@ from forumtone.operators.partitioning import micro_batch_bytes, spread_small_inp
 from forumtone.plans.batch import (
     build_comments, build_posts, parse_comment_records, parse_post_records, message_records,
 )
-from forumtone.sinks.tables import append_once, with_stamp
+from forumtone.sinks.tables import CSV_WRITE_OPTIONS, append_once, with_stamp
 from forumtone.sources.dumps import dump_rows
 from forumtone.sources.lexicon import Lexicon
 from forumtone.sources.messages import COMMENTS_TOPIC, POSTS_TOPIC, decode_messages
@@ -51,39 +51,40 @@ class StreamOutputs:
     rejects_checkpoint: str
 
 
-def _trigger(writer, trigger: str | None, available_now: bool):
+def with_trigger(writer, trigger: str | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger or DEFAULT_TRIGGER)
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, name: str, pattern: str,
-           trigger: str | None, available_now: bool) -> StreamingQuery:
+           trigger: str | None, available_now: bool, as_csv: bool = False) -> StreamingQuery:
     writer = (
-        with_stamp(df, pattern).writeStream.format("parquet")
+        with_stamp(df, pattern).writeStream.format("csv" if as_csv else "parquet")
+        .options(**CSV_WRITE_OPTIONS if as_csv else {})
         .partitionBy(S.PARTITION_COLUMN)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .queryName(name)
     )
-    return _trigger(writer, trigger, available_now).start(path)
+    return with_trigger(writer, trigger, available_now).start(path)
 
 
 def _start_scored(parsed: DataFrame, build, lexicon: Lexicon, users: DataFrame, path: str, checkpoint: str, name: str,
-                  pattern: str, trigger: str | None, available_now: bool, **enrich_options) -> StreamingQuery:
+                  pattern: str, trigger: str | None, available_now: bool, as_csv: bool = False, **enrich_options) -> StreamingQuery:
     """Start the query that turns parsed records into stored rows with ``build``."""
     if lexicon.inline:
-        return _start(build(parsed, lexicon, users, **enrich_options), path, checkpoint, name, pattern, trigger, available_now)
+        return _start(build(parsed, lexicon, users, **enrich_options), path, checkpoint, name, pattern, trigger, available_now, as_csv)
 
     def score(batch: DataFrame, number: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            append_once(build(batch, lexicon, users, keep=[S.PARTITION_COLUMN], salt_by=["origin", "value"], **enrich_options), path, number)
+            append_once(build(batch, lexicon, users, keep=[S.PARTITION_COLUMN], salt_by=["origin", "value"], **enrich_options), path, number, as_csv)
         finally:
             batch.unpersist()
 
     writer = with_stamp(parsed, pattern).writeStream.foreachBatch(score).option("checkpointLocation", checkpoint).queryName(name)
-    return _trigger(writer, trigger, available_now).start()
+    return with_trigger(writer, trigger, available_now).start()
 
 
 def _users_size(users: DataFrame) -> tuple[int, int]:
@@ -94,7 +95,7 @@ def _spread(decoded: DataFrame, partitions: int | None) -> DataFrame:
     return spread_small_input(decoded, partitions) if partitions else decoded
 
 
-def _parsed_messages(records: DataFrame, parse, topic: str | None, partitions: int | None) -> DataFrame:
+def parsed_messages(records: DataFrame, parse, topic: str | None, partitions: int | None) -> DataFrame:
     """Message records parsed by ``parse``; the key is ignored, and so is the kind of row a value holds.
 
     ``partitions`` spreads each micro-batch over that many tasks, for sources
@@ -107,11 +108,14 @@ def start_posts_stream(records: DataFrame, users: DataFrame, lexicon: Lexicon, o
                        topic: str | None = POSTS_TOPIC, pattern: str = DAILY_PATTERN,
                        trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
                        users_size: tuple[int, int] | None = None,
-                       partitions: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the posts query and its rejects query over a stream of message records."""
-    parsed = _parsed_messages(records, parse_post_records, topic, partitions)
+                       partitions: int | None = None, as_csv: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the posts query and its rejects query over a stream of message records.
+
+    ``as_csv`` writes the rows as CSV instead of Parquet, for ``read_csv``; the rejects stay Parquet.
+    """
+    parsed = parsed_messages(records, parse_post_records, topic, partitions)
     main = _start_scored(parsed, build_posts, lexicon, users, outputs.table_path, outputs.checkpoint, "posts", pattern, trigger,
-                         available_now, users_size=users_size if users_size is not None else _users_size(users))
+                         available_now, as_csv, users_size=users_size if users_size is not None else _users_size(users))
     side = _start(R.rejected(parsed), outputs.rejects_path, outputs.rejects_checkpoint, "post_rejects", pattern,
                   trigger, available_now)
     return main, side
@@ -121,11 +125,11 @@ def start_comments_stream(records: DataFrame, users: DataFrame, lexicon: Lexicon
                           topic: str | None = COMMENTS_TOPIC, pattern: str = DAILY_PATTERN,
                           trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
                           users_size: tuple[int, int] | None = None,
-                          partitions: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                          partitions: int | None = None, as_csv: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the comments query and its rejects query over a stream of message records."""
-    parsed = _parsed_messages(records, parse_comment_records, topic, partitions)
+    parsed = parsed_messages(records, parse_comment_records, topic, partitions)
     main = _start_scored(parsed, build_comments, lexicon, users, outputs.table_path, outputs.checkpoint, "comments", pattern, trigger,
-                         available_now, users_size=users_size if users_size is not None else _users_size(users))
+                         available_now, as_csv, users_size=users_size if users_size is not None else _users_size(users))
     side = _start(R.rejected(parsed), outputs.rejects_path, outputs.rejects_checkpoint, "comment_rejects", pattern,
                   trigger, available_now)
     return main, side

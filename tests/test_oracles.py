@@ -67,6 +67,11 @@ SPARK_QUERY = {
     "unmatched_authors": Q.unmatched_authors,
     "sentiment_by_post_type": Q.sentiment_by_post_type,
     "question_answer_sentiment": Q.question_answer_sentiment,
+    "current_posts": Q.current_posts,
+    "compact_comments": Q.compact_comments,
+    "stream_to_csv": Q.stream_to_csv,
+    "stream_sentiment_trend": Q.stream_sentiment_trend,
+    "discussion_threads": Q.discussion_threads,
 }
 
 
