@@ -34,11 +34,16 @@ XML_OPTIONS = {
 
 ATTRIBUTE = r"""\s+[^\s<>/="']++\s*=\s*(?:"[^"<]*+"|'[^'<]*+')"""
 
-# One element from its start tag to its end; nothing may follow it.  Whether
-# it is well-formed inside is for the XML parser to say.
+# One element from its start tag to its end, with no end tag of its name inside;
+# nothing may follow it.  Whether it is well-formed inside is for the XML parser to say.
 SINGLE_ELEMENT = (r"""^<([^\s<>/="'!?]++)(?:""" + ATTRIBUTE
                   + r""")*+\s*(?:/>|>[^<]*+(?:<(?!/\1[\s>])[^<]*+)*+</\1\s*>)\z""")
 
+# What may hold an end tag of that name in a single element: another element, a comment or character data.
+NESTED_ELEMENT = r"""(?s)^<([^\s<>/="'!?]++)(?:""" + ATTRIBUTE + r""")*+\s*>.*</\1\s*>\z"""
+NO_ELEMENT = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+TAG = r"""<[^\s<>"'!?]++(?:"[^"]*+"|'[^']*+'|[^"'<>])*+>"""
+
 # An integer attribute: optional sign and ASCII digits.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
@@ -74,6 +79,18 @@ def _without_other_cases(value: Column, names: list[str]) -> Column:
     return F.when(found, F.regexp_replace(value, f"({kept})|{ATTRIBUTE}", "$1")).otherwise(value)
 
 
+def _single_element(value: Column) -> Column:
+    """Whether a value whose first element is well-formed holds nothing behind it."""
+    tags = F.regexp_extract_all(F.regexp_replace(value, NO_ELEMENT, ""), F.lit(TAG), F.lit(0))
+
+    def depth(open_: Column, tag: Column) -> Column:
+        change = F.when(tag.startswith("</"), -1).when(tag.endswith("/>"), 0).otherwise(1)
+        return F.when(open_ > 0, open_ + change).otherwise(-1)  # a tag behind the end of the first element
+
+    nested = value.rlike(NESTED_ELEMENT) & (F.aggregate(F.slice(tags, 2, F.greatest(F.size(tags), F.lit(1))), F.lit(1), depth) == 0)
+    return F.coalesce(F.when(value.rlike(SINGLE_ELEMENT), True).otherwise(nested), F.lit(False))
+
+
 def parse_xml(df: DataFrame, attributes: list[str], value: str = "value") -> DataFrame:
     """Add one STRING column per attribute (``a_<name>``) and ``xml_ok``.
 
@@ -90,7 +107,7 @@ def parse_xml(df: DataFrame, attributes: list[str], value: str = "value") -> Dat
     keep = [c for c in df.columns]
     exploded = df.select(*keep, F.inline(F.array(parsed)))
     trimmed = F.trim(F.col(value), F.lit(" \t\r\n"))
-    ok = F.col(CORRUPT).isNull() & F.coalesce(trimmed.rlike(SINGLE_ELEMENT), F.lit(False))
+    ok = F.col(CORRUPT).isNull() & _single_element(trimmed)
 
     def field(a: str) -> Column:
         if a == "ParentId" and extra:

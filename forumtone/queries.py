@@ -31,6 +31,8 @@ from forumtone.plans import reports as P
 from forumtone.plans import threads as H
 from forumtone.plans.compaction import read_by_day, write_by_day
 from forumtone.plans.merging import line_versions, merge_posts, message_versions, read_current_posts
+from forumtone.plans.mood import mood_changes as _mood_changes
+from forumtone.plans.tag_summary import merge_new_folders, read_tag_summary
 from forumtone.plans.warehouse import Warehouse, join_path
 from forumtone.sinks.tables import read_csv, read_stored, register_table, write_csv
 from forumtone.sources import dumps as D
@@ -510,3 +512,17 @@ def discussion_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each discussion's posts and comments in time order with the mean score so far."""
     wh = _wh(spark, tables_dir)
     return H.discussion_threads(wh.posts(), wh.comments())
+
+
+def incremental_tag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tag report over the backfilled posts, with the streamed posts merged into it afterwards."""
+    wh = _wh(spark, tables_dir)
+    summary = join_path(wh.root, "tag_summary")
+    for posts in (join_path(wh.posts_backfill(), "table"), wh.posts_stream().table_path):
+        merge_new_folders(spark, summary, posts)
+    return read_tag_summary(spark, summary)
+
+
+def mood_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods into which each tag's days fall by their mean score."""
+    return _mood_changes(_wh(spark, tables_dir).posts())

@@ -503,6 +503,15 @@ QUESTION_ANSWER_SENTIMENT_SQL = f"""
     SELECT q.postId, q.question_score, agg.answers, agg.answers_mean_score, agg.negative_answers
     FROM q JOIN agg USING (postId)"""
 
+INCREMENTAL_TAG_SUMMARY_SQL = f"""
+    WITH t AS (SELECT DISTINCT unnest(list_filter(string_split(tags, ' '), lambda x: x <> '')) AS tag, postId, part
+               FROM (SELECT tags, postId, 1 AS part FROM ({BACKFILL_POSTS_SQL}) UNION ALL
+                     SELECT tags, postId, 2 FROM ({STREAM_POSTS_SQL}))),
+         f AS (SELECT tag, postId, min(part) AS part FROM t GROUP BY ALL)
+    SELECT s.*, n.new_posts
+    FROM ({TAG_SENTIMENT_SUMMARY_SQL}) s
+    JOIN (SELECT tag, count(*) FILTER (WHERE part = 2) AS new_posts FROM f GROUP BY tag) n USING (tag)"""
+
 # Queries whose result SQL can state, by name.
 # ----------------------------------------------------------------- merged, streamed and rewritten tables
 
@@ -617,4 +626,5 @@ ORACLE_SQL = {
     "stream_to_csv": STREAM_TO_CSV_SQL,
     "stream_sentiment_trend": STREAM_SENTIMENT_TREND_SQL,
     "discussion_threads": DISCUSSION_THREADS_SQL,
+    "incremental_tag_summary": INCREMENTAL_TAG_SUMMARY_SQL,
 }

@@ -71,6 +71,11 @@ NOT_ONE = "not one well-formed XML row element"
     ('<row Id="5"></row >', 5, None),
     ('<row Id="5"><b id="6">x</b></row>', 5, None),
     ('<row Id="5"><!-- note --></row>', 5, None),
+    ('<row Id="5"><row>x</row></row>', 5, None),
+    ('<row Id="5"><!-- </row> --></row>', 5, None),
+    ('<row Id="5"><![CDATA[</row>]]><row Id="7"/><a b=">"/></row>', 5, None),
+    ('<row Id="5"><row></row></row><row Id="6"></row>', None, NOT_ONE),
+    ('<row Id="5"></row> and <row></row>', None, NOT_ONE),
     ('<comment Id="5"/>', 5, None),
     ('<row Id="5"/><row Id="6"/>', None, NOT_ONE),
     ('<row Id="5"></row><row Id="6"></row>', None, NOT_ONE),

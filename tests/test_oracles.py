@@ -72,6 +72,7 @@ SPARK_QUERY = {
     "stream_to_csv": Q.stream_to_csv,
     "stream_sentiment_trend": Q.stream_sentiment_trend,
     "discussion_threads": Q.discussion_threads,
+    "incremental_tag_summary": Q.incremental_tag_summary,
 }
 
 
