@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,19 +121,14 @@ def _enrich_options(users: DataFrame, broadcast_rows: int) -> dict:
 
 def _backfill(parsed: DataFrame, build, users: DataFrame, lexicon: Lexicon, out_path: str, rejects_path: str,
               strict: bool, pattern: str, now: _dt.datetime | None, broadcast_rows: int) -> None:
-    # The parse feeds two writes (rows, then rejects).  Keeping its output on
-    # the executors (memory, spilling to local disk) lets the second write skip
-    # the scan and the XML parse; lost blocks are recomputed from the plan.
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if strict:
-            _fail_on_reject(parsed)
-        rows = build(parsed, lexicon, users, **_enrich_options(users, broadcast_rows))
-        write_partitioned(rows, out_path, pattern, now)
-        if not strict:
-            write_partitioned(R.rejected(parsed), rejects_path, pattern, now)
-    finally:
-        parsed.unpersist()
+    # Both writes parse the dump.  Keeping the parsed records between them would
+    # put a copy of the whole dump on the executors' disks.
+    if strict:
+        _fail_on_reject(parsed)
+    rows = build(parsed, lexicon, users, **_enrich_options(users, broadcast_rows))
+    write_partitioned(rows, out_path, pattern, now)
+    if not strict:
+        write_partitioned(R.rejected(parsed), rejects_path, pattern, now)
 
 
 def backfill_posts(post_lines: DataFrame, users: DataFrame, lexicon: Lexicon, out_path: str,
