@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -37,7 +38,7 @@ IMPLIED_END = {
 _CLOSED_BY = {tag: (frozenset(ends.split()), frozenset(scope.split())) for tag, (ends, scope) in IMPLIED_END.items()}
 _P_SCOPE = frozenset("html body td th caption button object li div article section blockquote select svg math".split())
 _HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
-#: Deeper elements are added to the one at this depth.
+#: What deeper elements hold is added to the one at this depth, if it is visible.
 MAX_DEPTH = 400
 
 
@@ -60,15 +61,23 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open = [self.root]
+        self.named = Counter()  # open elements by tag
+
+    def _end(self, i: int) -> None:
+        """Ends the open elements from number ``i`` on."""
+        self.named.subtract(node.tag for node in self.open[i:])
+        del self.open[i:]
 
     def _close(self, tags: frozenset, scope: frozenset) -> None:
         """Ends the outermost open element of ``tags`` that lies inside the nearest of ``scope``."""
+        if not any(self.named[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in scope:
                 return
             if self.open[i].tag in tags:
                 below = next((k for k in range(i, 0, -1) if self.open[k - 1].tag not in tags), i)
-                del self.open[below:]
+                self._end(below)
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -78,43 +87,50 @@ class TreeBuilder(HTMLParser):
         if tag in PARAGRAPHS or tag in BLOCKS and tag not in ("li", "html", "body", "option"):
             self._close(frozenset(("p",)), _P_SCOPE)
         if tag not in ("head", "meta", "link", "title", "script", "style", "base", "template", "noscript") and self.open[-1].tag == "head":
-            self.open.pop()
+            self._end(-1)
         if tag in _CLOSED_BY:
             self._close(*_CLOSED_BY[tag])
         if self.open[-1].tag == "colgroup" and tag not in ("col", "template"):
-            self.open.pop()
+            self._end(-1)
         if tag in ("td", "th") and (self.open[-1].tag == "table" or self.open[-1].tag in SECTIONS):
             self.handle_starttag("tr", [])
         node = Node(tag, dict(attrs))
         if tag in UNSEEN_FOREIGN and self._in_foreign():
             node.attrs["hidden"] = None
         self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
-            self.open.append(node)
+        if tag in VOID:
+            return
+        if len(self.open) >= MAX_DEPTH and not node.hidden:
+            above, node = self.open[-1], Node(tag, node.attrs)
+            node.children = above.children
+        self.open.append(node)
+        self.named[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         """A slash closes elements of drawings and formulas; void elements need none, and others stay open."""
         self.handle_starttag(tag, attrs)
         if self.open[-1].tag == tag and not self.open[-1].children and self._in_foreign():
-            self.open.pop()
+            self._end(-1)
 
     def _in_foreign(self) -> bool:
-        return next((n.tag for n in reversed(self.open) if n.tag in FOREIGN or n.tag == "foreignobject"), "") in FOREIGN
+        return any(self.named[tag] for tag in FOREIGN) and next((n.tag for n in reversed(self.open) if n.tag in FOREIGN or n.tag == "foreignobject"), "") in FOREIGN
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
             self.open[-1].children.append(Node("br", {}))
             return
+        if not self.named[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
-                del self.open[i:]
+                self._end(i)
                 return
             if self.open[i].tag in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body"):
                 return
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "colgroup" and data.strip():
-            self.open.pop()
+            self._end(-1)
         self.open[-1].children.append(data)
 
 
