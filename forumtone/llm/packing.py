@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from forumtone.llm.columns import texts
-from forumtone.llm.tokenizers_cache import PieceCache, packed
+from forumtone.llm.tokenizers_cache import packed, text_encoder
 
 #: Partly filled windows that a task may hold.
 MAX_OPEN = 8_192
@@ -152,12 +152,12 @@ def pack_documents(docs: DataFrame, path: str, size: int = 1024, end_token: int
     arrow = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, packer, end = PieceCache(path, packed), Packer(size), packed([end_token])
+        encode, packer, end = text_encoder(path), Packer(size), packed([end_token])
 
         def filled() -> Iterator[list[Piece]]:
             for batch in batches:
                 for key, body in zip(batch.column(0).to_pylist(), texts(batch, text)):
-                    ids = b"".join([*cache.values(body), end])
+                    ids = encode(body) + end
                     yield from packer.add(Piece(key, 0, ids, len(ids) // 4))
             yield from packer.close()
 

@@ -63,6 +63,44 @@ def load(path: str) -> tuple[Callable[[list[str]], list[list[int]]], str | None]
     return lambda texts: [x.ids for x in model.encode_batch_fast(texts, add_special_tokens=False)], special[0] if cut and special else None
 
 
+#: How byte-level tokenizers split a text before they join bytes.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+
+
+def _bytes_by_letter() -> dict[str, int]:
+    """The letters that stand for bytes in a vocabulary: visible ones for themselves, the others from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
+
+
+@lru_cache(maxsize=4)
+def text_encoder(path: str) -> Callable[[str], bytes]:
+    """A function from a whole text to its token ids, as little-endian unsigned 32-bit numbers.
+
+    A byte-level tokenizer whose merges make tokens in the order of their ids is
+    run by tiktoken, which gives the same ids several times faster.
+    """
+    encode, cut = load(path)
+    if cut:
+        import json
+
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        model = spec["model"]
+        made = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        plain = not any(model.get(option) for option in ("dropout", "ignore_merges", "byte_fallback", "continuing_subword_prefix", "end_of_word_suffix"))
+        if plain and all(a < b for a, b in zip(made, made[1:])):
+            import tiktoken
+
+            special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+            letters = _bytes_by_letter()
+            ranks = {bytes(map(letters.__getitem__, token)): i for token, i in model["vocab"].items() if token not in special}
+            fast = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+            return lambda text: fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+    return lambda text: packed(encode([text])[0])
+
+
 def encode_pieces(path: str, pieces: list[str]) -> list[list[int]]:
     """The ids of each piece, encoded together; pieces that hold the special token are encoded alone."""
     encode, between = load(path)

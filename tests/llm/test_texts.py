@@ -1,6 +1,7 @@
 """Operators over document texts against direct statements of what they return."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -263,3 +264,19 @@ def test_empty_tables(spark):
             html_text.extract_text(docs, "text")):
         assert found.count() == 0
     assert decontaminate.find_contamination(table(spark, ["a b"]), benchmark).first()["hit_spans"] == []
+
+
+def test_whole_text_encoder_equals_the_tokenizer():
+    """Odd texts made up for the test: marks, every kind of white space, special strings and very long runs."""
+    from tokenizers import Tokenizer
+
+    from forumtone.llm.tokenizers_cache import packed, text_encoder, tokenizer_path
+
+    draw = random.Random(9)
+    parts = ["a", "The", " of", " ", "   ", "\n", "\t", "'s", "'ll", "1", "é", "漢字", "!", "<|endoftext|>", "　", "\xa0", "\r\n", "\x00", "́", "😀"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 15))) for _ in range(3000)]
+    texts += ["a" * 200_000, " " * 200_000 + "x", "\n " * 50_000, "ab1!" * 50_000]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = tokenizer_path(name)
+        model, encode = Tokenizer.from_file(path), text_encoder(path)
+        assert [encode(t) for t in texts] == [packed(model.encode(t, add_special_tokens=False).ids) for t in texts], name
