@@ -221,4 +221,4 @@ def keep_first_of_each_group(docs: DataFrame, groups: DataFrame, doc_id: str = "
     Rows that repeat an id stay or go together; rows without an id stay.
     """
     later = groups.where(F.col("component_id") < F.col(doc_id)).select(doc_id).distinct()
-    return docs.join(later, doc_id, "left_anti").select(*docs.columns)
+    return docs.join(later, doc_id, "left_anti").select(*[f"`{c}`" for c in docs.columns])
