@@ -6,9 +6,9 @@ model's symbol for such words, times its own frequency among them.
 
 Training runs in rounds.  In each, every task starts from the common weights,
 learns from its share of the documents and returns its weights, and their mean,
-weighted by the tokens read, starts the next round.  Every document is learned
+weighted by the tokens read, starts the next round.  Every token is learned
 from once, in one of the rounds.  Weights travel in pieces that are summed one
-by one, and a task reads enough text for its weights to be small beside it.
+by one.  On large corpora a task reads about 100 MB of text and returns 14 MB of weights.
 
 The frequent words and their counts are broadcast.  Rarer words of a document
 meet their counts in a join.
@@ -34,10 +34,12 @@ from forumtone.llm.gru import GatedModel, Trainer
 TABLE = 50_000
 #: Rounds of learning, each over its share of all training documents.
 ROUNDS = 3
-#: Texts that are learned side by side, and tokens learned or scored together.
-STREAMS, BUFFER = 32, 1 << 20
+#: Most texts that are learned side by side, the least tokens in each, and the tokens that are cut into them.
+STREAMS, STREAM_TOKENS, BUFFER = 1024, 128, 1 << 20
+#: How far one update moves the weights.
+RATE = 0.1
 #: Tokens for each task of a round, if there are more tasks than cores, and weights in a piece.
-TASK_TOKENS, PIECE = 2_000_000, 1 << 16
+TASK_TOKENS, PIECE = 16_000_000, 1 << 16
 #: Stands behind each document's words.
 END = b""
 
@@ -109,23 +111,23 @@ def mean_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist([{**row, "weights": (total / read).astype(np.float32).tobytes(), "read": read}])
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> dict[str, np.ndarray]:
-    """Weights of the recurrent model after all rounds."""
+def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> GatedModel:
+    """The recurrent model after all rounds."""
     spark = docs.sparkSession
-    weights = GatedModel.from_counts(np.append(vocabulary.counts, vocabulary.tokens - vocabulary.counts.sum())).w
+    model = GatedModel.from_counts(np.append(vocabulary.counts, vocabulary.tokens - vocabulary.counts.sum()))
     tasks = max(spark.sparkContext.defaultParallelism, vocabulary.tokens // (ROUNDS * TASK_TOKENS))
     words = spark.sparkContext.broadcast(vocabulary)
     mixed = F.pmod(F.xxhash64(text, F.lit("round")), F.lit(ROUNDS))
     for number in range(ROUNDS):
-        start = spark.sparkContext.broadcast(weights)
+        start = spark.sparkContext.broadcast(model)
 
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
-            trainer = Trainer(GatedModel({k: v.copy() for k, v in start.value.items()}))
+            trainer = Trainer(start.value.copy(), words.value.ranks.get(END, -1), RATE)
             read, buffer, size = 0, [], 0
 
             def flush() -> int:
                 text = np.concatenate(buffer)
-                trainer.learn_stream(text, min(STREAMS, len(text)))
+                trainer.learn_stream(text, min(STREAMS, len(text) // STREAM_TOKENS + 1))
                 return len(text)
 
             for batch in batches:
@@ -144,11 +146,11 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> dict[s
 
         schema = "name string, at long, weights binary, read long"
         learned = docs.where(mixed == number).select(text).coalesce(tasks).mapInArrow(learn, schema)
-        weights = {name: value.copy() for name, value in weights.items()}
+        model = model.copy()
         for row in learned.groupBy("name", "at").applyInArrow(mean_weights, schema).collect():
             piece = np.frombuffer(row["weights"], np.float32)
-            weights[row["name"]].reshape(-1)[row["at"]:row["at"] + len(piece)] = piece
-    return weights
+            model.w[row["name"]].reshape(-1)[row["at"]:row["at"] + len(piece)] = piece
+    return model
 
 
 def score_documents(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
@@ -169,8 +171,8 @@ def score_documents(docs: DataFrame, training: DataFrame, text: str = "text") ->
     other = float(np.log10(words.tokens - int(words.counts.sum()) + 0.5 * (words.distinct - len(words.counts) + 1)))
 
     def make():
-        vocabulary, weights = shared.value
-        model, logs = GatedModel(weights), np.log10(np.append(vocabulary.counts, 0) + 0.5)
+        vocabulary, model = shared.value
+        logs = np.log10(np.append(vocabulary.counts, 0) + 0.5)
         logs[-1] = 0  # added by the join
 
         def score(batch: pa.RecordBatch) -> list:
