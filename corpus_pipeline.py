@@ -37,7 +37,7 @@ def _with_texts_of(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) ->
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return docs.where(quality_rules.fits(quality_rules.RULES, quality_rules.measures(F.col("text"))))
+    return docs.where(quality_rules.fits(quality_rules.RULES, quality_rules.measures(F.col("text"), quality_rules.language_of(docs))))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

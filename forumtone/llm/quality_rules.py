@@ -18,13 +18,17 @@ SYMBOLS = r"[#*$%&|<>]"
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words"]
 
-#: Common function words of English, German, French and Spanish.
-STOP_WORDS = """
-the of and to in a is that for it as was with be by on not he his are this at from or have an they which
-der die und den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach
-de la le et les des en un du une que est pour qui dans par plus pas au sur ne se ce il sont avec ou son
-el los las y del por con para una su al lo como más pero sus le ya o este sí porque esta entre cuando muy sin
-""".split()
+#: Common function words of some languages.
+STOP_WORDS = {language: words.split() for language, words in {
+    "en": """
+the of and to in a is that for it as was with be by on not he his are this at from or have an they which""",
+    "de": """
+der die und den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach""",
+    "fr": """
+de la le et les des en un du une que est pour qui dans par plus pas au sur ne se ce il sont avec ou son""",
+    "es": """
+de la que en el los las y del por con para una su al lo como más pero sus le ya o este sí porque esta entre cuando muy sin""",
+}.items()}
 
 
 class Range(NamedTuple):
@@ -73,8 +77,20 @@ def _repeat_words(words: Column) -> Column:
         repeated(windows), lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2))))))
 
 
-def measures(text: Column) -> Column:
-    """The counts and ratios that rules may name, as one struct."""
+def _stop_words(words: Column, language: Column) -> Column:
+    """How many words are stop words of the language; null if it has no list."""
+    code = F.lower(F.regexp_extract(language, "^[A-Za-z]+", 0))
+    found = F.lit(None)
+    for name, listed in STOP_WORDS.items():
+        found = F.when(code == name, F.size(F.filter(words, lambda w: F.lower(w).isin(listed)))).otherwise(found)
+    return found
+
+
+def measures(text: Column, language: Column) -> Column:
+    """The counts and ratios that rules may name, as one struct.
+
+    ``language`` holds codes such as ``en`` or ``en-GB``.
+    """
     filled = lambda line: line.rlike(r"[^\x20\x09-\x0D]")
 
     def counts(body: Column, words: Column, lines: Column) -> Column:
@@ -82,7 +98,7 @@ def measures(text: Column) -> Column:
             "n_words": F.size(words), "word_chars": F.char_length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)), "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)), "n_repeat_words": _repeat_words(words),
-            "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS)))}
+            "n_stop_words": _stop_words(words, language)}
         return F.struct(*[value.cast("long").alias(name) for name, value in found.items()])
 
     def ratios(n: Column) -> Column:
@@ -98,23 +114,30 @@ def measures(text: Column) -> Column:
 
 
 def fits(rules: list[Range], measured: Column) -> Column:
-    """True where every measure lies in its range."""
+    """True where every measure lies in its range; one that is null fits any."""
     def test(m: Column) -> Column:
         kept = F.lit(True)
         for rule in rules:
             if rule.least is not None:
-                kept = kept & (m[rule.measure] >= rule.least)
+                kept = kept & F.coalesce(m[rule.measure] >= rule.least, F.lit(True))
             if rule.most is not None:
-                kept = kept & (m[rule.measure] <= rule.most)
+                kept = kept & F.coalesce(m[rule.measure] <= rule.most, F.lit(True))
         return kept
 
     return let(measured, test)
 
 
-def judge_quality(docs: DataFrame, rules: list[Range] = RULES, text: str = "text") -> DataFrame:
+def language_of(docs: DataFrame, language: str = "lang") -> Column:
+    """The column of languages, or nulls if ``docs`` has none."""
+    return F.col(language) if language in docs.columns else F.lit(None).cast("string")
+
+
+def judge_quality(docs: DataFrame, rules: list[Range] = RULES, text: str = "text", language: str = "lang") -> DataFrame:
     """``docs`` with ``measures``, a struct, and ``kept``; columns of those names are replaced.
 
     A null text counts as empty.  Texts without words have ratios of 0 and fail
-    the least number of words.
+    the least number of words.  Stop words are looked up in the list of the
+    text's language.  If that is null, has no list or isn't given at all, the
+    other rules decide.
     """
-    return docs.withColumn("measures", measures(F.col(text))).withColumn("kept", fits(rules, F.col("measures")))
+    return docs.withColumn("measures", measures(F.col(text), language_of(docs, language))).withColumn("kept", fits(rules, F.col("measures")))

@@ -67,10 +67,20 @@ def test_quality_measures(spark, made_up_texts):
         assert not row["kept"] or len(words) >= 50
 
 
+def test_stop_words_are_judged_by_language(spark):
+    english = "the cat sat on a mat and it was not amused by this at all " * 4
+    polish = "w starym domu nad rzeką mieszkał kiedyś samotny młynarz który każdego ranka karmił ptaki chlebem i śpiewał im piosenki"
+    docs = [(" ".join(f"{w}{i}" if i % 3 else w for i, w in enumerate((text * 4).split())), lang) for text, lang in [
+        (english, "en"), (english, "en-GB"), (english, "pl"), (polish, "pl"), (polish, None), (polish, "en")]]
+    found = quality_rules.judge_quality(spark.createDataFrame(docs, "text string, lang string").coalesce(1)).collect()
+    assert [r["kept"] for r in found] == [True] * 5 + [False]
+    assert [r["measures"]["n_stop_words"] is None for r in found] == [False, False, True, True, True, False]
+
+
 def test_quality_filter_is_not_written_out_per_word(spark):
     long = " ".join(f"the w{i}" for i in range(30_000))
     docs = spark.createDataFrame([(long,)], "text string")
-    assert docs.where(quality_rules.fits(quality_rules.RULES, quality_rules.measures(F.col("text")))).count() == 1
+    assert docs.where(quality_rules.fits(quality_rules.RULES, quality_rules.measures(F.col("text"), F.lit("en")))).count() == 1
 
 
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json", "piece_bpe_32k.model"])
@@ -239,17 +249,17 @@ def test_context_tells_words_outside_the_most_frequent_apart(spark):
     words = lm_scoring.vocabulary(lm_scoring.count_words(docs))
     left, after = words.read([b"left", b"leftleft"])
     assert min(left, after) >= 2000 and len({*words.read([b"left", b"right", b"leftleft", b"unseen"])}) == 4
-    weights = lm_scoring.train(docs, words)
-    assert len(weights["input"]) == len(words.counts) + 1
-    classes, size = weights["word"].shape[:2]
-    assert abs(classes - size) <= 1
+    model = lm_scoring.train(docs, words)
+    assert len(model.w["input"]) == len(model.w["word"]) == len(words.counts) + 1
+    sizes = np.diff(model.starts)
+    assert sizes.sum() == len(words.counts) + 1 and sizes.max() < 5 * len(words.counts) ** 0.5
 
 
 def test_every_training_document_is_learned_from(spark):
     docs = table(spark, [" ".join(f"w{i}" for _ in range(1200)) for i in range(6)])
     words = lm_scoring.vocabulary(lm_scoring.count_words(docs))._replace(tokens=10**9)  # as if they were few of many
     start = lm_scoring.GatedModel.from_counts(np.append(words.counts, 10**9 - words.counts.sum())).w["input"]
-    changed = (lm_scoring.train(docs, words)["input"] != start).any(axis=1)
+    changed = (lm_scoring.train(docs, words).w["input"] != start).any(axis=1)
     assert all(changed[words.ranks[b"w%d" % i]] for i in range(6))
 
 
