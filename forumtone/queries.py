@@ -30,6 +30,7 @@ from forumtone.plans import quality as Q
 from forumtone.plans import reports as P
 from forumtone.plans import threads as H
 from forumtone.plans.compaction import read_by_day, write_by_day
+from forumtone.plans.influence import author_influence as _author_influence
 from forumtone.plans.merging import line_versions, merge_posts, message_versions, read_current_posts
 from forumtone.plans.mood import mood_changes as _mood_changes
 from forumtone.plans.tag_summary import merge_new_folders, read_tag_summary
@@ -526,3 +527,9 @@ def incremental_tag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mood_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The periods into which each tag's days fall by their mean score."""
     return _mood_changes(_wh(spark, tables_dir).posts())
+
+
+def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every author's influence by who answers and comments on them."""
+    wh = _wh(spark, tables_dir)
+    return _author_influence(wh.posts(), wh.comments())
