@@ -31,6 +31,7 @@ from forumtone.plans import reports as P
 from forumtone.plans import threads as H
 from forumtone.plans.compaction import read_by_day, write_by_day
 from forumtone.plans.influence import author_influence as _author_influence
+from forumtone.plans.learned import judge_sentiment, ranking_quality, train_sentiment, with_balance
 from forumtone.plans.merging import line_versions, merge_posts, message_versions, read_current_posts
 from forumtone.plans.mood import mood_changes as _mood_changes
 from forumtone.plans.tag_summary import merge_new_folders, read_tag_summary
@@ -41,6 +42,8 @@ from forumtone.sources.lexicon import lexicon_table, load_lexicon, swap_lists
 from forumtone.sources.messages import COMMENTS_TOPIC, POSTS_TOPIC, decode_messages
 from forumtone.sources.users import users_dimension as _users_dimension
 from forumtone.sources.users import users_xml_scan as _users_xml_scan
+from forumtone.streaming.answers import read_first_answers, start_answers_stream
+from forumtone.streaming.heated import read_heated_threads, start_heated_stream
 from forumtone.streaming.jobs import run_until_caught_up, start_comments_stream, start_posts_stream
 from forumtone.streaming.trend import read_trend, start_trend_stream
 
@@ -254,6 +257,34 @@ def sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scored(_wh(spark, tables_dir)).select("origin", "rowKey", "id", "sentiment_label")
 
 
+def _judged_texts(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """All texts as a trained model judges them, and how well it does, from a build that is made once.
+
+    The model learns with half of the list words only.  The others, those with an odd number of characters, are
+    kept back to test it on texts that it wasn't taught.
+    """
+    kept_back = F.length("entry") % 2 == 1
+    texts = with_balance(_tokens(wh), load_lexicon(wh.word_lists().where(~kept_back)), "known")
+    folder, done = wh._attempt("learned_sentiment", "quality")
+    model, quality = join_path(folder, "model"), join_path(folder, "quality")
+    if not done:
+        train_sentiment(texts, model)
+        untaught = with_balance(texts.where("known = 0"), load_lexicon(wh.word_lists().where(kept_back)), "hidden")
+        ranking_quality(judge_sentiment(untaught, model), "hidden").write.parquet(quality)
+    return judge_sentiment(texts, model), wh.spark.read.parquet(quality)
+
+
+def learned_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text's chance of being positive by a model that learned from the texts the word lists can judge."""
+    judged, _ = _judged_texts(_wh(spark, tables_dir))
+    return judged.select("origin", "rowKey", "id", (F.col("known") != 0).alias("taught"), "positive_chance")
+
+
+def learned_sentiment_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the trained model orders texts that it wasn't taught, by list words that it doesn't know."""
+    return _judged_texts(_wh(spark, tables_dir))[1]
+
+
 def lexicon_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and distinct texts of every list word that matches."""
     wh = _wh(spark, tables_dir)
@@ -404,6 +435,17 @@ def stream_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_trend(spark, wh.caught_up_stream("sentiment_trend", start_trend_stream, wh.lexicon()).table_path)
 
 
+def stream_heated_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts that drew three or more negative comments, each within a day of the one before, as a stream reports them."""
+    wh = _wh(spark, tables_dir)
+    return read_heated_threads(spark, wh.caught_up_stream("heated_threads", start_heated_stream, wh.lexicon()).table_path)
+
+
+def stream_first_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every question with its first answer, if it has one yet, as a stream over the message log keeps them."""
+    return read_first_answers(spark, _wh(spark, tables_dir).caught_up_stream("first_answers", start_answers_stream).table_path)
+
+
 # ----------------------------------------------------------------- reports
 
 def post_sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

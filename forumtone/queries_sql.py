@@ -556,6 +556,26 @@ STREAM_SENTIMENT_TREND_SQL = f"""
            count(*) FILTER (WHERE sentiment_label IN ('NEGATIVE', 'VERY_NEGATIVE')) AS negative
     FROM ({_scored(_MESSAGE_TEXTS)}) GROUP BY ALL"""
 
+_NEGATIVE_COMMENTS = f"""
+    SELECT DISTINCT postId, commentId, creationDate FROM ({STREAM_COMMENTS_SQL})
+    WHERE sentiment_label IN ('NEGATIVE', 'VERY_NEGATIVE') AND postId NOT IN (0, -1) AND creationDate <> {MISSING_TS}"""
+
+STREAM_HEATED_THREADS_SQL = f"""
+    WITH c AS (SELECT *, creationDate - lag(creationDate) OVER (PARTITION BY postId ORDER BY creationDate) <= INTERVAL 24 HOUR AS follows
+               FROM ({_NEGATIVE_COMMENTS})),
+         s AS (SELECT *, count(*) FILTER (WHERE follows IS NOT TRUE) OVER (PARTITION BY postId ORDER BY creationDate) AS series FROM c)
+    SELECT postId, min(creationDate) AS started, max(creationDate) AS ended, count(*) AS comments
+    FROM s GROUP BY postId, series HAVING count(*) >= 3"""
+
+STREAM_FIRST_ANSWERS_SQL = f"""
+    WITH p AS (SELECT * FROM ({_posts_parsed(f"({_messages('forum.posts')})")})
+               WHERE accepted AND postId <> -1 AND creationDateTime <> {MISSING_TS})
+    SELECT q.postId AS question_id, q.creationDateTime AS asked, count(DISTINCT a.postId) AS answers,
+           arg_min(a.postId, (a.creationDateTime, a.postId)) AS first_answer_id, min(a.creationDateTime) AS answered
+    FROM (SELECT DISTINCT postId, creationDateTime FROM p WHERE postTypeId = 1) q
+    LEFT JOIN (SELECT * FROM p WHERE postTypeId = 2) a ON a.parentId = q.postId
+    GROUP BY q.postId, q.creationDateTime"""
+
 DISCUSSION_THREADS_SQL = f"""
     WITH p AS (SELECT *, CASE WHEN postTypeId = 2 AND parentId <> -1 THEN parentId ELSE postId END AS thread_id
                FROM ({POSTS_TABLE}) WHERE postId <> -1),
@@ -625,6 +645,8 @@ ORACLE_SQL = {
     "compact_comments": COMPACT_COMMENTS_SQL,
     "stream_to_csv": STREAM_TO_CSV_SQL,
     "stream_sentiment_trend": STREAM_SENTIMENT_TREND_SQL,
+    "stream_heated_threads": STREAM_HEATED_THREADS_SQL,
+    "stream_first_answers": STREAM_FIRST_ANSWERS_SQL,
     "discussion_threads": DISCUSSION_THREADS_SQL,
     "incremental_tag_summary": INCREMENTAL_TAG_SUMMARY_SQL,
 }

@@ -71,6 +71,8 @@ SPARK_QUERY = {
     "compact_comments": Q.compact_comments,
     "stream_to_csv": Q.stream_to_csv,
     "stream_sentiment_trend": Q.stream_sentiment_trend,
+    "stream_heated_threads": Q.stream_heated_threads,
+    "stream_first_answers": Q.stream_first_answers,
     "discussion_threads": Q.discussion_threads,
     "incremental_tag_summary": Q.incremental_tag_summary,
 }
