@@ -173,3 +173,23 @@ def test_stream_with_large_word_lists_equals_batch(spark, scratch_dir):
     again = read_stored(spark, out.table_path, S.POSTS_COLUMNS, keep_dt=True)
     append_once(again, out.table_path, 2)  # a batch that is repeated after a failure
     assert stored() == expected
+
+
+def test_post_files_get_their_own_authors_only(spark, scratch_dir, monkeypatch):
+    from forumtone.streaming import jobs
+
+    users = spark.createDataFrame([(7, "ann", "Lisbon"), *[(n, "x", "y") for n in range(100, 200)]], "id BIGINT, name STRING, location STRING")
+    lexicon = load_lexicon(spark.createDataFrame([("positive", 1, "good")], "list_name STRING, line_no INT, entry STRING"))
+    given = []
+    monkeypatch.setattr(jobs, "WHOLE_USERS_BYTES", 0)
+    monkeypatch.setattr(jobs, "build_posts", lambda parsed, lexicon, known, **options: (
+        given.append([r.name for r in known.collect()]), B.build_posts(parsed, lexicon, known, **options))[1])
+    folder = os.path.join(scratch_dir, "incoming")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "0.xml"), "w") as file:  # made-up posts
+        file.write('  <row Id="1" OwnerUserId="7" Body="good" />\n  <row Id="2" OwnerUserId="9" />\n')
+    out = StreamOutputs(*(os.path.join(scratch_dir, n) for n in ("posts", "ck", "rejects", "rck")))
+    run_until_caught_up(list(jobs.start_post_files_stream(spark, folder, users, lexicon, out, available_now=True)))
+    assert given == [["ann"]]
+    stored = read_stored(spark, out.table_path, S.POSTS_COLUMNS).select("postId", "userName").collect()
+    assert sorted(map(tuple, stored)) == [(1, "ann"), (2, "Missing user name")]
