@@ -193,3 +193,30 @@ def test_post_files_get_their_own_authors_only(spark, scratch_dir, monkeypatch):
     assert given == [["ann"]]
     stored = read_stored(spark, out.table_path, S.POSTS_COLUMNS).select("postId", "userName").collect()
     assert sorted(map(tuple, stored)) == [(1, "ann"), (2, "Missing user name")]
+
+
+def test_comment_files_get_their_own_authors_only(spark, scratch_dir, monkeypatch):
+    from forumtone.streaming import jobs
+
+    users = spark.createDataFrame([(7, "ann", "Lisbon"), (7, "anna", None), (8, "bo", ""), *[(n, "x", "y") for n in range(100, 200)]],
+                                  "id BIGINT, name STRING, location STRING")
+    lexicon = load_lexicon(spark.createDataFrame([("positive", 1, "good")], "list_name STRING, line_no INT, entry STRING"))
+    given = []
+    monkeypatch.setattr(jobs, "WHOLE_USERS_BYTES", 0)
+    monkeypatch.setattr(jobs, "build_comments", lambda parsed, lexicon, known, **options: (
+        given.append(sorted(r.name for r in known.collect())), B.build_comments(parsed, lexicon, known, **options))[1])
+    folder = os.path.join(scratch_dir, "incoming")
+    os.makedirs(folder)
+    out = StreamOutputs(*(os.path.join(scratch_dir, n) for n in ("comments", "ck", "rejects", "rck")))
+    # Made-up comments; the second file has an unknown author, none at all and a cut-off row.
+    files = ['  <row Id="1" UserId="7" Text="good" />\n', '  <row Id="2" UserId="8" Text="a" />\n  <row Id="3" UserId="9" />\n  <row Id="4" />\n  <row Id="5\n']
+    for number, text in enumerate(files):
+        with open(os.path.join(folder, f"{number}.xml"), "w") as file:
+            file.write(text)
+        run_until_caught_up(list(jobs.start_comment_files_stream(spark, folder, users, lexicon, out, available_now=True)))
+    assert given == [["ann", "anna"], ["bo"]]
+    stored = read_stored(spark, out.table_path, S.COMMENTS_COLUMNS).select("commentId", "userName", "location").collect()
+    assert sorted(map(tuple, stored)) == [
+        (1, "ann", "Lisbon"), (1, "anna", "Missing location"), (2, "bo", ""),
+        (3, "Missing user name", "Missing location"), (4, "Missing user name", "Missing location")]
+    assert read_stored(spark, out.rejects_path, S.REJECTS_COLUMNS).count() == 1
