@@ -264,13 +264,16 @@ def _judged_texts(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     kept back to test it on texts that it wasn't taught.
     """
     kept_back = F.length("entry") % 2 == 1
-    texts = with_balance(_tokens(wh), load_lexicon(wh.word_lists().where(~kept_back)), "known")
     folder, done = wh._attempt("learned_sentiment", "quality")
-    model, quality = join_path(folder, "model"), join_path(folder, "quality")
+    model, quality, stored = (join_path(folder, name) for name in ("model", "quality", "texts"))
+    if not done:
+        # stored, since learning, testing and judging all read the texts, and parsing them takes far longer than reading
+        texts = with_balance(_tokens(wh), load_lexicon(wh.word_lists().where(~kept_back)), "known")
+        with_balance(texts, load_lexicon(wh.word_lists().where(kept_back)), "hidden").write.parquet(stored)
+    texts = wh.spark.read.parquet(stored)
     if not done:
         train_sentiment(texts, model)
-        untaught = with_balance(texts.where("known = 0"), load_lexicon(wh.word_lists().where(kept_back)), "hidden")
-        ranking_quality(judge_sentiment(untaught, model), "hidden").write.parquet(quality)
+        ranking_quality(judge_sentiment(texts.where("known = 0"), model), "hidden").write.parquet(quality)
     return judge_sentiment(texts, model), wh.spark.read.parquet(quality)
 
 

@@ -2,10 +2,13 @@
 
 import itertools
 import os
+import shutil
 
 import pytest
 
+from forumtone import queries as Q
 from forumtone.plans.learned import judge_sentiment, ranking_quality, train_sentiment, with_balance
+from forumtone.plans.warehouse import INPUT_TABLES
 from forumtone.sources.lexicon import load_lexicon
 
 
@@ -43,3 +46,16 @@ def test_quality_is_the_share_of_ordered_pairs(spark):
     pairs = [(p > n) + (p == n) / 2 for (a, p), (b, n) in itertools.product(rows, rows) if a > 0 > b]
     assert tuple(ranking_quality(judged, "hidden").first()) == (4, 3, pytest.approx(sum(pairs) / len(pairs)))
     assert tuple(ranking_quality(judged.where("hidden >= 0"), "hidden").first()) == (4, 0, None)
+
+
+def test_learning_reads_stored_texts(spark, data_dir, scratch_dir, monkeypatch):
+    tables = os.path.join(scratch_dir, "tables")
+    os.makedirs(tables)
+    for name in INPUT_TABLES:
+        shutil.copy(f"{data_dir}/sf0.01/{name}.parquet", tables)
+    read = []
+    for step in ("train_sentiment", "judge_sentiment"):
+        monkeypatch.setattr(Q, step, lambda texts, path, do=getattr(Q, step): (read.extend(texts.inputFiles()), do(texts, path))[1])
+    quality = Q.learned_sentiment_quality(spark, tables).first()
+    assert read and not [f for f in read if tables in f]  # the dumps are parsed once, before learning
+    assert quality.positive > 0 and quality.negative > 0 and quality.quality > 0.5
