@@ -59,3 +59,6 @@ def test_learning_reads_stored_texts(spark, data_dir, scratch_dir, monkeypatch):
     quality = Q.learned_sentiment_quality(spark, tables).first()
     assert read and not [f for f in read if tables in f]  # the dumps are parsed once, before learning
     assert quality.positive > 0 and quality.negative > 0 and quality.quality > 0.5
+    judged = Q.learned_sentiment(spark, tables)
+    assert not [f for f in judged.inputFiles() if tables in f]  # neither are they parsed again to be judged
+    assert judged.count() == Q.tokenize(spark, tables).count()
