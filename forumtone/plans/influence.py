@@ -43,6 +43,7 @@ def author_influence(posts: DataFrame, comments: DataFrame) -> DataFrame:
 
     Links of an author are never gathered: shares are summed before the shuffle,
     and adaptive execution splits the links of authors who reply to very many.
+    The rounds don't broadcast their authors, as that would send them all through the driver each time.
     """
     links = keep_once(reply_links(posts, comments))
     sent = links.groupBy("source").agg(F.sum("links").alias("sent"))
@@ -53,10 +54,10 @@ def author_influence(posts: DataFrame, comments: DataFrame) -> DataFrame:
     state = keep_once(authors.withColumns({"total": F.lit(1.0), "gain": F.lit(1.0)}))
     while (state.agg(F.max("gain")).first()[0] or 0) > LEAST_GAIN:
         giving = state.where("gain > 0").select(F.col("author_id").alias("source"), "gain")
-        gained = shares.join(giving, "source").groupBy(F.col("target").alias("author_id")).agg(
+        gained = shares.join(giving.hint("merge"), "source").groupBy(F.col("target").alias("author_id")).agg(
             F.sum(F.col("share") * F.col("gain")).alias("gained"))
         gain = F.coalesce("gained", F.lit(0.0))
-        state = keep_once(state.join(gained, "author_id", "left").select(
+        state = keep_once(state.join(gained.hint("merge"), "author_id", "left").select(
             "author_id", "replies", (F.col("total") + gain).alias("total"), gain.alias("gain")))
     mean = state.agg(F.avg("total")).first()[0] or 1.0
     return state.select("author_id", "replies", (F.col("total") / mean).alias("influence"))

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from forumtone.plans import influence
 from forumtone.plans.influence import author_influence
 
 POST = "postId BIGINT, postTypeId BIGINT, parentId BIGINT, ownerUserId BIGINT"
@@ -53,3 +54,20 @@ def test_two_authors_who_only_reply_to_each_other(spark):
 
 def test_influence_of_nobody(spark):
     assert author_influence(spark.createDataFrame([], POST), spark.createDataFrame([], COMMENT)).count() == 0
+
+
+def test_rounds_send_no_authors_through_the_driver(spark, monkeypatch, capsys):
+    keep, rounds = influence.keep_once, []
+
+    def noted(df):
+        kept = keep(df)
+        if "gain" in df.columns:
+            capsys.readouterr()
+            df.explain()
+            rounds.append(capsys.readouterr().out)
+        return kept
+
+    monkeypatch.setattr(influence, "keep_once", noted)
+    posts = [(1, 1, -1, 5), (2, 2, 1, 6), (3, 2, 2, 7), (4, 2, 1, 7)]
+    assert author_influence(spark.createDataFrame(posts, POST), spark.createDataFrame([], COMMENT)).count() == 3
+    assert len(rounds) > 2 and "SortMergeJoin" in rounds[1] and not [plan for plan in rounds if "Broadcast" in plan]
