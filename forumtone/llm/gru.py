@@ -162,10 +162,10 @@ class GatedModel:
 class Trainer:
     """Truncated backpropagation with AdaGrad over streams of text that run side by side.
 
-    The state is empty again behind each ``end`` symbol, as it is when a document is scored.
+    The state is empty again behind each ``end`` symbol, as it is when a document is scored; -1 stands for none.
     """
 
-    def __init__(self, model: GatedModel, end: int, rate: float = 0.05):
+    def __init__(self, model: GatedModel, end: int = -1, rate: float = 0.05):
         self.model, self.end, self.rate = model, end, rate
         self.seen = {k: np.full(v.shape, 1e-3, np.float32) for k, v in model.w.items()}
 
