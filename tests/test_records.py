@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -181,3 +182,23 @@ def test_every_value_is_parsed_or_rejected_once(spark, values):
     bad = [r.origin for r in R.rejected(parsed).collect()]
     assert sorted(ok + bad) == sorted(f"o{i}" for i in range(len(values)))
     assert not set(ok) & set(bad)
+
+
+def test_a_filter_by_reject_reason_converts_nothing_again(spark):
+    rows = spark.createDataFrame([("a", '<row Id="1" CreationDate="2019-04-01" Text="x" />')], "origin string, value string")
+    for parse in (R.parse_posts, R.parse_comments):
+        for part in (R.accepted, R.rejected):
+            plan = part(parse(rows.repartition(2)))._jdf.queryExecution().optimizedPlan().toString()
+            filters = [line.lower() for line in plan.splitlines() if "Filter" in line]
+            assert filters and not any("cast(" in line or "rlike" in line or "regexp" in line for line in filters)
+
+
+@pytest.mark.parametrize("value, text", [
+    ('<row Id="1" Text="a > b /> c" />', "a > b /> c"), (' <row\tId="1"\n  Text="a=\'b\'" Zz="&lt;"/>\r\n', "a='b'"), ('<row Id="1" text="a" Text="b"/>', "b"),
+    ('<row Id="1" TEXT="a"/>', "N/A"), ('<row Id="1" Texts="a" />', "N/A"), ("<row Id='1' Text='a\"b'/>", 'a"b'), ('<row Id="1" Text="a"></row>', "a"),
+    ('<row Id="1" Text="a"/> />', None), ('<row Id="1" Text="a"/><row Id="2" />', None), ('<row Id="1" Text="a<b"/>', None), ('<row Id="1" Id="1" />', None),
+    ('<row Id="1"Text="a"/>', None), ('<row Id="1" Text="a"', None), (None, None),
+])
+def test_plain_and_other_elements_are_read_alike(spark, value, text):
+    row = R.parse_comments(spark.createDataFrame([(value,)], "value string")).select("text", "reject_reason").first()
+    assert (row.text if row.reject_reason is None else None) == text
